@@ -23,11 +23,20 @@ from tablefit.functions.draws import uniform_draw
 MAX_BROADCAST_FILES = 100_000
 
 
-def _null_safe_join_cond(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
+                 how: str = "inner") -> DataFrame:
+    """Equi-join where null keys match each other; the keys appear once.
+
+    The right side's keys are renamed first, so joining a table to an
+    aggregate of itself is unambiguous.
+    """
+    keys = list(keys)
+    renamed = right.select(*[F.col(k).alias(f"_rk{i}") for i, k in enumerate(keys)],
+                           *[c for c in right.columns if c not in keys])
     cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
+    for i, k in enumerate(keys):
+        cond = cond & left[k].eqNullSafe(renamed[f"_rk{i}"])
+    return left.join(renamed, cond, how).drop(*[f"_rk{i}" for i in range(len(keys))])
 
 
 def number_in_file_order(df: DataFrame, name: str) -> DataFrame:
@@ -73,12 +82,10 @@ def row_number_within(df: DataFrame, partition_by: Sequence[str], order_by: Sequ
     earlier = Window.partitionBy(*part_cols).orderBy("_part") \
         .rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_before", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)))
-    cond = _null_safe_join_cond(tagged, stats, ["_part", *part_cols])
-    joined = tagged.join(stats, cond)
-    out = joined.select(
-        *[tagged[c] for c in df.columns],
-        (stats["_before"] + tagged["_pos"] - stats["_first"] + 1).cast("long").alias(name))
-    return out
+    joined = join_on_keys(tagged, stats, ["_part", *part_cols])
+    return joined.select(
+        *df.columns,
+        (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("long").alias(name))
 
 
 def random_numbering(df: DataFrame, key: str, seed: int, name: str = "instance_num") -> DataFrame:
@@ -98,10 +105,10 @@ def stratified_split(df: DataFrame, key: str, strata: str, seed: int,
     frac = Fraction(str(train_fraction)).limit_denominator(10**9)
     ranked = row_number_within(df, [strata], [uniform_draw(seed, key), F.col(key)], "class_rank")
     sizes = df.groupBy(strata).agg(F.count(F.lit(1)).alias("class_size"))
-    joined = ranked.join(sizes, _null_safe_join_cond(ranked, sizes, [strata]))
+    joined = join_on_keys(ranked, sizes, [strata])
     is_train = F.col("class_rank") * F.lit(frac.denominator) <= \
         F.col("class_size") * F.lit(frac.numerator)
-    return joined.select(*[ranked[c] for c in ranked.columns], sizes["class_size"]) \
+    return joined.select(*ranked.columns, "class_size") \
         .withColumn("split", F.when(is_train, F.lit("train")).otherwise(F.lit("test")))
 
 
@@ -122,6 +129,31 @@ def class_weights(df: DataFrame, group: Sequence[str], label: str,
     """
     keys = [*group, label]
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_class_rows"))
-    joined = df.join(counts, _null_safe_join_cond(df, counts, keys))
-    return joined.select(*[df[c] for c in df.columns],
-                         (F.lit(class_total) / counts["_class_rows"]).alias("weight"))
+    joined = join_on_keys(df, counts, keys)
+    return joined.select(*df.columns,
+                         (F.lit(class_total) / F.col("_class_rows")).alias("weight"))
+
+
+def running_total_within(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str],
+                         weight: str, name: str, num_partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``weight`` over rows up to and including this one,
+    within its ``partition_by`` group in ``order_by`` order (a total order).
+
+    Rows are range-partitioned on the keys, summed locally per Spark
+    partition, and shifted by the totals of earlier partitions, so a group
+    that spans many partitions is never handled by a single task.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*partition_by, *order_by]
+    tagged = df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys]) \
+        .withColumn("_part", F.spark_partition_id())
+    local = Window.partitionBy("_part", *partition_by).orderBy(*order_by) \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    tagged = tagged.withColumn("_local", F.sum(weight).over(local))
+    totals = tagged.groupBy("_part", *partition_by).agg(F.sum(weight).alias("_total"))
+    earlier = Window.partitionBy(*partition_by).orderBy("_part") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.withColumn("_before", F.coalesce(F.sum("_total").over(earlier), F.lit(0)))
+    joined = join_on_keys(tagged, totals, ["_part", *partition_by])
+    return joined.select(*df.columns, (F.col("_before") + F.col("_local")).alias(name))

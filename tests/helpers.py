@@ -27,7 +27,7 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, np.generic):
         return v.item()
-    if v is pd.NaT:
+    if v is pd.NaT or v is pd.NA:
         return None
     return v
 
