@@ -54,7 +54,7 @@ def table_path(store: str, name: str) -> str:
     return f"{store.rstrip('/')}/{name}"
 
 
-def _fs_path(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -63,7 +63,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a completely written table."""
-    fs, hpath = _fs_path(spark, path)
+    fs, hpath = fs_path(spark, path)
     if not fs.exists(hpath):
         return False
     success = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")
