@@ -5,8 +5,9 @@ into one task, and ``PARTITION BY class`` does the same for a class holding a
 third of the rows.  Here rows are range-partitioned on (group, order key),
 sorted within each Spark partition, and numbered by position; a small table
 of per-partition counts supplies each group's offset.  Every step is a
-distributed shuffle or a small aggregate, and a total order (the caller
-includes a unique key) makes the numbering repeatable after executor loss.
+distributed shuffle or a small aggregate.  The numbered rows are frozen
+with a reliable checkpoint before they are used twice, and a total order
+(the caller includes a unique key) makes reruns give the same numbering.
 """
 
 from __future__ import annotations
@@ -75,8 +76,10 @@ def row_number_within(df: DataFrame, partition_by: Sequence[str], order_by: Sequ
     sort_keys = [F.col(c).asc_nulls_first() for c in part_cols] + \
                 [F.col(f"_o{i}").asc_nulls_first() for i in range(len(order_cols))]
     ranged = keyed.repartitionByRange(n, *sort_keys).sortWithinPartitions(*sort_keys)
+    # positions are frozen in a reliable checkpoint: both uses below, and any
+    # recomputation after a lost executor, must see the same numbering
     tagged = ranged.withColumn("_pos", F.monotonically_increasing_id()) \
-        .withColumn("_part", F.shiftright(F.col("_pos"), 33))
+        .withColumn("_part", F.shiftright(F.col("_pos"), 33)).checkpoint(eager=True)
     stats = tagged.groupBy("_part", *part_cols).agg(F.min("_pos").alias("_first"),
                                                      F.count(F.lit(1)).alias("_cnt"))
     earlier = Window.partitionBy(*part_cols).orderBy("_part") \
@@ -135,14 +138,18 @@ def class_weights(df: DataFrame, group: Sequence[str], label: str,
 
 
 def running_total_within(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str],
-                         weight: str, name: str, num_partitions: int | None = None) -> DataFrame:
+                         weight: str | Sequence[str], name: str | Sequence[str],
+                         num_partitions: int | None = None) -> DataFrame:
     """Add ``name``: the sum of ``weight`` over rows up to and including this one,
     within its ``partition_by`` group in ``order_by`` order (a total order).
 
-    Rows are range-partitioned on the keys, summed locally per Spark
-    partition, and shifted by the totals of earlier partitions, so a group
-    that spans many partitions is never handled by a single task.
+    Several weights may be summed at once (pass lists).  Rows are
+    range-partitioned on the keys, summed locally per Spark partition, and
+    shifted by the totals of earlier partitions, so a group that spans many
+    partitions is never handled by a single task.
     """
+    weights = [weight] if isinstance(weight, str) else list(weight)
+    names = [name] if isinstance(name, str) else list(name)
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*partition_by, *order_by]
@@ -150,10 +157,17 @@ def running_total_within(df: DataFrame, partition_by: Sequence[str], order_by: S
         .withColumn("_part", F.spark_partition_id())
     local = Window.partitionBy("_part", *partition_by).orderBy(*order_by) \
         .rowsBetween(Window.unboundedPreceding, 0)
-    tagged = tagged.withColumn("_local", F.sum(weight).over(local))
-    totals = tagged.groupBy("_part", *partition_by).agg(F.sum(weight).alias("_total"))
     earlier = Window.partitionBy(*partition_by).orderBy("_part") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.withColumn("_before", F.coalesce(F.sum("_total").over(earlier), F.lit(0)))
+    for i, w in enumerate(weights):
+        tagged = tagged.withColumn(f"_local{i}", F.sum(w).over(local))
+    # frozen once, so the local sums and the partition totals agree
+    tagged = tagged.checkpoint(eager=True)
+    totals = tagged.groupBy("_part", *partition_by).agg(
+        *[F.sum(w).alias(f"_total{i}") for i, w in enumerate(weights)])
+    for i in range(len(weights)):
+        totals = totals.withColumn(f"_before{i}",
+                                   F.coalesce(F.sum(f"_total{i}").over(earlier), F.lit(0)))
     joined = join_on_keys(tagged, totals, ["_part", *partition_by])
-    return joined.select(*df.columns, (F.col("_before") + F.col("_local")).alias(name))
+    return joined.select(*df.columns, *[(F.col(f"_before{i}") + F.col(f"_local{i}")).alias(nm)
+                                        for i, nm in enumerate(names)])
