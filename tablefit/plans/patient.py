@@ -82,7 +82,7 @@ def infection_cost_glm_fit(spark: SparkSession, data_dir: str,
     return coefficient_rows(load_registry(spark, registry).filter(F.col("model_id") == model_id))
 
 
-def _registry_with_models(spark: SparkSession, data_dir: str, store: str,
+def registry_with_models(spark: SparkSession, data_dir: str, store: str,
                           n_models: int) -> tuple[dict[str, str], str]:
     paths = write_split(spark, data_dir, store)
     registry = table_path(store, "model_registry")
@@ -92,7 +92,7 @@ def _registry_with_models(spark: SparkSession, data_dir: str, store: str,
     return paths, registry
 
 
-def _chosen_model(spark: SparkSession, registry: str, model_id: int | None) -> DataFrame:
+def chosen_model(spark: SparkSession, registry: str, model_id: int | None) -> DataFrame:
     models = load_registry(spark, registry)
     if model_id is None:
         model_id = models.agg(F.max("model_id")).first()[0]
@@ -108,9 +108,9 @@ def infection_cost_predictions(spark: SparkSession, data_dir: str, model_id: int
                                store: str | None = None) -> DataFrame:
     """Actual and predicted infection cost for every test stay, from one stored model."""
     store = resolve_store(spark, store)
-    paths, registry = _registry_with_models(spark, data_dir, store, 1)
+    paths, registry = registry_with_models(spark, data_dir, store, 1)
     test = spark.read.parquet(paths["test"])
-    scored = _predictions(spark, test, _chosen_model(spark, registry, model_id))
+    scored = _predictions(spark, test, chosen_model(spark, registry, model_id))
     return scored.select("patientid", "model_id", F.col(LABEL).alias("actual"), "predicted")
 
 
@@ -119,9 +119,9 @@ def infection_cost_glm_test_r2(spark: SparkSession, data_dir: str, model_id: int
     """Held-out R² of a stored model: 1 - SSE/SST over scored test rows, with
     the mean taken over all test rows."""
     store = resolve_store(spark, store)
-    paths, registry = _registry_with_models(spark, data_dir, store, 1)
+    paths, registry = registry_with_models(spark, data_dir, store, 1)
     test = spark.read.parquet(paths["test"])
-    model = _chosen_model(spark, registry, model_id)
+    model = chosen_model(spark, registry, model_id)
     scored = _predictions(spark, test, model)
     ybar = test.agg(F.avg(LABEL).alias("_ybar"), F.count(F.lit(1)).alias("n_test"))
     y, yhat = F.col(LABEL), F.col("predicted")
@@ -140,7 +140,7 @@ def score_with_every_model(spark: SparkSession, data_dir: str, n_models: int = 2
                            store: str | None = None) -> DataFrame:
     """Every test stay scored by every registered model, each with its own parameters."""
     store = resolve_store(spark, store)
-    paths, registry = _registry_with_models(spark, data_dir, store, n_models)
+    paths, registry = registry_with_models(spark, data_dir, store, n_models)
     test = spark.read.parquet(paths["test"])
     scored = _predictions(spark, test, load_registry(spark, registry))
     return scored.select("patientid", "model_id", "predicted")
@@ -150,7 +150,7 @@ def model_registry_coefficients(spark: SparkSession, data_dir: str, n_models: in
                                 store: str | None = None) -> DataFrame:
     """Coefficient rows of every stored model, read back from the registry."""
     store = resolve_store(spark, store)
-    _, registry = _registry_with_models(spark, data_dir, store, n_models)
+    _, registry = registry_with_models(spark, data_dir, store, n_models)
     return coefficient_rows(load_registry(spark, registry))
 
 
@@ -158,7 +158,7 @@ def model_registry_append(spark: SparkSession, data_dir: str, n_models: int = 1,
                           store: str | None = None) -> DataFrame:
     """The registry after appending fitted models: id, kind, label and size of training set."""
     store = resolve_store(spark, store)
-    _, registry = _registry_with_models(spark, data_dir, store, n_models)
+    _, registry = registry_with_models(spark, data_dir, store, n_models)
     return load_registry(spark, registry).select("model_id", "kind", "label", "n_train")
 
 
@@ -166,7 +166,7 @@ def model_registry_sizes(spark: SparkSession, data_dir: str, n_models: int = 2,
                          store: str | None = None) -> DataFrame:
     """Stored size in bytes of each registered model's parameters."""
     store = resolve_store(spark, store)
-    _, registry = _registry_with_models(spark, data_dir, store, n_models)
+    _, registry = registry_with_models(spark, data_dir, store, n_models)
     return model_sizes(load_registry(spark, registry))
 
 
