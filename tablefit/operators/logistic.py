@@ -1,9 +1,10 @@
 """Unpenalized logistic regression by iteratively reweighted least squares.
 
-All groups are fitted together.  Each Newton step is one Spark aggregation
-per group of ``X'WX``, ``X'(y - p)`` and the log-likelihood at the current
-coefficients; the groups' coefficients (``groups x p`` numbers, never data
-rows) are solved for on the driver and joined back for the next step.
+All groups are fitted together.  Each Newton step is one pass over the
+rows: every Arrow batch is reduced with NumPy to ``X'WX``, ``X'(y - p)`` and
+the log-likelihood per group, and Spark sums those partials per group.  The
+groups' coefficients (``groups x p`` numbers, never data rows) are solved
+for on the driver and broadcast for the next step.
 Groups that have converged drop out of later passes.  Features are centred
 and scaled per group first, which keeps ``X'WX`` well conditioned for raw
 prices and odometer readings; estimates and their covariance are mapped
@@ -21,13 +22,16 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablefit.deploy import ship_package
 from tablefit.functions.stats import clean, normal_two_sided_p
 from tablefit.operators.linear import INTERCEPT, complete_cases
+from tablefit.operators.parallel import spread
 from tablefit.operators.ranking import join_on_keys
 
 #: |linear predictor| beyond which a fitted probability is numerically 0 or 1.
@@ -46,6 +50,65 @@ def _group_key(row, by):
     return tuple(row[b] for b in by)
 
 
+def _normal_key(values) -> tuple:
+    out = []
+    for v in values:
+        if v is None or (isinstance(v, float) and math.isnan(v)):
+            out.append(None)
+        elif isinstance(v, np.generic):
+            out.append(v.item())
+        else:
+            out.append(v)
+    return tuple(out)
+
+
+def newton_sums(rows: DataFrame, by: list[str], key_fields: list[T.StructField], p: int,
+                betas: dict) -> list:
+    """Per group at the given coefficients: X'WX (upper triangle), X'(y - mu),
+    the log-likelihood and the largest |eta|.
+
+    Each Arrow batch is reduced with NumPy to one partial per group present
+    in it; Spark sums the partials per group, so only groups x batches small
+    arrays are shuffled.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast({k: np.asarray(v, dtype=float) for k, v in betas.items()})
+    zcols = [f"_z{j}" for j in range(p)]
+    iu = np.triu_indices(p + 1)
+
+    def reduce_batches(batches):
+        coefs = shared.value
+        for pdf in batches:
+            out = []
+            groups = pdf.groupby(by, dropna=False, sort=False) if by else [((), pdf)]
+            for key, grp in groups:
+                key = _normal_key(key if isinstance(key, tuple) else (key,))
+                beta = coefs.get(key)
+                if beta is None:
+                    continue
+                x = np.column_stack([np.ones(len(grp)), grp[zcols].to_numpy(dtype=float)])
+                y = grp["_y"].to_numpy(dtype=float)
+                eta = x @ beta
+                mu = 1.0 / (1.0 + np.exp(-eta))
+                w = mu * (1.0 - mu)
+                h = x.T @ (x * w[:, None])
+                softplus = np.where(eta > 30, eta, np.log1p(np.exp(np.minimum(eta, 30))))
+                sums = np.concatenate([h[iu], x.T @ (y - mu), [float((y * eta - softplus).sum())]])
+                out.append(list(key) + [sums.tolist(), float(np.abs(eta).max())])
+            yield pd.DataFrame(out, columns=[*by, "_sums", "_max_eta"])
+
+    schema = T.StructType(key_fields + [T.StructField("_sums", T.ArrayType(T.DoubleType())),
+                                        T.StructField("_max_eta", T.DoubleType())])
+    partial = rows.mapInPandas(reduce_batches, schema)
+    size = (p + 1) * (p + 2) // 2 + p + 2
+    zero = F.array_repeat(F.lit(0.0), size)
+    merged = F.aggregate(F.collect_list("_sums"), zero,
+                         lambda acc, s: F.zip_with(acc, s, lambda a, b: a + b))
+    grouped = partial.groupBy(*by) if by else partial.groupBy()
+    return grouped.agg(merged.alias("_sums"), F.max("_max_eta").alias("_max_eta")).collect()
+
+
 def fit_logistic(df: DataFrame, label: str, features: Sequence[str], by: Sequence[str] = (),
                  max_iter: int = 50, tol: float = 1e-10) -> DataFrame:
     """Maximum-likelihood logistic regression of ``label`` (0/1) per ``by`` group.
@@ -82,47 +145,23 @@ def fit_logistic(df: DataFrame, label: str, features: Sequence[str], by: Sequenc
                      (F.col(c).cast("double") - F.col(f"_m{j}")) / F.col(f"_s{j}"))
               .otherwise(F.lit(0.0)).alias(f"_z{j}") for j, c in enumerate(feats)]
     rows = scaled.select(*by, F.col(label).cast("double").alias("_y"), *z_cols)
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = spread(rows).persist(StorageLevel.MEMORY_AND_DISK)
 
-    beta_fields = [T.StructField(b, used.schema[b].dataType) for b in by] + \
-        [T.StructField(f"_b{j}", T.DoubleType()) for j in range(p + 1)]
-    xs = [F.lit(1.0)] + [F.col(f"_z{j}") for j in range(p)]
+    key_fields = [T.StructField(b, used.schema[b].dataType) for b in by]
     try:
         for it in range(1, max_iter + 2):
-            active = [k for k, v in info.items() if not v["done"]]
+            active = {k: v["beta"] for k, v in info.items() if not v["done"]}
             if not active:
                 break
-            betas = spark.createDataFrame(
-                [list(k) + [float(x) for x in info[k]["beta"]] for k in active],
-                T.StructType(beta_fields))
-            joined = (join_on_keys(rows, F.broadcast(betas), by) if by
-                      else rows.crossJoin(F.broadcast(betas)))
-            eta = F.col("_b0")
-            for j in range(p):
-                eta = eta + F.col(f"_b{j + 1}") * F.col(f"_z{j}")
-            joined = joined.withColumn("_eta", eta)
-            mu = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_eta")))
-            joined = joined.withColumn("_mu", mu).withColumn("_w", F.col("_mu") * (1 - F.col("_mu")))
-            aggs = []
-            for i in range(p + 1):
-                for j in range(i, p + 1):
-                    aggs.append(F.sum(F.col("_w") * xs[i] * xs[j]).alias(f"_h{i}_{j}"))
-            for i in range(p + 1):
-                aggs.append(F.sum((F.col("_y") - F.col("_mu")) * xs[i]).alias(f"_g{i}"))
-            softplus = F.when(F.col("_eta") > 30, F.col("_eta")).otherwise(
-                F.log1p(F.exp(F.col("_eta"))))
-            aggs.append(F.sum(F.col("_y") * F.col("_eta") - softplus).alias("_ll"))
-            aggs.append(F.max(F.abs(F.col("_eta"))).alias("_max_eta"))
-            grouped = joined.groupBy(*by) if by else joined.groupBy()
-            for r in grouped.agg(*aggs).collect():
+            for r in newton_sums(rows, by, key_fields, p, active):
                 key = _group_key(r, by)
                 g = info[key]
+                flat = np.asarray(r["_sums"], dtype=float)
                 h = np.zeros((p + 1, p + 1))
-                for i in range(p + 1):
-                    for j in range(i, p + 1):
-                        h[i, j] = h[j, i] = r[f"_h{i}_{j}"]
-                grad = np.array([r[f"_g{i}"] for i in range(p + 1)])
-                ll = r["_ll"]
+                h[np.triu_indices(p + 1)] = flat[:(p + 1) * (p + 2) // 2]
+                h = h + np.triu(h, 1).T
+                grad = flat[(p + 1) * (p + 2) // 2:-1]
+                ll = float(flat[-1])
                 g["iterations"] = it
                 prev = g["ll"]
                 g["ll"] = ll

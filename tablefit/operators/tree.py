@@ -3,9 +3,10 @@
 Every group's tree grows in the same pass.  At each depth the rows still in
 splittable nodes are exploded to ``(group, node, feature, value)`` and
 aggregated into class counts per distinct value; running counts over the
-sorted values (range-partitioned, see
-:func:`tablefit.operators.ranking.running_total_within`) give, for every
-candidate threshold, the class counts on each side.  Thresholds lie at
+sorted distinct values of each (group, node, feature) give, for every
+candidate threshold, the class counts on each side.  That work is bounded
+by the number of distinct values of a feature, not by rows, so a state
+holding a third of the purchases costs no more than its distinct values.  Thresholds lie at
 midpoints between consecutive observed values, so the search is exact.
 
 The split of a node is the one with the largest weighted information gain
@@ -29,11 +30,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablefit.operators.ranking import join_on_keys, running_total_within
+from tablefit.operators.parallel import spread
+from tablefit.operators.ranking import join_on_keys
 
 NODE_TYPE = T.StructType([
     T.StructField("node", T.LongType()),
@@ -113,7 +115,8 @@ def fit_weighted_trees(rows: DataFrame, by: Sequence[str], label: str, features:
     key_fields = [data.schema[b] for b in by]
     node_key_schema = T.StructType(key_fields + [T.StructField("_node", T.LongType())])
 
-    work = data.withColumn("_node", F.lit(1).cast("long")).persist(StorageLevel.MEMORY_AND_DISK)
+    work = spread(data.withColumn("_node", F.lit(1).cast("long"))) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     previous = []
     try:
         for depth in range(controls.max_depth + 1):
@@ -199,7 +202,11 @@ def _best_splits(spark, work: DataFrame, by: list[str], open_nodes: dict, groups
 
 def _pick(spark, hist: DataFrame, by: list[str], node_table: DataFrame, controls: TreeControls,
           node_key_schema: T.StructType) -> dict:
-    cum = running_total_within(hist, [*by, "_node", "_f"], ["_v"], ["c0", "c1"], ["L0", "L1"])
+    # the histogram holds one row per distinct value of a feature in a node,
+    # so each window partition is bounded by that feature's distinct values
+    upto = Window.partitionBy(*by, "_node", "_f").orderBy("_v") \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    cum = hist.withColumn("L0", F.sum("c0").over(upto)).withColumn("L1", F.sum("c1").over(upto))
     cand = join_on_keys(cum, node_table, [*by, "_node"])
     n_left = F.col("L0") + F.col("L1")
     n_right = F.col("_N0") + F.col("_N1") - n_left

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tablefit.functions.arrays import pack_columns, unpack_columns
 from tablefit.operators.linear import Design, coefficient_table, fit_linear
+from tablefit.operators.parallel import spread
 from tablefit.sources.tables import read_table
 
 #: The abalone columns in table order; rings is the label and sex a factor.
@@ -32,7 +33,7 @@ def replicate(df: DataFrame, copies: int, name: str = "copy_id") -> DataFrame:
     expansion happens inside each scan task and feeds partial aggregation.
     """
     numbers = df.sparkSession.range(1, copies + 1).select(F.col("id").cast("int").alias(name))
-    return df.crossJoin(F.broadcast(numbers))
+    return spread(df).crossJoin(F.broadcast(numbers))
 
 
 def abalone_rings_lm_copies(spark: SparkSession, data_dir: str, copies: int = 64) -> DataFrame:

@@ -35,9 +35,13 @@ def model_value(name: str) -> Column:
     return F.col(name).cast("int").alias(name)
 
 
-def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean purchases of the raw feed (one per refid)."""
-    return clean_purchases(read_auction_buys(spark, data_dir))[0]
+def clean(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Clean purchases of the raw feed (one per refid), optionally only ``columns``."""
+    return clean_purchases(read_auction_buys(spark, data_dir), columns)[0]
+
+
+#: What the model jobs read of a clean purchase.
+MODEL_COLUMNS = ["refid", "vnst", *MODEL_VALUES]
 
 
 def state_counts(clean_rows: DataFrame) -> DataFrame:
@@ -88,7 +92,8 @@ def auction_state_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def badbuy_class_balance_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean purchases per state and class."""
-    return clean(spark, data_dir).groupBy(GROUP, LABEL).agg(F.count(F.lit(1)).alias("n_rows"))
+    return clean(spark, data_dir, ["refid", GROUP, LABEL]).groupBy(GROUP, LABEL) \
+        .agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def badbuy_rate_by_vehicle_age(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,12 +117,12 @@ def buyer_all_online(spark: SparkSession, data_dir: str) -> DataFrame:
 def states_with_enough_rows(spark: SparkSession, data_dir: str,
                             min_rows: int = MIN_ROWS) -> DataFrame:
     """States whose clean purchase count exceeds ``min_rows``."""
-    return qualifying_states(clean(spark, data_dir), min_rows)
+    return qualifying_states(clean(spark, data_dir, ["refid", GROUP]), min_rows)
 
 
 def badbuy_class_weights(spark: SparkSession, data_dir: str, min_rows: int = MIN_ROWS) -> DataFrame:
     """Per purchase in a qualifying state: weight 0.5 / rows of its state and class."""
-    rows = clean(spark, data_dir)
+    rows = clean(spark, data_dir, ["refid", GROUP, LABEL])
     states = F.broadcast(qualifying_states(rows, min_rows).select(GROUP))
     kept = rows.join(states, GROUP, "left_semi").select("refid", GROUP, LABEL)
     return class_weights(kept, [GROUP], LABEL).select("refid", GROUP, LABEL, "weight")
@@ -126,7 +131,8 @@ def badbuy_class_weights(spark: SparkSession, data_dir: str, min_rows: int = MIN
 def badbuy_packed_features_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state: the fifteen values of each complete clean purchase, in
     ascending refid, as one row-major integer matrix with its width."""
-    rows = clean(spark, data_dir).select("refid", GROUP, *[model_value(c) for c in MODEL_VALUES])
+    rows = clean(spark, data_dir, MODEL_COLUMNS) \
+        .select("refid", GROUP, *[model_value(c) for c in MODEL_VALUES])
     rows = rows.dropna(subset=MODEL_VALUES)
     return pack_matrix(rows, [GROUP], "refid", [F.col(c) for c in MODEL_VALUES],
                        element_type="int").select(GROUP, "features_matrix", "num_features",
@@ -152,7 +158,7 @@ def partition_row_counts(spark: SparkSession, data_dir: str, n_partitions: int =
 def badbuy_logistic_by_state(spark: SparkSession, data_dir: str,
                              min_rows: int = MIN_ROWS) -> DataFrame:
     """Unpenalized logistic regression of bad buys per qualifying state."""
-    rows = model_rows(clean(spark, data_dir), min_rows)
+    rows = model_rows(clean(spark, data_dir, MODEL_COLUMNS), min_rows)
     models = fit_logistic(rows, LABEL, FEATURES, by=[GROUP])
     return models.select(GROUP, "converged", F.inline("coefficients")).select(
         GROUP, "term", "estimate", "std_error", "z_value", "p_value", "converged")

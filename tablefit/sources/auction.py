@@ -45,8 +45,13 @@ QUARANTINE_SCHEMA = T.StructType([
 
 
 def one_per_refid(raw: DataFrame) -> DataFrame:
-    """One row per refid (rows sharing a refid are exact copies)."""
-    return raw.dropDuplicates(["refid"])
+    """One row per refid.
+
+    Rows sharing a refid are exact copies of one purchase, so a hash
+    de-duplication of whole rows keeps exactly one per refid; unlike a
+    de-duplication on the key alone it needs no sort and merges map-side.
+    """
+    return raw.distinct()
 
 
 def _is_dropped() -> Column:
@@ -75,10 +80,10 @@ def classify(raw: DataFrame) -> DataFrame:
 
 
 def clean_rows(tagged: DataFrame) -> DataFrame:
-    """Clean rows with the eight prices as INT, all 34 columns in feed order."""
+    """Clean rows with the eight prices as INT, columns in feed order."""
     return tagged.filter(F.col("_status") == "clean").select(*[
         F.col(c).cast("int").alias(c) if c in AUCTION_PRICE_COLUMNS else F.col(c)
-        for c in CLEAN_COLUMNS])
+        for c in CLEAN_COLUMNS if c in tagged.columns])
 
 
 def quarantine_rows(tagged: DataFrame) -> DataFrame:
@@ -93,10 +98,21 @@ def quarantine_rows(tagged: DataFrame) -> DataFrame:
         .otherwise(F.lit("price is not an integer")).alias("reason"))
 
 
-def clean_purchases(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean purchases, quarantined purchases) of raw purchase rows."""
+def clean_purchases(raw: DataFrame, columns: list[str] | None = None
+                    ) -> tuple[DataFrame, DataFrame]:
+    """(clean purchases, quarantined purchases) of raw purchase rows.
+
+    With ``columns``, only those columns (plus the ones the rules read) are
+    scanned and de-duplicated, and the clean rows hold just ``columns``.
+    """
+    if columns is not None:
+        needed = set(columns) | {"refid", "vnst", "transmission", *AUCTION_PRICE_COLUMNS}
+        raw = raw.select(*[c for c in raw.columns if c in needed])
     tagged = classify(one_per_refid(raw))
-    return clean_rows(tagged), quarantine_rows(tagged)
+    clean = clean_rows(tagged)
+    if columns is not None:
+        clean = clean.select(*columns)
+    return clean, quarantine_rows(tagged)
 
 
 def merge_new_refids(spark: SparkSession, rows: DataFrame, path: str, schema: T.StructType,
