@@ -31,9 +31,9 @@ from tablefit.operators.moments import (COMOMENT_COL, MEAN_COL, N_COL, cell_mome
 
 INTERCEPT = "(Intercept)"
 
-#: A term is aliased when its centred residual sum of squares, after the
-#: earlier terms, falls below this fraction of its raw sum of squares.
-ALIAS_TOLERANCE = 1e-11
+#: A term is aliased when less than this fraction of its centred sum of
+#: squares is left after projecting it on the intercept and earlier terms.
+ALIAS_TOLERANCE = 1e-10
 
 COEFFICIENT_TYPE = T.StructType([
     T.StructField("term", T.StringType()),
@@ -142,14 +142,13 @@ def _sorted_levels(values: pd.Series) -> list:
     return sorted(uniq, key=float)
 
 
-def solve_least_squares(total: float, mean: np.ndarray, pooled: np.ndarray,
-                        raw_ss: np.ndarray) -> dict:
+def solve_least_squares(total: float, mean: np.ndarray, pooled: np.ndarray) -> dict:
     """Solve the centred normal equations with sequential alias detection.
 
     ``pooled`` is the centred cross-product matrix of the p design columns
-    followed by the label; ``raw_ss`` the uncentred sums of squares of the
-    design columns.  A column is aliased when its residual after the
-    intercept and the earlier kept columns is negligible.
+    followed by the label.  A column is aliased when almost none of its
+    centred variation is left after the intercept and the earlier kept
+    columns; a large constant offset therefore does not alias a column.
     """
     p = pooled.shape[0] - 1
     sxx, sxy, syy = pooled[:p, :p], pooled[:p, p], pooled[p, p]
@@ -168,7 +167,7 @@ def solve_least_squares(total: float, mean: np.ndarray, pooled: np.ndarray,
                 continue
         else:
             frac = 1.0
-        if frac * sjj > ALIAS_TOLERANCE * raw_ss[j]:
+        if frac > ALIAS_TOLERANCE:
             kept.append(j)
     beta = np.full(p, np.nan)
     cov = np.full((p, p), np.nan)
@@ -238,8 +237,7 @@ def fit_cells(pdf: pd.DataFrame, design: Design, by: Sequence[str], kind: str =
         if col[3] is None:
             means[:, i] = (pdf[col[1]] == col[4]).to_numpy(dtype=float)
     total, mean, pooled = merge_cells(counts, means, comom)
-    raw_ss = np.diag(pooled)[:p] + total * mean[:p] ** 2
-    fit = solve_least_squares(total, mean, pooled, raw_ss)
+    fit = solve_least_squares(total, mean, pooled)
     dof = fit["df_resid"]
     coefs = [_coef_row(INTERCEPT, None, None, fit["intercept"], fit["var0"], dof)]
     for i, (term, var, level, _, _) in enumerate(cols):
