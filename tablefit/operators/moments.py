@@ -3,10 +3,10 @@
 A *cell* is the set of rows sharing the model's group key and the values of
 every categorical term.  Within a cell each indicator column is constant, so
 the whole design's centred cross-products follow from the cell's row count,
-the means of the numeric columns, and their centred co-moments
-(``n * covar_pop``).  Spark computes those with one hash aggregation whose
-partial (map-side) step merges moments stably, so a hot group costs no more
-than a cold one and no rows leave their partition.
+the means of the numeric columns, and their centred co-moments.  Spark
+computes those with hash aggregations whose partial (map-side) step merges
+sums, so a hot group costs no more than a cold one and no rows leave their
+partition; the solver pools cells with the parallel-variance formula.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablefit.operators.ranking import join_on_keys
+
 N_COL = "_n"
 MEAN_COL = "_mean"
 COMOMENT_COL = "_comoment"
@@ -30,16 +32,34 @@ def cell_moments(df: DataFrame, by: Sequence[str], numeric: Sequence[str],
     ``_mean`` (one mean per numeric column) and ``_comoment`` (the upper
     triangle, row-major, of the centred cross-product matrix).  Rows must
     already be complete cases for the columns used.
+
+    Two passes: a cheap pass of per-cell means, then plain sums of products
+    of deviations from those means (joined back by cell; null keys match).
+    Sums of deviations stay tiny, so the co-moments keep full precision even
+    for columns with a large offset, and plain sums compile to far tighter
+    code than one running covariance per pair.
     """
-    cols = [F.col(c).cast("double") for c in numeric]
-    n = F.count(F.lit(1))
-    means = F.array(*[F.avg(c) for c in cols]) if cols else F.array().cast("array<double>")
-    pairs = [F.covar_pop(cols[i], cols[j]) * n
-             for i in range(len(cols)) for j in range(i, len(cols))]
-    comoments = F.array(*pairs) if pairs else F.array().cast("array<double>")
     keys = list(by) + list(factors)
+    k = len(numeric)
+    cols = [F.col(c).cast("double") for c in numeric]
     grouped = df.groupBy(*keys) if keys else df.groupBy()
-    return grouped.agg(n.alias(N_COL), means.alias(MEAN_COL), comoments.alias(COMOMENT_COL))
+    shifts = grouped.agg(*[F.avg(c).alias(f"_s{i}") for i, c in enumerate(cols)])
+    joined = join_on_keys(df, shifts, keys) if keys else df.crossJoin(shifts)
+    devs = [F.col(c).cast("double") - F.col(f"_s{i}") for i, c in enumerate(numeric)]
+    sums = [F.count(F.lit(1)).alias(N_COL)]
+    sums += [F.first(f"_s{i}").alias(f"_s{i}") for i in range(k)]
+    sums += [F.sum(devs[i]).alias(f"_d{i}") for i in range(k)]
+    sums += [F.sum(devs[i] * devs[j]).alias(f"_p{i}_{j}") for i in range(k) for j in range(i, k)]
+    g2 = joined.groupBy(*keys) if keys else joined.groupBy()
+    raw = g2.agg(*sums)
+    n = F.col(N_COL)
+    means = [F.col(f"_s{i}") + F.col(f"_d{i}") / n for i in range(k)]
+    comoments = [F.col(f"_p{i}_{j}") - F.col(f"_d{i}") * F.col(f"_d{j}") / n
+                 for i in range(k) for j in range(i, k)]
+    empty = F.array().cast("array<double>")
+    return raw.select(*keys, n.alias(N_COL),
+                      (F.array(*means) if means else empty).alias(MEAN_COL),
+                      (F.array(*comoments) if comoments else empty).alias(COMOMENT_COL))
 
 
 def unpack_triangle(flat: Sequence[float], k: int) -> np.ndarray:
