@@ -2,9 +2,10 @@
 
 Every group's tree grows in the same pass.  At each depth the rows still in
 splittable nodes are exploded to ``(group, node, feature, value)`` and
-aggregated into class counts per distinct value; running counts over the
-sorted distinct values of each (group, node, feature) give, for every
-candidate threshold, the class counts on each side.  That work is bounded
+aggregated into class counts per distinct value; for each (group, node,
+feature) one Arrow-batched pandas call takes running counts over the sorted
+distinct values, which give the class counts on each side of every
+candidate threshold, and keeps the best one.  That work is bounded
 by the number of distinct values of a feature, not by rows, so a state
 holding a third of the purchases costs no more than its distinct values.  Thresholds lie at
 midpoints between consecutive observed values, so the search is exact.
@@ -29,11 +30,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablefit.deploy import ship_package
 from tablefit.operators.parallel import spread
 from tablefit.operators.ranking import join_on_keys
 
@@ -77,15 +81,6 @@ class TreeControls:
     class_total: float = 0.5
 
 
-def _entropy_mass(a: Column, b: Column) -> Column:
-    """Total weight times entropy of a two-class node with weights a and b."""
-    t = a + b
-
-    def part(x: Column) -> Column:
-        return F.when(x > 0, -x * F.log(x / t)).otherwise(F.lit(0.0))
-    return F.when(t > 0, part(a) + part(b)).otherwise(F.lit(0.0))
-
-
 def _key(row, by):
     return tuple(row[b] for b in by)
 
@@ -192,52 +187,73 @@ def _best_splits(spark, work: DataFrame, by: list[str], open_nodes: dict, groups
     hist = active.select(*by, "_node", "_y", F.posexplode("_x").alias("_f", "_v")) \
         .groupBy(*by, "_node", "_f", "_v").agg(
             F.count(F.when(F.col("_y") == 0, 1)).alias("c0"),
-            F.count(F.when(F.col("_y") == 1, 1)).alias("c1")) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _pick(spark, hist, by, node_table, controls, node_key_schema)
-    finally:
-        hist.unpersist()
+            F.count(F.when(F.col("_y") == 1, 1)).alias("c1"))
+    consts = {tuple(r[:-5]): tuple(r[-5:]) for r in node_rows}
+    return _pick(spark, hist, by, consts, controls, node_key_schema)
+
+
+def _mass(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Total weight times entropy, elementwise, for weights a and b (0 log 0 = 0)."""
+    t = a + b
+    with np.errstate(divide="ignore", invalid="ignore"):
+        pa = np.where(a > 0, -a * np.log(np.where(a > 0, a, 1.0) / np.where(t > 0, t, 1.0)), 0.0)
+        pb = np.where(b > 0, -b * np.log(np.where(b > 0, b, 1.0) / np.where(t > 0, t, 1.0)), 0.0)
+    return np.where(t > 0, pa + pb, 0.0)
 
 
-def _pick(spark, hist: DataFrame, by: list[str], node_table: DataFrame, controls: TreeControls,
+def _pick(spark, hist: DataFrame, by: list[str], consts: dict, controls: TreeControls,
           node_key_schema: T.StructType) -> dict:
-    # the histogram holds one row per distinct value of a feature in a node,
-    # so each window partition is bounded by that feature's distinct values
-    upto = Window.partitionBy(*by, "_node", "_f").orderBy("_v") \
-        .rowsBetween(Window.unboundedPreceding, 0)
-    cum = hist.withColumn("L0", F.sum("c0").over(upto)).withColumn("L1", F.sum("c1").over(upto))
-    cand = join_on_keys(cum, node_table, [*by, "_node"])
-    n_left = F.col("L0") + F.col("L1")
-    n_right = F.col("_N0") + F.col("_N1") - n_left
-    wl0, wl1 = F.col("L0") * F.col("_w0"), F.col("L1") * F.col("_w1")
-    wr0 = (F.col("_N0") - F.col("L0")) * F.col("_w0")
-    wr1 = (F.col("_N1") - F.col("L1")) * F.col("_w1")
-    w0, w1 = F.col("_N0") * F.col("_w0"), F.col("_N1") * F.col("_w1")
-    gain = _entropy_mass(w0, w1) - _entropy_mass(wl0, wl1) - _entropy_mass(wr0, wr1)
-    risk_drop = F.least(w0, w1) - F.least(wl0, wl1) - F.least(wr0, wr1)
-    valid = (n_left >= controls.min_bucket) & (n_right >= controls.min_bucket) & \
-        (gain > F.lit(1e-12) * (w0 + w1))
-    best = cand.filter(valid).groupBy(*by, "_node").agg(
-        F.max(F.struct(gain.alias("gain"), (-F.col("_f")).alias("neg_f"),
-                       (-F.col("_v")).alias("neg_v"), risk_drop.alias("risk_drop"),
-                       F.col("_root").alias("root"))).alias("b")).collect()
+    """Best threshold per (group, node, feature) in one pandas pass, then per node.
+
+    Each pandas call receives one feature's distinct values in one node with
+    their class counts, so its size is bounded by distinct values, not rows.
+    """
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(consts)
+    min_bucket = controls.min_bucket
+    key_cols = [*by, "_node"]
+
+    def best_of_feature(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_v", kind="stable")
+        key = tuple(None if (isinstance(v, float) and np.isnan(v)) else
+                    (v.item() if isinstance(v, np.generic) else v)
+                    for v in pdf[key_cols].iloc[0])
+        n0, n1, w0, w1, root = shared.value[key]
+        l0 = pdf["c0"].to_numpy(dtype=np.int64).cumsum()[:-1]
+        l1 = pdf["c1"].to_numpy(dtype=np.int64).cumsum()[:-1]
+        values = pdf["_v"].to_numpy(dtype=float)
+        n_left = l0 + l1
+        n_right = n0 + n1 - n_left
+        wl0, wl1 = l0 * w0, l1 * w1
+        wr0, wr1 = (n0 - l0) * w0, (n1 - l1) * w1
+        wt0, wt1 = n0 * w0, n1 * w1
+        gain = _mass(np.array([wt0]), np.array([wt1]))[0] - _mass(wl0, wl1) - _mass(wr0, wr1)
+        ok = (n_left >= min_bucket) & (n_right >= min_bucket) & (gain > 1e-12 * (wt0 + wt1))
+        if not ok.any():
+            return pd.DataFrame(columns=[*key_cols, "_f", "gain", "v", "next_v", "risk_drop",
+                                         "root"])
+        idx = np.flatnonzero(ok)
+        best = idx[np.argmax(gain[idx])]  # first maximum: the lowest value on ties
+        drop = min(wt0, wt1) - min(wl0[best], wl1[best]) - min(wr0[best], wr1[best])
+        row = {c: pdf[c].iloc[0] for c in key_cols}
+        row.update(_f=int(pdf["_f"].iloc[0]), gain=float(gain[best]), v=float(values[best]),
+                   next_v=float(values[best + 1]), risk_drop=float(drop), root=float(root))
+        return pd.DataFrame([row])
+
+    schema = T.StructType(list(node_key_schema.fields) + [
+        T.StructField("_f", T.IntegerType()), T.StructField("gain", T.DoubleType()),
+        T.StructField("v", T.DoubleType()), T.StructField("next_v", T.DoubleType()),
+        T.StructField("risk_drop", T.DoubleType()), T.StructField("root", T.DoubleType())])
+    per_feature = hist.groupBy(*key_cols, "_f").applyInPandas(best_of_feature, schema)
+    best = per_feature.groupBy(*key_cols).agg(
+        F.max(F.struct(F.col("gain"), (-F.col("_f")).alias("neg_f"), F.col("v"),
+                       F.col("next_v"), F.col("risk_drop"), F.col("root"))).alias("b")).collect()
     picked = {}
     for r in best:
         b = r["b"]
         if b["risk_drop"] >= controls.cp * b["root"] - 1e-12 * max(b["root"], 1e-300):
-            picked[_key(r, by) + (r["_node"],)] = (-b["neg_f"], -b["neg_v"])
-    if not picked:
-        return {}
-    pick_schema = T.StructType(list(node_key_schema.fields) + [
-        T.StructField("_pf", T.IntegerType()), T.StructField("_pv", T.DoubleType())])
-    picks = F.broadcast(spark.createDataFrame(
-        [list(k) + [f, v] for k, (f, v) in picked.items()], pick_schema))
-    after = join_on_keys(hist, picks, [*by, "_node"]) \
-        .filter((F.col("_f") == F.col("_pf")) & (F.col("_v") > F.col("_pv"))) \
-        .groupBy(*by, "_node").agg(F.min("_v").alias("next_v")).collect()
-    nexts = {_key(r, by) + (r["_node"],): r["next_v"] for r in after}
-    return {k: (f, (v + nexts[k]) / 2.0) for k, (f, v) in picked.items() if k in nexts}
+            picked[_key(r, by) + (r["_node"],)] = (-b["neg_f"], (b["v"] + b["next_v"]) / 2.0)
+    return picked
 
 
 def tree_prediction(features: Sequence[str], nodes: Column | None = None,
