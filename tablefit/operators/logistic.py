@@ -121,7 +121,8 @@ def fit_logistic(df: DataFrame, label: str, features: Sequence[str], by: Sequenc
     by = list(by)
     feats = list(features)
     p = len(feats)
-    used = complete_cases(df.select(*by, label, *feats), [label, *feats])
+    used = spread(complete_cases(df.select(*by, label, *feats), [label, *feats])) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     stats = used.groupBy(*by).agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum(F.col(label).cast("double")).alias("_pos"),
@@ -145,7 +146,6 @@ def fit_logistic(df: DataFrame, label: str, features: Sequence[str], by: Sequenc
                      (F.col(c).cast("double") - F.col(f"_m{j}")) / F.col(f"_s{j}"))
               .otherwise(F.lit(0.0)).alias(f"_z{j}") for j, c in enumerate(feats)]
     rows = scaled.select(*by, F.col(label).cast("double").alias("_y"), *z_cols)
-    rows = spread(rows).persist(StorageLevel.MEMORY_AND_DISK)
 
     key_fields = [T.StructField(b, used.schema[b].dataType) for b in by]
     try:
@@ -183,7 +183,7 @@ def fit_logistic(df: DataFrame, label: str, features: Sequence[str], by: Sequenc
                     continue
                 g["beta"] = g["beta"] + cov @ grad
     finally:
-        rows.unpersist()
+        used.unpersist()
 
     out = []
     for key, g in info.items():
