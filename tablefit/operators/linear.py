@@ -102,6 +102,22 @@ def design_of(label: str, numeric: Sequence[str] = (), factors: Sequence[str] =
     return Design(label, tuple((kinds[c], c) for c in names), level_name)
 
 
+def all_terms(df: DataFrame, label: str, exclude: Sequence[str] = (),
+              factors: Sequence[str] = (), level_name: str = "{col}{level}") -> Design:
+    """``label ~ . - exclude``: every other column as a term, in table order.
+
+    Text columns and those named in ``factors`` become categorical terms.
+    """
+    types = dict(df.dtypes)
+    terms = []
+    for c in df.columns:
+        if c == label or c in exclude:
+            continue
+        kind = "factor" if (c in factors or types[c] == "string") else "num"
+        terms.append((kind, c))
+    return Design(label, tuple(terms), level_name)
+
+
 def complete_cases(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows with no null (and no NaN) in ``columns``."""
     cond = F.lit(True)

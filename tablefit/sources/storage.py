@@ -123,3 +123,36 @@ def local_path(path: str) -> str:
 def ensure_dir(path: str) -> None:
     if path.startswith("file:") or "://" not in path:
         os.makedirs(local_path(path), exist_ok=True)
+
+
+def integer_series(spark: SparkSession, low: int, high: int, name: str = "id") -> DataFrame:
+    """The integers ``low..high``, both ends included."""
+    return spark.range(low, high + 1).withColumnRenamed("id", name)
+
+
+def spread_evenly(df: DataFrame, partitions: int) -> DataFrame:
+    """Rows dealt round-robin over ``partitions`` partitions, for independent work."""
+    return df.repartition(partitions)
+
+
+def save_as_table(df: DataFrame, name: str, *, placed_by: str | None = None,
+                  buckets: int = 64) -> None:
+    """Save ``df`` in the catalog, replacing a table of that name.
+
+    With ``placed_by`` the table is bucketed on that key, so later joins and
+    aggregations on it need no shuffle.
+    """
+    writer = df.write.mode("overwrite")
+    if placed_by:
+        writer = writer.bucketBy(buckets, placed_by).sortBy(placed_by)
+    writer.saveAsTable(name)
+
+
+def list_tables(spark: SparkSession, database: str | None = None) -> list[str]:
+    """Names of the tables in ``database`` (the current one by default)."""
+    return [t.name for t in spark.catalog.listTables(database)]
+
+
+def drop_table(spark: SparkSession, name: str) -> None:
+    """Drop a catalog table if it exists."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")

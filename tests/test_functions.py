@@ -72,3 +72,13 @@ def test_unpack_matrix_skips_bad_widths(spark):
                                "g string, features_matrix array<int>, num_features int")
     assert unpack_matrix(df, ["g"]).count() == 0
     assert np.isfinite(1.0)
+
+
+def test_pack_size_guard_fails_clearly(spark):
+    import pytest
+
+    from tablefit.functions.arrays import PackTooLargeError
+
+    df = spark.createDataFrame([(1, "g", 1)] * 5, "k int, g string, a int")
+    with pytest.raises(PackTooLargeError):
+        pack_matrix(df, ["g"], "k", [F.col("a")], element_type="int", max_elements=4)
