@@ -256,32 +256,76 @@ def _pick(spark, hist: DataFrame, by: list[str], consts: dict, controls: TreeCon
     return picked
 
 
+#: Trees are compiled into one expression when all of them hold at most this many nodes.
+MAX_COMPILED_NODES = 4000
+
+
 def tree_prediction(features: Sequence[str], nodes: Column | None = None,
                     depth: Column | None = None) -> Column:
     """The leaf class of each row under its joined tree, as one JVM expression.
 
-    The tree's node structs are indexed by node id in a map; a fold over
-    ``depth`` steps walks from the root (left when value <= threshold).
+    Nodes are stored sorted by node id (children of ``i`` are ``2i`` and
+    ``2i + 1``); a fold over ``depth`` steps walks from the root (left when
+    value <= threshold), finding each child by binary search on node ids.
     """
     nodes = F.col("nodes") if nodes is None else nodes
     depth = F.col("depth") if depth is None else depth
-    tree = F.map_from_entries(F.transform(nodes, lambda n: F.struct(n["node"], n)))
+    ids = F.transform(nodes, lambda n: n["node"])
     x = F.array(*[F.col(c).cast("double") for c in features])
 
     def step(node, _):
-        t = F.element_at(tree, node)
+        t = F.element_at(nodes, F.array_position(ids, node).cast("int"))
         right = F.element_at(x, t["feature"] + 1) > t["threshold"]
         return F.when(t["is_leaf"], node).otherwise(node * 2 + right.cast("long"))
 
     leaf = F.aggregate(F.sequence(F.lit(1), F.greatest(depth, F.lit(1))), F.lit(1).cast("long"),
                        step)
-    return F.element_at(tree, leaf)["pred"]
+    return F.element_at(nodes, F.array_position(ids, leaf).cast("int"))["pred"]
+
+
+def _subtree_expression(nodes: dict, node_id: int, features: Sequence[str]) -> Column:
+    n = nodes[node_id]
+    if n["is_leaf"]:
+        return F.lit(int(n["pred"]))
+    value = F.col(features[int(n["feature"])]).cast("double")
+    return F.when(value <= F.lit(float(n["threshold"])),
+                  _subtree_expression(nodes, 2 * node_id, features)) \
+        .otherwise(_subtree_expression(nodes, 2 * node_id + 1, features))
+
+
+def compiled_prediction(trees: list, by: Sequence[str], features: Sequence[str]) -> Column:
+    """All groups' trees as one nested CASE expression on the group key.
+
+    Rows of a group without a tree get null.  The expression is compiled into
+    the scan's generated code, so scoring needs no join and no Python.
+    """
+    out = None
+    for row in trees:
+        match = F.lit(True)
+        for b in by:
+            match = match & F.col(b).eqNullSafe(F.lit(row[b]))
+        nodes = {int(n["node"]): n for n in row["nodes"]}
+        expr = _subtree_expression(nodes, 1, features)
+        out = F.when(match, expr) if out is None else out.when(match, expr)
+    return out if out is not None else F.lit(None).cast("int")
 
 
 def score_trees(rows: DataFrame, models: DataFrame, by: Sequence[str], features: Sequence[str],
                 name: str = "pred_label") -> DataFrame:
-    """Score each row with its own group's tree; rows of groups without a tree drop out."""
+    """Score each row with its own group's tree; rows of groups without a tree drop out.
+
+    Small model sets (at most :data:`MAX_COMPILED_NODES` nodes in all) are
+    compiled into one expression; larger ones are joined to the rows and
+    walked node by node.
+    """
+    by = list(by)
+    total = models.agg(F.sum("n_nodes")).first()[0] or 0
+    if total <= MAX_COMPILED_NODES:
+        trees = models.select(*by, "nodes").collect()
+        keys = F.broadcast(models.select(*by))
+        kept = join_on_keys(rows, keys, by, "left_semi") if by else rows
+        return kept.withColumn(name, compiled_prediction(trees, by, features).cast("int"))
     trees = models.select(*by, "nodes", F.col("depth").alias("_depth"))
-    joined = join_on_keys(rows, trees, list(by))
+    joined = join_on_keys(rows, trees, by)
     return joined.withColumn(name, tree_prediction(features, F.col("nodes"), F.col("_depth"))) \
         .drop("nodes", "_depth")

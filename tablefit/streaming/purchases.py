@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablefit.operators.tree import tree_prediction
+from tablefit.operators.tree import score_trees
 from tablefit.sources.auction import classify, quarantine_rows
 from tablefit.sources.tables import AUCTION_SCHEMA
 
@@ -51,11 +51,8 @@ def run_scoring(stream: DataFrame, trees: DataFrame, out_path: str, checkpoint:
         "refid", group, *[(F.bround(F.col(c), 0) if c == "vehbcost" else F.col(c))
                           .cast("int").alias(c) for c in values])
     complete = clean.dropna(subset=values)
-    models = trees.select(F.col(group).alias("_g"), "nodes", F.col("depth").alias("_depth"))
-    joined = complete.join(models, complete[group] == models["_g"])
-    scored = joined.select("refid", group, F.col(label).alias("actual_label"),
-                           tree_prediction(features, F.col("nodes"), F.col("_depth"))
-                           .alias("pred_label"))
+    scored = score_trees(complete, trees, [group], features).select(
+        "refid", group, F.col(label).alias("actual_label"), "pred_label")
     writer = scored.writeStream.format("parquet").option("path", out_path) \
         .option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if once else writer

@@ -100,3 +100,20 @@ def test_tree_scoring_and_one_class_group(spark):
     again = score_trees(df.repartition(3), models, ["g"], feats).toPandas()
     merged = scored.merge(again, on=["g", "a", "b", "c", "y"], suffixes=("", "_2"))
     assert (merged.pred_label == merged.pred_label_2).all()
+
+
+def test_compiled_and_walked_scoring_agree(spark, monkeypatch):
+    import tablefit.operators.tree as tree_module
+
+    frame = _planted(seed=11)
+    feats = ["a", "b", "c"]
+    df = spark.createDataFrame(frame)
+    models = fit_weighted_trees(df, ["g"], "y", feats).cache()
+    compiled = {tuple(r[:4]): r.pred_label for r in
+                score_trees(df, models, ["g"], feats).select("g", "a", "b", "c", "pred_label")
+                .collect()}
+    monkeypatch.setattr(tree_module, "MAX_COMPILED_NODES", 0)
+    walked = {tuple(r[:4]): r.pred_label for r in
+              score_trees(df, models, ["g"], feats).select("g", "a", "b", "c", "pred_label")
+              .collect()}
+    assert compiled == walked
