@@ -94,14 +94,6 @@ class Design:
         return [c for _, c in self.terms]
 
 
-def design_of(label: str, numeric: Sequence[str] = (), factors: Sequence[str] = (),
-              order: Sequence[str] | None = None, level_name: str = "{col}{level}") -> Design:
-    """Build a :class:`Design`; ``order`` fixes the term order by column name."""
-    kinds = {c: "num" for c in numeric} | {c: "factor" for c in factors}
-    names = list(order) if order is not None else list(numeric) + list(factors)
-    return Design(label, tuple((kinds[c], c) for c in names), level_name)
-
-
 def all_terms(df: DataFrame, label: str, exclude: Sequence[str] = (),
               factors: Sequence[str] = (), level_name: str = "{col}{level}") -> Design:
     """``label ~ . - exclude``: every other column as a term, in table order.

@@ -8,7 +8,6 @@ pass an explicit store to keep models and stream progress between runs.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -100,11 +99,6 @@ def write_placed_by(df: DataFrame, path: str, key: str, *, mode: str = "overwrit
      .write.mode(mode).partitionBy(key).parquet(path))
 
 
-def read_placed_by(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a table written by :func:`write_placed_by`, in its declared column order."""
-    return spark.read.parquet(path).select(*columns)
-
-
 def overwrite(df: DataFrame, path: str) -> None:
     """Replace the table at ``path`` with ``df``."""
     df.write.mode("overwrite").parquet(path)
@@ -115,26 +109,11 @@ def append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme, for code that lists folders with the OS."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def ensure_dir(path: str) -> None:
-    if path.startswith("file:") or "://" not in path:
-        os.makedirs(local_path(path), exist_ok=True)
-
-
 def integer_series(spark: SparkSession, low: int, high: int, name: str = "id") -> DataFrame:
     """The integers ``low..high``, both ends included."""
     return spark.range(low, high + 1).withColumnRenamed("id", name)
 
 
-def spread_evenly(df: DataFrame, partitions: int) -> DataFrame:
-    """Rows dealt round-robin over ``partitions`` partitions, for independent work."""
-    return df.repartition(partitions)
-
-
 def save_as_table(df: DataFrame, name: str, *, placed_by: str | None = None,
                   buckets: int = 64) -> None:
     """Save ``df`` in the catalog, replacing a table of that name.
