@@ -94,7 +94,8 @@ def write_placed_by(df: DataFrame, path: str, key: str, *, mode: str = "overwrit
     Readers filtering on ``key`` prune whole folders; hot keys are written by
     several tasks (see :func:`salted_placement`).
     """
-    salt_col = salt_of if salt_of is not None else F.monotonically_increasing_id()
+    # the salt is a function of the row, so a retried task places rows the same way
+    salt_col = salt_of if salt_of is not None else F.struct(*[F.col(c) for c in df.columns])
     (salted_placement(df, key, spread, salt_col)
      .write.mode(mode).partitionBy(key).parquet(path))
 
