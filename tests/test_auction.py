@@ -84,3 +84,13 @@ def test_logistic_by_state_matches_newton(spark, sf01):
         assert mine.term.tolist() == ["(Intercept)"] + jobs.FEATURES
         if mine.converged.all():
             assert np.allclose(mine.estimate, est, rtol=1e-5, atol=1e-8)
+
+
+def test_tree_jobs_without_a_qualifying_state(spark, sf001):
+    from tablefit.plans import badbuy_tree
+
+    # no state of the smallest table has more than 1000 clean purchases
+    confusion = badbuy_tree.badbuy_tree_by_state(spark, sf001)
+    assert confusion.columns == ["vnst", "actual_label", "pred_label", "n"]
+    assert confusion.count() == 0
+    assert badbuy_tree.badbuy_tree_models(spark, sf001).count() == 0
