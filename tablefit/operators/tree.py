@@ -244,7 +244,10 @@ def _pick(spark, hist: DataFrame, by: list[str], consts: dict, controls: TreeCon
         T.StructField("_f", T.IntegerType()), T.StructField("gain", T.DoubleType()),
         T.StructField("v", T.DoubleType()), T.StructField("next_v", T.DoubleType()),
         T.StructField("risk_drop", T.DoubleType()), T.StructField("root", T.DoubleType())])
-    per_feature = hist.groupBy(*key_cols, "_f").applyInPandas(best_of_feature, schema)
+    # an explicit hash placement on the group keys: the grouping needs no further
+    # shuffle, and adaptive execution cannot merge this CPU-heavy stage into few tasks
+    spread_hist = hist.repartition(spark.sparkContext.defaultParallelism, *key_cols, "_f")
+    per_feature = spread_hist.groupBy(*key_cols, "_f").applyInPandas(best_of_feature, schema)
     best = per_feature.groupBy(*key_cols).agg(
         F.max(F.struct(F.col("gain"), (-F.col("_f")).alias("neg_f"), F.col("v"),
                        F.col("next_v"), F.col("risk_drop"), F.col("root"))).alias("b")).collect()
