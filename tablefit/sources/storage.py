@@ -117,12 +117,12 @@ def integer_series(spark: SparkSession, low: int, high: int, name: str = "id") -
 
 def save_as_table(df: DataFrame, name: str, *, placed_by: str | None = None,
                   buckets: int = 64) -> None:
-    """Save ``df`` in the catalog, replacing a table of that name.
+    """Save ``df`` in the catalog as a new table (an existing one is an error).
 
     With ``placed_by`` the table is bucketed on that key, so later joins and
     aggregations on it need no shuffle.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("error")
     if placed_by:
         writer = writer.bucketBy(buckets, placed_by).sortBy(placed_by)
     writer.saveAsTable(name)
@@ -131,8 +131,3 @@ def save_as_table(df: DataFrame, name: str, *, placed_by: str | None = None,
 def list_tables(spark: SparkSession, database: str | None = None) -> list[str]:
     """Names of the tables in ``database`` (the current one by default)."""
     return [t.name for t in spark.catalog.listTables(database)]
-
-
-def drop_table(spark: SparkSession, name: str) -> None:
-    """Drop a catalog table if it exists."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")

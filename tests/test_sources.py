@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from tablefit.operators.linear import all_terms
 from tablefit.sources.delimited import read_named, read_typed, write_delimited
-from tablefit.sources.storage import drop_table, integer_series, list_tables, save_as_table
+from tablefit.sources.storage import integer_series, list_tables, save_as_table
 
 
 def test_typed_load_with_null_token_and_failfast(spark, scratch):
@@ -38,13 +38,17 @@ def test_headerless_names_and_series(spark, scratch):
     assert [r.id for r in integer_series(spark, 0, 3).collect()] == [0, 1, 2, 3]
 
 
-def test_catalog_table_round_trip(spark):
+def test_catalog_table_round_trip(spark, scratch):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS tablefit_tests LOCATION '{scratch}/db'")
+    name = "tablefit_tests.bucketed"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
     df = spark.range(10).withColumn("k", F.col("id") % 3)
-    save_as_table(df, "tablefit_test_bucketed", placed_by="k", buckets=4)
-    assert "tablefit_test_bucketed" in list_tables(spark)
-    assert spark.table("tablefit_test_bucketed").count() == 10
-    drop_table(spark, "tablefit_test_bucketed")
-    assert "tablefit_test_bucketed" not in list_tables(spark)
+    save_as_table(df, name, placed_by="k", buckets=4)
+    assert "bucketed" in list_tables(spark, "tablefit_tests")
+    assert spark.table(name).count() == 10
+    with pytest.raises(Exception):
+        save_as_table(df, name)
+    spark.sql(f"DROP TABLE {name}")
 
 
 def test_all_terms_design(spark):
