@@ -21,8 +21,10 @@ results do not depend on partitioning or row order.
 
 Only the tree itself (a few numbers per node) reaches the driver between
 levels, as MLlib's tree learner does; rows never leave the executors.
-Trees are returned as rows holding node arrays, scored by a JVM-side
-traversal (:func:`tree_prediction`).
+Trees are returned as rows holding node arrays.  :func:`score_trees` turns a
+small set of stored trees into one compiled CASE expression on the group key
+(no join, no Python); larger sets are joined to the rows and walked with a
+JVM-side fold (:func:`tree_prediction`).
 """
 
 from __future__ import annotations
@@ -269,7 +271,7 @@ def tree_prediction(features: Sequence[str], nodes: Column | None = None,
 
     Nodes are stored sorted by node id (children of ``i`` are ``2i`` and
     ``2i + 1``); a fold over ``depth`` steps walks from the root (left when
-    value <= threshold), finding each child by binary search on node ids.
+    value <= threshold), looking each node up by its id in the node list.
     """
     nodes = F.col("nodes") if nodes is None else nodes
     depth = F.col("depth") if depth is None else depth
