@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablefit.operators.ranking import join_on_keys
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
@@ -76,19 +78,24 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     )
 
 
-def salted_placement(df: DataFrame, key: str, spread: int, salt_of: Column) -> DataFrame:
-    """Place rows by ``key`` while splitting a hot key over ``spread`` tasks.
+def salted_placement(df: DataFrame, key: str, rows_per_task: int, salt_of: Column) -> DataFrame:
+    """Place rows by ``key``, giving each key value writers in proportion to its rows.
 
-    Rows of one key go to at most ``spread`` writer tasks, chosen by a
-    deterministic hash of ``salt_of``; a key holding a third of the table
-    therefore never lands in a single task.
+    One small count per key value decides how many tasks (and files) the key
+    gets: ``ceil(rows / rows_per_task)``.  Rows go to those tasks by a hash of
+    ``salt_of``, so a key holding a third of the table is split over many
+    writers while small keys stay in one file, and a retried task places
+    rows the same way.
     """
-    salt = F.pmod(F.xxhash64(salt_of), F.lit(spread))
-    return df.repartition(F.col(key), salt)
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_key_rows"))
+    spread = F.greatest(F.lit(1), F.ceil(F.col("_key_rows") / F.lit(rows_per_task)))
+    sized = join_on_keys(df, counts, [key])
+    salted = sized.withColumn("_salt", F.pmod(F.xxhash64(salt_of), spread.cast("long")))
+    return salted.repartition(F.col(key), F.col("_salt")).drop("_salt", "_key_rows")
 
 
 def write_placed_by(df: DataFrame, path: str, key: str, *, mode: str = "overwrite",
-                    spread: int = 8, salt_of: Column | None = None) -> None:
+                    rows_per_task: int = 1_000_000, salt_of: Column | None = None) -> None:
     """Write ``df`` as Parquet, one folder per value of ``key``.
 
     Readers filtering on ``key`` prune whole folders; hot keys are written by
@@ -96,7 +103,7 @@ def write_placed_by(df: DataFrame, path: str, key: str, *, mode: str = "overwrit
     """
     # the salt is a function of the row, so a retried task places rows the same way
     salt_col = salt_of if salt_of is not None else F.struct(*[F.col(c) for c in df.columns])
-    (salted_placement(df, key, spread, salt_col)
+    (salted_placement(df, key, rows_per_task, salt_col)
      .write.mode(mode).partitionBy(key).parquet(path))
 
 
