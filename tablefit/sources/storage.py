@@ -89,9 +89,12 @@ def salted_placement(df: DataFrame, key: str, rows_per_task: int, salt_of: Colum
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_key_rows"))
     spread = F.greatest(F.lit(1), F.ceil(F.col("_key_rows") / F.lit(rows_per_task)))
+    writers = counts.agg(F.sum(spread)).first()[0] or 1
     sized = join_on_keys(df, counts, [key])
     salted = sized.withColumn("_salt", F.pmod(F.xxhash64(salt_of), spread.cast("long")))
-    return salted.repartition(F.col(key), F.col("_salt")).drop("_salt", "_key_rows")
+    # an explicit count: adaptive execution must not merge a hot key's writers again
+    return salted.repartition(int(writers), F.col(key), F.col("_salt")) \
+        .drop("_salt", "_key_rows")
 
 
 def write_placed_by(df: DataFrame, path: str, key: str, *, mode: str = "overwrite",
