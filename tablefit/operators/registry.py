@@ -1,8 +1,10 @@
 """A model registry: fitted models stored as ordinary rows of a Parquet table.
 
-Each stored model is one row: ``model_id``, ``kind``, ``label``, ``n_train``,
-the predictor names, and the parameters (coefficient structs and the factor
-levels seen in training) — never the training rows.  The table is only ever
+Each stored model is one row: ``model_id``, ``kind`` (``linear``, ``logistic``
+or ``tree``), ``label``, ``n_train``, the predictor names, and the parameters
+— coefficient structs and the factor levels seen in training, or a tree's
+node array — never the training rows.  For logistic models the coefficient
+statistic is a z value.  The table is only ever
 appended to; a new model takes the largest stored id + 1, found and written
 while holding a lock file so that one writer appends at a time.  Loading
 filters the table, and scoring joins rows to model rows, so each row is
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablefit.operators.linear import COEFFICIENT_TYPE, LEVELS_TYPE, predict_column
+from tablefit.operators.tree import NODE_TYPE
 from tablefit.sources.storage import fs_path, table_exists
 
 REGISTRY_SCHEMA = T.StructType([
@@ -33,6 +36,7 @@ REGISTRY_SCHEMA = T.StructType([
     T.StructField("factor_levels", T.ArrayType(LEVELS_TYPE)),
     T.StructField("sigma2", T.DoubleType()),
     T.StructField("r_squared", T.DoubleType()),
+    T.StructField("nodes", T.ArrayType(NODE_TYPE)),
 ])
 
 #: Models are broadcast to the rows they score when there are at most this many.
@@ -68,7 +72,37 @@ def registry_rows_from_linear(models: DataFrame, numeric: Sequence[str],
         F.col("kind"), F.col("label"), F.col("n_rows").alias("n_train"),
         F.array(*[F.lit(c) for c in numeric]).cast("array<string>").alias("numeric"),
         F.array(*[F.lit(c) for c in factors]).cast("array<string>").alias("factors"),
-        "coefficients", "factor_levels", "sigma2", "r_squared")
+        "coefficients", "factor_levels", "sigma2", "r_squared",
+        F.lit(None).cast(T.ArrayType(NODE_TYPE)).alias("nodes"))
+
+
+def registry_rows_from_logistic(models: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Registry rows (without an id) for single-group logistic models."""
+    coefficients = F.transform("coefficients", lambda c: F.struct(
+        c["term"].alias("term"),
+        F.when(c["term"] != "(Intercept)", c["term"]).alias("var"),
+        F.lit(None).cast("string").alias("level"), c["estimate"].alias("estimate"),
+        c["std_error"].alias("std_error"), c["z_value"].alias("t_value"),
+        c["p_value"].alias("p_value")))
+    return models.select(
+        F.col("kind"), F.col("label"), F.col("n_rows").alias("n_train"),
+        F.array(*[F.lit(c) for c in features]).cast("array<string>").alias("numeric"),
+        F.array().cast("array<string>").alias("factors"),
+        coefficients.cast(T.ArrayType(COEFFICIENT_TYPE)).alias("coefficients"),
+        F.array().cast(T.ArrayType(LEVELS_TYPE)).alias("factor_levels"),
+        F.lit(None).cast("double").alias("sigma2"), F.lit(None).cast("double").alias("r_squared"),
+        F.lit(None).cast(T.ArrayType(NODE_TYPE)).alias("nodes"))
+
+
+def registry_rows_from_tree(trees: DataFrame) -> DataFrame:
+    """Registry rows (without an id) for single-group trees."""
+    return trees.select(
+        F.col("kind"), F.col("label"), F.col("n_train"),
+        F.col("features").alias("numeric"), F.array().cast("array<string>").alias("factors"),
+        F.lit(None).cast(T.ArrayType(COEFFICIENT_TYPE)).alias("coefficients"),
+        F.array().cast(T.ArrayType(LEVELS_TYPE)).alias("factor_levels"),
+        F.lit(None).cast("double").alias("sigma2"), F.lit(None).cast("double").alias("r_squared"),
+        F.col("nodes"))
 
 
 def append_model(spark: SparkSession, registry: str, model_rows: DataFrame) -> int:
@@ -107,7 +141,8 @@ def score_with_models(rows: DataFrame, models: DataFrame, numeric: Sequence[str]
     :data:`MAX_BROADCAST_MODELS`; each prediction uses only its own model's
     parameters.
     """
-    small = models.select("model_id", "coefficients", "factor_levels")
+    small = models.filter(F.col("kind") == "linear") \
+        .select("model_id", "coefficients", "factor_levels")
     if models.count() <= MAX_BROADCAST_MODELS:
         small = F.broadcast(small)
     pairs = rows.crossJoin(small)

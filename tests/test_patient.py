@@ -124,3 +124,30 @@ def test_by_race_equals_separate_fits(spark, sf01):
 def test_cost_summary_sql(spark, sf01):
     got = jobs.patient_cost_summary(spark, sf01).toPandas()
     assert_same_rows(got, duck(jobs.COST_SUMMARY_SQL, sf01, ["patient_history"]), ["gender"])
+
+
+def test_registry_holds_several_kinds(spark, sf01, scratch):
+    from pyspark.sql import functions as F
+
+    from tablefit.operators.logistic import fit_logistic
+    from tablefit.operators.registry import (append_model, coefficient_rows, load_registry,
+                                             model_sizes, registry_rows_from_logistic,
+                                             registry_rows_from_tree)
+    from tablefit.operators.tree import fit_weighted_trees
+
+    registry = os.path.join(scratch, "registry")
+    stays = jobs.costed_stays(spark, sf01).withColumn("high", (F.col("infection_cost") > 8000)
+                                                     .cast("int"))
+    linear_id = jobs.fit_and_register(spark, stays, registry)
+    logit = fit_logistic(stays, "high", ["age", "bmi"])
+    logit_id = append_model(spark, registry, registry_rows_from_logistic(logit, ["age", "bmi"]))
+    tree = fit_weighted_trees(stays.dropna(subset=["age", "bmi"]), [], "high", ["age", "bmi"])
+    tree_id = append_model(spark, registry, registry_rows_from_tree(tree))
+    assert (linear_id, logit_id, tree_id) == (1, 2, 3)
+    models = load_registry(spark, registry)
+    kinds = {r.model_id: r.kind for r in models.collect()}
+    assert kinds == {1: "linear", 2: "logistic", 3: "tree"}
+    terms = coefficient_rows(models.filter("model_id = 2")).toPandas()
+    assert terms.term.tolist() == ["(Intercept)", "age", "bmi"]
+    assert (model_sizes(models).toPandas().size_bytes > 0).all()
+    assert models.filter("model_id = 3").first().nodes
