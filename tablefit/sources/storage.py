@@ -8,6 +8,7 @@ pass an explicit store to keep models and stream progress between runs.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -62,6 +63,21 @@ def fs_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
+def input_signature(df: DataFrame) -> str:
+    """A digest of the files behind a file-scan DataFrame: paths, sizes, modification times.
+
+    It changes whenever an input file is added, removed or rewritten, and
+    costs one listing instead of a scan.
+    """
+    spark = df.sparkSession
+    parts = []
+    for name in sorted(df.inputFiles()):
+        fs, hpath = fs_path(spark, name)
+        status = fs.getFileStatus(hpath)
+        parts.append(f"{name}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(parts).encode()).hexdigest()
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a completely written table."""
     fs, hpath = fs_path(spark, path)
