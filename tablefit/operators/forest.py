@@ -149,6 +149,50 @@ def vote_by_forest_size(df: DataFrame, features_col: str, trees: DataFrame,
     return df.withColumn(name, vote(F.col(features_col)))
 
 
+def permutation_importance(df: DataFrame, features_col: str, label_col: str, trees: DataFrame,
+                           features: Sequence[str], n_labels: int, offset: int = 1,
+                           seed: int = 0) -> DataFrame:
+    """Accuracy lost by the forest's majority vote when one feature is shuffled.
+
+    Each Arrow batch is scored as is and once per feature with that
+    feature's values shuffled among the batch's rows; Spark sums the
+    per-batch counts.  Returns ``feature_index`` (1-based), ``n_rows``,
+    ``accuracy`` and ``accuracy_decrease``.
+    """
+    spark = df.sparkSession
+    ship_package(spark)
+    forest = spark.sparkContext.broadcast(_load_forest(trees))
+    p = len(features)
+
+    def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        trees_local = forest.value
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack(pdf[features_col].to_numpy()).astype(float)
+            y = pdf[label_col].to_numpy()
+            rng = np.random.default_rng([seed, int(y.size), int(x[0].sum()) % (2**31)])
+            vote = majority_vote(_tree_classes(trees_local, x), n_labels, offset)
+            correct = [int((vote == y).sum())]
+            for j in range(p):
+                shuffled = x.copy()
+                shuffled[:, j] = rng.permutation(shuffled[:, j])
+                vote_j = majority_vote(_tree_classes(trees_local, shuffled), n_labels, offset)
+                correct.append(int((vote_j == y).sum()))
+            yield pd.DataFrame({"_n": [len(y)], "_correct": [correct]})
+
+    partial = df.select(features_col, label_col).mapInPandas(
+        counts, "_n long, _correct array<long>")
+    per_feature = partial.select("_n", F.posexplode("_correct").alias("_pos", "_c")) \
+        .groupBy("_pos").agg(F.sum("_c").alias("_c"), F.sum("_n").alias("n_rows"))
+    base = per_feature.filter(F.col("_pos") == 0).select(
+        (F.col("_c") / F.col("n_rows")).alias("_base"))
+    return per_feature.filter(F.col("_pos") > 0).crossJoin(base).select(
+        F.col("_pos").cast("int").alias("feature_index"), "n_rows",
+        (F.col("_c") / F.col("n_rows")).alias("accuracy"),
+        (F.col("_base") - F.col("_c") / F.col("n_rows")).alias("accuracy_decrease"))
+
+
 def importance_rows(spark: SparkSession, model, features: Sequence[str]) -> DataFrame:
     """Impurity-based importance of each feature (normalized to sum to 1)."""
     values = model.featureImportances.toArray().tolist()
