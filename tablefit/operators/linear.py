@@ -1,8 +1,9 @@
 """Least squares with an inference summary, for one model or one per group.
 
-The plan is: complete cases -> :func:`cell_moments` (one hash aggregation
+The plan is: complete cases -> :func:`cell_moments` (hash aggregations
 with map-side merging) -> one tiny pandas call per model group that pools
-its cells, detects aliased terms and solves the centred normal equations.
+its cells, detects aliased terms and solves the centred normal equations
+(for a single model the few cell rows are solved on the driver).
 Only ``groups x cells x p^2`` numbers cross the shuffle, however many rows
 the table has, and a hot group is no slower than a cold one.
 
@@ -280,7 +281,11 @@ def fit_linear(df: DataFrame, design: Design, by: Sequence[str] = ()) -> DataFra
 
     if by:
         return cells.groupBy(*by).applyInPandas(solve, schema)
-    return cells.groupBy(F.lit(1).alias("_all")).applyInPandas(solve, schema)
+    # one model: its cells (one per combination of factor levels, never data
+    # rows) are solved on the driver, as a normal-equation solver does
+    local = cells.toPandas()
+    rows = [fit_cells(local, design, by)] if len(local) else []
+    return df.sparkSession.createDataFrame(rows, schema)
 
 
 def coefficient_table(models: DataFrame, keys: Sequence[str] = (),
