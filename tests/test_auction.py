@@ -94,3 +94,18 @@ def test_tree_jobs_without_a_qualifying_state(spark, sf001):
     assert confusion.columns == ["vnst", "actual_label", "pred_label", "n"]
     assert confusion.count() == 0
     assert badbuy_tree.badbuy_tree_models(spark, sf001).count() == 0
+
+
+def test_tree_rerun_refits_nothing(spark, sf01, scratch, monkeypatch):
+    from tablefit.plans import badbuy_tree
+
+    first = badbuy_tree.badbuy_tree_models(spark, sf01, store=scratch).toPandas()
+    assert len(first) > 0
+
+    def no_refit(*args, **kwargs):
+        raise AssertionError("a stored tree was fitted again")
+
+    monkeypatch.setattr(badbuy_tree, "fit_weighted_trees", no_refit)
+    again = badbuy_tree.badbuy_tree_models(spark, sf01, store=scratch).toPandas()
+    assert sorted(again.vnst) == sorted(first.vnst)
+    assert sorted(again.fingerprint) == sorted(first.fingerprint)
