@@ -72,3 +72,6 @@ def test_stream_scoring_agrees_with_batch_predictions(spark, sf01, scratch):
     merged = got.merge(batch, on="refid", suffixes=("", "_b"))
     assert len(merged) == len(batch) == len(got)
     assert (merged.pred_label == merged.pred_label_b).all()
+    quarantined = pd.read_parquet(os.path.join(store, "stream_quarantine"))
+    expected = auction.auction_quarantine(spark, sf01).toPandas()
+    assert sorted(quarantined.refid) == sorted(expected.refid)
