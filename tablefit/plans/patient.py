@@ -221,3 +221,12 @@ SELECT gender, count(*)::BIGINT AS n_stays,
        max(infection_cost) FILTER (WHERE infection_cost > 0) AS max_cost
 FROM patient_history GROUP BY gender
 """
+
+#: Reference SQL: costed stays with their stored draw and side of the split.
+BERNOULLI_SPLIT_SQL = f"""
+SELECT patientid, u, CASE WHEN u < 0.2 THEN 'train' ELSE 'test' END AS split
+FROM (SELECT patientid,
+             (('0x' || substr(md5('{SPLIT_SEED}:' || CAST(patientid AS VARCHAR)), 1, 13))::BIGINT::DOUBLE
+              / 4503599627370496::DOUBLE) AS u
+      FROM patient_history WHERE infection_cost > 0)
+"""

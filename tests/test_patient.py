@@ -151,3 +151,9 @@ def test_registry_holds_several_kinds(spark, sf01, scratch):
     assert terms.term.tolist() == ["(Intercept)", "age", "bmi"]
     assert (model_sizes(models).toPandas().size_bytes > 0).all()
     assert models.filter("model_id = 3").first().nodes
+
+
+def test_bernoulli_split_matches_reference_sql(spark, sf01):
+    got = jobs.patient_bernoulli_split(spark, sf01).toPandas()
+    assert_same_rows(got, duck(jobs.BERNOULLI_SPLIT_SQL, sf01, ["patient_history"]),
+                     ["patientid"], rtol=0, atol=0)
