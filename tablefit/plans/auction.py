@@ -219,3 +219,42 @@ SELECT refid, vnst, isbadbuy,
        0.5 / count(*) OVER (PARTITION BY vnst, isbadbuy) AS weight
 FROM c WHERE vnst IN (SELECT vnst FROM q)
 """
+
+#: Reference SQL: each state's complete clean purchases packed row-major in refid order.
+PACKED_FEATURES_BY_STATE_SQL = f"""
+WITH c AS ({CLEAN_PURCHASES_SQL}),
+v AS (SELECT refid, vnst, [isbadbuy, vehyear, vehicleage, vehodo,
+             {", ".join(AUCTION_PRICE_COLUMNS)},
+             CAST(round_even(vehbcost, 0) AS INTEGER), isonlinesale, warrantycost] AS vals
+      FROM c)
+SELECT vnst, flatten(list(vals ORDER BY refid)) AS features_matrix, 15 AS num_features,
+       count(*)::BIGINT AS n_rows
+FROM v WHERE list_count(vals) = 15
+GROUP BY vnst
+"""
+
+#: Reference SQL: purchases per state and purchase month (copies once), with the bad-buy rate.
+RATE_BY_STATE_MONTH_SQL = """
+SELECT vnst, CAST(date_trunc('month', purchdate) AS DATE) AS month,
+       count(*)::BIGINT AS n_buys, count(*) FILTER (WHERE isbadbuy = 1)::BIGINT AS n_bad,
+       (count(*) FILTER (WHERE isbadbuy = 1))::DOUBLE / count(*) AS frac_bad
+FROM (SELECT DISTINCT ON (refid) * FROM auction_buys) GROUP BY 1, 2
+"""
+
+
+def _quarantine_sql() -> str:
+    dropped = " OR ".join(f"{c} = 'NULL'" for c in AUCTION_PRICE_COLUMNS) + \
+        " OR transmission IS NULL"
+    first_bad = " ".join(
+        f"WHEN NOT coalesce(regexp_full_match({c}, '-?[0-9]+') AND "
+        f"TRY_CAST({c} AS INTEGER) IS NOT NULL, false) THEN '{c}'"
+        for c in AUCTION_PRICE_COLUMNS)
+    bad_value = " ".join(f"WHEN bad_column = '{c}' THEN {c}" for c in AUCTION_PRICE_COLUMNS)
+    return (f"SELECT refid, bad_column, CASE {bad_value} END AS bad_value FROM ("
+            f"SELECT *, CASE {first_bad} END AS bad_column "
+            f"FROM (SELECT DISTINCT ON (refid) * FROM auction_buys) "
+            f"WHERE NOT coalesce({dropped}, false)) WHERE bad_column IS NOT NULL")
+
+
+#: Reference SQL: quarantined purchases with the first malformed price column and its text.
+QUARANTINE_SQL = _quarantine_sql()

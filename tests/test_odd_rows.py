@@ -71,3 +71,33 @@ def test_splits_on_odd_rows(spark, odd, scratch):
     stays = patient.patient_bernoulli_split(spark, odd).toPandas()
     assert stays.patientid.is_unique
     assert ((stays.u < 0.2) == (stays.split == "train")).all()
+
+
+MORE_SQL_CASES = [
+    ("cover", "cover_feature_arrays", "FEATURE_ARRAYS_SQL", ["id"], ["cover_plots"]),
+    ("auction", "badbuy_packed_features_by_state", "PACKED_FEATURES_BY_STATE_SQL", ["vnst"],
+     ["auction_buys"]),
+    ("badbuy_stream", "badbuy_stream_rate_by_state_month", "RATE_BY_STATE_MONTH_SQL",
+     ["vnst", "month"], ["auction_buys"]),
+    ("badbuy_stream", "badbuy_stream_quarantine", "QUARANTINE_SQL", ["refid"], ["auction_buys"]),
+    ("autos", "autos_typed_load", "TYPED_LOAD_SQL", ["car_id"], ["autos"]),
+]
+
+
+@pytest.mark.parametrize("module,job,sql,keys,tables", MORE_SQL_CASES,
+                         ids=[c[1] for c in MORE_SQL_CASES])
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_more_reference_sql(spark, data_root, which, module, job, sql, keys, tables):
+    import importlib
+
+    from tablefit.plans import auction as auction_module
+
+    data = os.path.join(data_root, which)
+    mod = importlib.import_module(f"tablefit.plans.{module}")
+    sql_text = getattr(mod, sql, None) or getattr(auction_module, sql)
+    got = getattr(mod, job)(spark, data).toPandas()
+    want = duck(sql_text, data, tables)
+    if "month" in got.columns:
+        got["month"] = pd.to_datetime(got["month"])
+        want["month"] = pd.to_datetime(want["month"])
+    assert_same_rows(got, want, keys)
