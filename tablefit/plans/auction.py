@@ -258,3 +258,11 @@ def _quarantine_sql() -> str:
 
 #: Reference SQL: quarantined purchases with the first malformed price column and its text.
 QUARANTINE_SQL = _quarantine_sql()
+
+#: Reference SQL: the packed state matrices unpacked to one row per packed row.
+UNPACK_FEATURES_SQL = f"""
+WITH packed AS ({PACKED_FEATURES_BY_STATE_SQL})
+SELECT vnst, CAST(r AS INTEGER) AS row_no,
+       list_slice(features_matrix, (r - 1) * 15 + 1, r * 15) AS features
+FROM packed, generate_series(1, len(features_matrix) // 15) AS g(r)
+"""

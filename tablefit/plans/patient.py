@@ -230,3 +230,23 @@ FROM (SELECT patientid,
               / 4503599627370496::DOUBLE) AS u
       FROM patient_history WHERE infection_cost > 0)
 """
+
+
+def _design_matrix_sql() -> str:
+    kept = ("SELECT * FROM patient_history WHERE infection_cost > 0 AND "
+            + " AND ".join(f"{c} IS NOT NULL" for c in GLM_DESIGN.columns))
+    parts = ["SELECT patientid, '(Intercept)' AS term, 1.0::DOUBLE AS value FROM kept"]
+    for kind, c in GLM_DESIGN.terms:
+        if kind == "num":
+            parts.append(f"SELECT patientid, '{c}' AS term, CAST({c} AS DOUBLE) AS value FROM kept")
+        else:
+            parts.append(
+                f"SELECT k.patientid, '{c}' || l.level AS term, "
+                f"CASE WHEN k.{c} = l.level THEN 1.0 ELSE 0.0 END::DOUBLE AS value "
+                f"FROM kept k, (SELECT DISTINCT {c} AS level FROM kept "
+                f"WHERE {c} > (SELECT min({c}) FROM kept)) l")
+    return f"WITH kept AS ({kept}) " + " UNION ALL ".join(parts)
+
+
+#: Reference SQL: the dummy-coded design matrix in long form.
+DESIGN_MATRIX_SQL = _design_matrix_sql()

@@ -81,6 +81,10 @@ MORE_SQL_CASES = [
      ["vnst", "month"], ["auction_buys"]),
     ("badbuy_stream", "badbuy_stream_quarantine", "QUARANTINE_SQL", ["refid"], ["auction_buys"]),
     ("autos", "autos_typed_load", "TYPED_LOAD_SQL", ["car_id"], ["autos"]),
+    ("auction", "badbuy_unpack_features", "UNPACK_FEATURES_SQL", ["vnst", "row_no"],
+     ["auction_buys"]),
+    ("patient", "patient_design_matrix", "DESIGN_MATRIX_SQL", ["patientid", "term"],
+     ["patient_history"]),
 ]
 
 
