@@ -85,6 +85,9 @@ MORE_SQL_CASES = [
      ["auction_buys"]),
     ("patient", "patient_design_matrix", "DESIGN_MATRIX_SQL", ["patientid", "term"],
      ["patient_history"]),
+    ("generic", "table_shape", "TABLE_SHAPE_SQL", ["table_name"],
+     ["auction_buys", "cover_plots", "autos", "abalone", "patient_history", "census_work",
+      "census_home"]),
 ]
 
 
