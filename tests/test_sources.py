@@ -70,3 +70,21 @@ def test_placed_write_splits_a_hot_key(spark, scratch):
     back = spark.read.parquet(path)
     assert back.count() == len(rows) and back.select("id").distinct().count() == len(rows)
     assert back.filter(F.col("k").isNull()).count() == 1
+
+
+def test_jdbc_reads_in_ranges(spark):
+    import uuid
+
+    from tablefit.sources.database import column_bounds, read_in_ranges
+
+    # an in-memory database inside the test's JVM, filled with made-up rows
+    url = f"jdbc:derby:memory:tablefit_test_{uuid.uuid4().hex};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    rows = spark.range(1, 101).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
+    rows.write.jdbc(url, "NUMBERS", mode="overwrite", properties=props)
+    assert column_bounds(spark, url, "NUMBERS", '"k"', props) == (1, 100)
+    table = read_in_ranges(spark, url, "NUMBERS", '"k"', 4, props)
+    assert table.rdd.getNumPartitions() == 4 and table.count() == 100
+    query = read_in_ranges(spark, url, 'SELECT "k", "v" FROM NUMBERS WHERE "v" > 150', '"k"', 3,
+                           props, bounds=(76, 100))
+    assert sorted(r.k for r in query.collect()) == list(range(76, 101))
