@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
 from pyspark.sql import functions as F
 
 from tablefit.functions.arrays import pack_columns, pack_matrix, unpack_columns, unpack_matrix
@@ -71,7 +70,6 @@ def test_unpack_matrix_skips_bad_widths(spark):
     df = spark.createDataFrame([("x", [1, 2, 3], 2), ("y", [1, 2], 0)],
                                "g string, features_matrix array<int>, num_features int")
     assert unpack_matrix(df, ["g"]).count() == 0
-    assert np.isfinite(1.0)
 
 
 def test_pack_size_guard_fails_clearly(spark):
