@@ -108,7 +108,10 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_shouted": F.col("_shouted"),
         "n_repeat_words": F.coalesce(covered, F.lit(0)),
     }
-    return parts.select(*kept, *[c.cast("long").alias(k) for k, c in counts.items()])
+    # a generator keeps later filters on the counts above it; pushed below, they would repeat
+    # the expressions of every step
+    row = F.struct(*[c.cast("long").alias(k) for k, c in counts.items()])
+    return parts.select(*kept, F.inline(F.array(row)))
 
 
 def compile_rules(rules: Sequence[Rule]) -> Column:
