@@ -63,7 +63,8 @@ def audit(mine: DataFrame, theirs: DataFrame, range_bytes: int = 1 << 16, fan_ou
           ) -> DataFrame:
     """Records of ``theirs`` that don't match ``mine``.
 
-    Both are manifests with ``segment``, ``offset`` and ``sha256``.  Returns ``segment``,
+    Both are manifests with ``segment``, ``offset`` and ``sha256``, where offsets are those
+    of the archive's index, so that a record of another length doesn't move the rest.  Returns ``segment``,
     ``offset``, ``expected`` and ``found`` hash, and ``damage``: changed, missing or extra.
     Equal replicas and empty ones give no rows.  Records repeated at one offset are
     compared as a whole.

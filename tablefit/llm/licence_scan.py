@@ -22,12 +22,13 @@ from tablefit.llm.text import read_table
 HINT = re.compile(r"(?i)licen[sc]|permission|redistribut|free software|public domain|MPL|GPL")
 #: A stretch between sentence ends and line ends.
 STRETCH = re.compile(r"[^\n.;:!?]+(?:[.;:!?](?!\s|$)[^\n.;:!?]*)*")
-NOT_WORD = re.compile(r"[^a-z0-9.+-]+|[.+-]+(?![a-z0-9])|(?<![a-z0-9])[.+-]+")
+#: Addresses, and whatever isn't part of a word or a version number.
+NOT_WORD = re.compile(r"https?://\S+|[^a-z0-9.+-]+|[.+-]+(?![a-z0-9])|(?<![a-z0-9])[.+-]+")
 
 
 def normalised(sentence: str) -> str:
     """Lower-case words with single spaces, one spelling of licence, no punctuation."""
-    return NOT_WORD.sub(" ", sentence.lower().replace("licence", "license")).strip()
+    return " ".join(NOT_WORD.sub(" ", sentence.lower().replace("licence", "license")).split())
 
 
 @lru_cache(maxsize=1)

@@ -219,4 +219,4 @@ def one_of_each(docs: DataFrame, **settings) -> DataFrame:
     """
     spare = near_duplicates(docs, **settings).where("class_id != doc_id") \
         .select(F.col("doc_id").alias("_spare"))
-    return docs.join(spare, docs["doc_id"] == F.col("_spare"), "left_anti")
+    return docs.join(spare, docs["doc_id"] == spare["_spare"], "left_anti")

@@ -68,11 +68,11 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     names = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_stop_words",
              "n_shouted", "n_repeat_words")
-    kept = [docs[c] for c in docs.columns if c.lower() not in names]
+    kept = F.struct(*[docs[c] for c in docs.columns if c.lower() not in names]).alias("_row")
     body = F.coalesce(docs[text], F.lit(""))
     pieces = F.split(F.translate(body, "\t\n\x0b\x0c\r", " " * 5), " ")
     parts = docs.select(
-        *kept,
+        kept,
         pieces.alias("_pieces"),
         F.filter(F.split(body, "\n"), lambda line: line.rlike(f"[^{WHITE}]")).alias("_lines"),
         F.length(body).alias("_length"),
@@ -111,7 +111,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     # a generator keeps later filters on the counts above it; pushed below, they would repeat
     # the expressions of every step
     row = F.struct(*[c.cast("long").alias(k) for k, c in counts.items()])
-    return parts.select(*kept, F.inline(F.array(row)))
+    return parts.select("_row", F.inline(F.array(row))).select("_row.*", *counts)
 
 
 def compile_rules(rules: Sequence[Rule]) -> Column:

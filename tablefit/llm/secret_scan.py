@@ -160,7 +160,8 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
     by commas.  Columns with these names are replaced.  Null texts count as empty.
     """
     kept = [c for c in docs.columns if c != text and c.lower() not in REPORT.names]
-    return docs.select(*kept, _report(docs[text]).alias("_found")).select(*kept, "_found.*")
+    return docs.select(F.struct(*kept).alias("_row"), _report(docs[text]).alias("_found")) \
+        .select("_row.*", "_found.*")
 
 
 def redact(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -97,6 +97,6 @@ def take_mix(docs: DataFrame, **settings) -> DataFrame:
     """
     copies = mix(docs, **settings).groupBy("doc_id").agg(F.max("copies").alias("_copies")) \
         .where("_copies > 0").withColumnRenamed("doc_id", "_id")
-    taken = docs.join(copies, docs["doc_id"] == copies["_id"])
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))) \
-        .select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), F.col("doc_id").alias("_doc"))
+    return rows.join(copies, F.col("_doc") == F.col("_id")) \
+        .select("_row", F.explode(F.sequence(F.lit(1), "_copies"))).select("_row.*")
