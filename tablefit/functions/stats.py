@@ -1,7 +1,7 @@
 """Distribution tails for coefficient tests.
 
 SciPy is not assumed, so the Student t tail uses the regularized incomplete
-beta function, evaluated with Lentz's continued fraction.  These run inside
+beta function, evaluated by its continued fraction.  These run inside
 executors on the handful of coefficient rows of each model.
 """
 
@@ -10,47 +10,31 @@ from __future__ import annotations
 import math
 
 
-def _beta_cf(a: float, b: float, x: float) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = 1.0
-    d = 1.0 - qab * x / qap
-    d = tiny if abs(d) < tiny else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, 400):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
+def _fraction(a: float, b: float, x: float, terms: int) -> float:
+    """The continued fraction of the incomplete beta function, from its last term back."""
+    value = 1.0
+    for k in range(terms, 0, -1):
+        m, odd = divmod(k, 2)
+        top = -(a + m) * (a + b + m) if odd else m * (b - m)
+        value = 1.0 + top * x / ((a + k - 1) * (a + k) * value)
+    return value
 
 
 def regularized_beta(a: float, b: float, x: float) -> float:
-    """I_x(a, b), the regularized incomplete beta function."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                 + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(log_front) * _beta_cf(a, b, x) / a
-    return 1.0 - math.exp(log_front) * _beta_cf(b, a, 1.0 - x) / b
+    """I_x(a, b), the regularized incomplete beta function.
+
+    The fraction is cut after twice as many terms until its value stands still.
+    It settles fast left of the mean; the other side follows by symmetry.
+    """
+    if not 0.0 < x < 1.0:
+        return float(x >= 1.0)
+    if x * (a + b + 2.0) > a + 1.0:
+        return 1.0 - regularized_beta(b, a, 1.0 - x)
+    terms, value = 16, _fraction(a, b, x, 8)
+    while abs((more := _fraction(a, b, x, terms)) - value) > 1e-15 * abs(more) and terms < 1 << 16:
+        terms, value = 2 * terms, more
+    scale = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
+    return math.exp(scale + a * math.log(x) + b * math.log1p(-x)) / (a * more)
 
 
 def t_two_sided_p(t: float | None, dof: float) -> float | None:

@@ -1,8 +1,8 @@
 """Unpenalized logistic regression by iteratively reweighted least squares.
 
 All groups are fitted together.  Each Newton step is one pass over the
-rows: every Arrow batch is reduced with NumPy to ``X'WX``, ``X'(y - p)`` and
-the log-likelihood per group, and Spark sums those partials per group.  The
+rows: every partition is reduced with NumPy to ``X'WX``, ``X'(y - p)`` and
+the log-likelihood per group, and Spark adds those sums up per group.  The
 groups' coefficients (``groups x p`` numbers, never data rows) are solved
 for on the driver and broadcast for the next step.
 Groups that have converged drop out of later passes.  Features are centred
@@ -11,9 +11,9 @@ prices and odometer readings; estimates and their covariance are mapped
 back to the original scale at the end.
 
 A group reports ``converged = false``, with null statistics, when it has a
-single class, a constant or collinear term, fitted probabilities that are
-numerically 0 or 1 (separation: the likelihood has no finite maximum), or
-no convergence within ``max_iter`` steps.
+single class, a constant or collinear term, no finite maximum of the likelihood
+(separation: the steps stop shrinking while the likelihood levels off), or no
+convergence within ``max_iter`` steps.
 """
 
 from __future__ import annotations
@@ -34,8 +34,8 @@ from tablefit.operators.linear import INTERCEPT, complete_cases
 from tablefit.operators.parallel import spread
 from tablefit.operators.ranking import join_on_keys
 
-#: |linear predictor| beyond which a fitted probability is numerically 0 or 1.
-SEPARATION_ETA = 30.0
+#: A fit is final when no standardised coefficient moves by more than this, relative to its size.
+STILL = 1e-8
 
 LOGISTIC_COEFFICIENT = T.StructType([
     T.StructField("term", T.StringType()),
@@ -64,12 +64,11 @@ def _normal_key(values) -> tuple:
 
 def newton_sums(rows: DataFrame, by: list[str], key_fields: list[T.StructField], p: int,
                 betas: dict) -> list:
-    """Per group at the given coefficients: X'WX (upper triangle), X'(y - mu),
-    the log-likelihood and the largest |eta|.
+    """Per group at the given coefficients: its key, then X'WX (upper triangle),
+    X'(y - mu) and the log-likelihood as one column each.
 
-    Each Arrow batch is reduced with NumPy to one partial per group present
-    in it; Spark sums the partials per group, so only groups x batches small
-    arrays are shuffled.
+    Each partition yields one row per group, and Spark merges these before the
+    shuffle, as for any sum.
     """
     spark = rows.sparkSession
     ship_package(spark)
@@ -78,9 +77,8 @@ def newton_sums(rows: DataFrame, by: list[str], key_fields: list[T.StructField],
     iu = np.triu_indices(p + 1)
 
     def reduce_batches(batches):
-        coefs = shared.value
+        coefs, total = shared.value, {}
         for pdf in batches:
-            out = []
             groups = pdf.groupby(by, dropna=False, sort=False) if by else [((), pdf)]
             for key, grp in groups:
                 key = _normal_key(key if isinstance(key, tuple) else (key,))
@@ -95,22 +93,18 @@ def newton_sums(rows: DataFrame, by: list[str], key_fields: list[T.StructField],
                 h = x.T @ (x * w[:, None])
                 softplus = np.where(eta > 30, eta, np.log1p(np.exp(np.minimum(eta, 30))))
                 sums = np.concatenate([h[iu], x.T @ (y - mu), [float((y * eta - softplus).sum())]])
-                out.append(list(key) + [sums.tolist(), float(np.abs(eta).max())])
-            yield pd.DataFrame(out, columns=[*by, "_sums", "_max_eta"])
+                total[key] = total.get(key, 0.0) + sums
+        yield pd.DataFrame([[*key, *sums] for key, sums in total.items()], columns=schema.names)
 
-    schema = T.StructType(key_fields + [T.StructField("_sums", T.ArrayType(T.DoubleType())),
-                                        T.StructField("_max_eta", T.DoubleType())])
-    partial = rows.mapInPandas(reduce_batches, schema)
     size = (p + 1) * (p + 2) // 2 + p + 2
-    zero = F.array_repeat(F.lit(0.0), size)
-    merged = F.aggregate(F.collect_list("_sums"), zero,
-                         lambda acc, s: F.zip_with(acc, s, lambda a, b: a + b))
-    grouped = partial.groupBy(*by) if by else partial.groupBy()
-    return grouped.agg(merged.alias("_sums"), F.max("_max_eta").alias("_max_eta")).collect()
+    names = [f"_sum{i}" for i in range(size)]
+    schema = T.StructType(key_fields + [T.StructField(n, T.DoubleType()) for n in names])
+    partial = rows.mapInPandas(reduce_batches, schema)
+    return partial.groupBy(*by).agg(*[F.sum(n).alias(n) for n in names]).collect()
 
 
 def fit_logistic(df: DataFrame, label: str, features: Sequence[str], by: Sequence[str] = (),
-                 max_iter: int = 50, tol: float = 1e-10) -> DataFrame:
+                 max_iter: int = 50) -> DataFrame:
     """Maximum-likelihood logistic regression of ``label`` (0/1) per ``by`` group.
 
     Returns one row per group: the keys, ``kind``, ``label``, ``n_rows``,
@@ -136,7 +130,8 @@ def fit_logistic(df: DataFrame, label: str, features: Sequence[str], by: Sequenc
         scales = [r[f"_s{j}"] for j in range(p)]
         ok = 0 < r["_pos"] < r["_n"] and all(s is not None and s > 0 for s in scales)
         info[key] = dict(n=r["_n"], means=means, scales=scales, ok=ok, beta=np.zeros(p + 1),
-                         ll=None, done=not ok, converged=False, iterations=0, cov=None)
+                         ll=None, done=not ok, converged=False, iterations=0, cov=None,
+                         steady=0, moved=math.inf)
 
     # one row per group: small, and its size is the number of groups just collected
     stats_small = F.broadcast(
@@ -156,14 +151,13 @@ def fit_logistic(df: DataFrame, label: str, features: Sequence[str], by: Sequenc
             for r in newton_sums(rows, by, key_fields, p, active):
                 key = _group_key(r, by)
                 g = info[key]
-                flat = np.asarray(r["_sums"], dtype=float)
+                flat = np.array(r[len(by):], dtype=float)
                 h = np.zeros((p + 1, p + 1))
                 h[np.triu_indices(p + 1)] = flat[:(p + 1) * (p + 2) // 2]
                 h = h + np.triu(h, 1).T
                 grad = flat[(p + 1) * (p + 2) // 2:-1]
                 ll = float(flat[-1])
                 g["iterations"] = it
-                prev = g["ll"]
                 g["ll"] = ll
                 try:
                     cov = np.linalg.inv(h)
@@ -173,15 +167,23 @@ def fit_logistic(df: DataFrame, label: str, features: Sequence[str], by: Sequenc
                 if not np.all(np.isfinite(cov)) or np.linalg.cond(h) > 1e14:
                     g["done"], g["converged"] = True, False
                     continue
-                if prev is not None and abs(ll - prev) / (abs(ll) + 0.1) < tol:
-                    g["done"] = True
-                    g["converged"] = r["_max_eta"] < SEPARATION_ETA
-                    g["cov"] = cov
+                step = cov @ grad
+                size = float(np.max(np.abs(step) / np.maximum(1.0, np.abs(g["beta"]))))
+                if size < STILL:
+                    g["done"], g["converged"], g["cov"] = True, True, cov
+                    continue
+                # one contrary row among n holds a coefficient near log n, which steps of
+                # about 1 reach in as many passes; longer runs have no end
+                moved = float(np.max(np.abs(step)))
+                g["steady"] = g["steady"] + 1 if moved > 0.7 * g["moved"] else 0
+                g["moved"] = moved
+                if g["steady"] > 5 + math.log(g["n"]):
+                    g["done"], g["converged"] = True, False
                     continue
                 if it > max_iter:
                     g["done"], g["converged"] = True, False
                     continue
-                g["beta"] = g["beta"] + cov @ grad
+                g["beta"] = g["beta"] + step
     finally:
         used.unpersist()
 

@@ -9,8 +9,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Give CPU-heavy per-row work at least one partition per core.
 
     A scan of a single large file can arrive as one partition, which would
-    run an iterative fit or a fan-out in one task.  Scans of large tables
-    already have many partitions and are returned unchanged.
+    run an iterative fit or a fan-out in one task.  Tables that fill a partition
+    per core by the planner's estimate of their size are returned unchanged;
+    no job runs to find out.
     """
-    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+    spark = df.sparkSession
+    n = min_partitions or spark.sparkContext.defaultParallelism
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    full = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return df.repartition(n) if size < n * full else df

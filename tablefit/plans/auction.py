@@ -165,13 +165,14 @@ def badbuy_logistic_by_state(spark: SparkSession, data_dir: str,
 
 
 def _price_ok_sql(c: str) -> str:
-    return f"(regexp_full_match({c}, '-?[0-9]+') AND TRY_CAST({c} AS INTEGER) IS NOT NULL)"
+    return (f"({c} IS NULL OR regexp_full_match({c}, '-?[0-9]+') "
+            f"AND TRY_CAST({c} AS INTEGER) IS NOT NULL)")
 
 
 def _clean_sql() -> str:
     dropped = " OR ".join(f"{c} = 'NULL'" for c in AUCTION_PRICE_COLUMNS) + \
         " OR transmission IS NULL"
-    ok = " AND ".join(f"coalesce({_price_ok_sql(c)}, false)" for c in AUCTION_PRICE_COLUMNS)
+    ok = " AND ".join(_price_ok_sql(c) for c in AUCTION_PRICE_COLUMNS)
     cols = ", ".join(f"CAST({c} AS INTEGER) AS {c}" if c in AUCTION_PRICE_COLUMNS else c
                      for c in CLEAN_COLUMNS)
     return (f"SELECT {cols} FROM (SELECT DISTINCT ON (refid) * FROM auction_buys) "
@@ -246,9 +247,7 @@ def _quarantine_sql() -> str:
     dropped = " OR ".join(f"{c} = 'NULL'" for c in AUCTION_PRICE_COLUMNS) + \
         " OR transmission IS NULL"
     first_bad = " ".join(
-        f"WHEN NOT coalesce(regexp_full_match({c}, '-?[0-9]+') AND "
-        f"TRY_CAST({c} AS INTEGER) IS NOT NULL, false) THEN '{c}'"
-        for c in AUCTION_PRICE_COLUMNS)
+        f"WHEN NOT {_price_ok_sql(c)} THEN '{c}'" for c in AUCTION_PRICE_COLUMNS)
     bad_value = " ".join(f"WHEN bad_column = '{c}' THEN {c}" for c in AUCTION_PRICE_COLUMNS)
     return (f"SELECT refid, bad_column, CASE {bad_value} END AS bad_value FROM ("
             f"SELECT *, CASE {first_bad} END AS bad_column "

@@ -8,6 +8,7 @@ Rules, in order:
 3. Of the rest, a purchase whose price text is not an optional minus sign
    followed by digits (or does not fit an INT) goes to quarantine with the
    first offending column and its text; the others are clean, prices as INT.
+   A price that is SQL null has no text and stays null.
 
 Loading is an insert-if-absent merge on ``refid``: only refids not already
 stored are appended, so reruns and repeated deliveries add no rows, and a
@@ -20,14 +21,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablefit.sources.storage import table_exists, write_placed_by
+from tablefit.sources.storage import checkpoint_root, table_exists, write_placed_by
 from tablefit.sources.tables import AUCTION_PRICE_COLUMNS, AUCTION_SCHEMA
 
 #: The text that marks a missing price in the feed.
 NULL_TEXT = "NULL"
 
 #: A well-formed price: an optional minus sign followed by digits.
-PRICE_PATTERN = r"^-?[0-9]+$"
+PRICE_PATTERN = r"\A-?[0-9]+\z"
 
 CLEAN_SCHEMA = T.StructType([
     T.StructField(f.name, T.IntegerType() if f.name in AUCTION_PRICE_COLUMNS else f.dataType)
@@ -63,7 +64,7 @@ def _is_dropped() -> Column:
 
 def _price_ok(c: str) -> Column:
     text = F.col(c)
-    return F.coalesce(text.rlike(PRICE_PATTERN) & text.try_cast("int").isNotNull(), F.lit(False))
+    return text.isNull() | (text.rlike(PRICE_PATTERN) & text.try_cast("int").isNotNull())
 
 
 def _first_bad_price() -> Column:
@@ -93,8 +94,7 @@ def quarantine_rows(tagged: DataFrame) -> DataFrame:
     return tagged.filter(F.col("_status") == "quarantined").select(
         "refid", "vnst", F.col("_bad_column").alias("bad_column"),
         bad_value.alias("bad_value"),
-        F.when(bad_value.isNull(), F.lit("missing price"))
-        .when(bad_value.rlike(PRICE_PATTERN), F.lit("price out of INT range"))
+        F.when(bad_value.rlike(PRICE_PATTERN), F.lit("price out of INT range"))
         .otherwise(F.lit("price is not an integer")).alias("reason"))
 
 
@@ -133,10 +133,15 @@ def merge_new_refids(spark: SparkSession, rows: DataFrame, path: str, schema: T.
 
 def load_clean_purchases(spark: SparkSession, raw: DataFrame, clean_path: str,
                          quarantine_path: str) -> None:
-    """Clean ``raw`` and merge it into the clean and quarantine tables by refid."""
-    clean, quarantined = clean_purchases(raw)
-    merge_new_refids(spark, clean, clean_path, CLEAN_SCHEMA, placed_by="vnst")
-    merge_new_refids(spark, quarantined, quarantine_path, QUARANTINE_SCHEMA)
+    """Clean ``raw`` and merge it into the clean and quarantine tables by refid.
+
+    The classified rows are staged in the checkpoint folder, so copies are removed once
+    for both tables.
+    """
+    checkpoint_root(spark)
+    tagged = classify(one_per_refid(raw)).checkpoint(eager=True)
+    merge_new_refids(spark, clean_rows(tagged), clean_path, CLEAN_SCHEMA, placed_by="vnst")
+    merge_new_refids(spark, quarantine_rows(tagged), quarantine_path, QUARANTINE_SCHEMA)
 
 
 def read_clean(spark: SparkSession, path: str) -> DataFrame:

@@ -115,15 +115,16 @@ def salted_placement(df: DataFrame, key: str, rows_per_task: int, salt_of: Colum
 
 def write_placed_by(df: DataFrame, path: str, key: str, *, mode: str = "overwrite",
                     rows_per_task: int = 1_000_000, salt_of: Column | None = None) -> None:
-    """Write ``df`` as Parquet, one folder per value of ``key``.
+    """Write ``df`` as Parquet, one folder ``place=...`` per value of ``key``.
 
-    Readers filtering on ``key`` prune whole folders; hot keys are written by
-    several tasks (see :func:`salted_placement`).
+    Readers filtering on ``place`` prune whole folders; hot keys are written by
+    several tasks (see :func:`salted_placement`).  The key itself stays in the files,
+    since a folder's name can't tell an empty text from null.
     """
     # the salt is a function of the row, so a retried task places rows the same way
     salt_col = salt_of if salt_of is not None else F.struct(*[F.col(c) for c in df.columns])
-    (salted_placement(df, key, rows_per_task, salt_col)
-     .write.mode(mode).partitionBy(key).parquet(path))
+    (salted_placement(df, key, rows_per_task, salt_col).withColumn("place", F.col(key))
+     .write.mode(mode).partitionBy("place").parquet(path))
 
 
 def overwrite(df: DataFrame, path: str) -> None:

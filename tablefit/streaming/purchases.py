@@ -16,25 +16,56 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tablefit.operators.tree import score_trees
 from tablefit.sources.auction import classify, quarantine_rows
-from tablefit.sources.tables import AUCTION_SCHEMA
+from tablefit.sources.storage import fs_path, table_exists
+from tablefit.sources.tables import AUCTION_SCHEMA, table_location
 
 #: Files of the purchase feed inside its folder.
 FEED_GLOB = "auction_buys*.parquet"
 
+#: Keeps the state of a stream on local disk with its changes in the checkpoint folder, not
+#: in the executors' memory, where all refids seen so far would have to fit.
+STATE_STORE = ("spark.sql.streaming.stateStore.providerClass",
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
 
 def purchase_stream(spark: SparkSession, feed_dir: str, file_glob: str = FEED_GLOB,
                     files_per_batch: int | None = None) -> DataFrame:
-    """The purchases arriving in ``feed_dir`` as a stream, one row per refid."""
+    """The purchases arriving in ``feed_dir`` as a stream, one row per refid.
+
+    The feed is the files that match ``file_glob``, or the Parquet files inside
+    ``auction_buys.parquet`` if that is a folder.
+    """
+    folder = table_location(feed_dir, "auction_buys")
+    fs, path = fs_path(spark, folder)
+    if fs.exists(path) and fs.getFileStatus(path).isDirectory():
+        feed_dir, file_glob = folder, "*.parquet"
     reader = spark.readStream.schema(AUCTION_SCHEMA).option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(feed_dir).dropDuplicates(["refid"])
 
 
+def _start(writer: DataStreamWriter, once: bool, spark: SparkSession) -> StreamingQuery:
+    """Start a query with :data:`STATE_STORE`, which it keeps from then on."""
+    name, provider = STATE_STORE
+    before = spark.conf.get(name)
+    spark.conf.set(name, provider)
+    try:
+        return (writer.trigger(availableNow=True) if once else writer).start()
+    finally:
+        spark.conf.set(name, before)
+
+
+def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What a stream has written to ``path``: nothing yet if no batch has run."""
+    empty = spark.createDataFrame([], schema)
+    return spark.read.parquet(path).select(*empty.columns) if table_exists(spark, path) else empty
+
+
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     error = query.exception()
@@ -55,8 +86,7 @@ def run_scoring(stream: DataFrame, trees: DataFrame, out_path: str, checkpoint:
         "refid", group, F.col(label).alias("actual_label"), "pred_label")
     writer = scored.writeStream.format("parquet").option("path", out_path) \
         .option("checkpointLocation", checkpoint).outputMode("append")
-    writer = writer.trigger(availableNow=True) if once else writer
-    return writer.start()
+    return _start(writer, once, stream.sparkSession)
 
 
 def run_quarantine(stream: DataFrame, out_path: str, checkpoint: str,
@@ -65,8 +95,7 @@ def run_quarantine(stream: DataFrame, out_path: str, checkpoint: str,
     bad = quarantine_rows(classify(stream)).select("refid", "bad_column", "bad_value")
     writer = bad.writeStream.format("parquet").option("path", out_path) \
         .option("checkpointLocation", checkpoint).outputMode("append")
-    writer = writer.trigger(availableNow=True) if once else writer
-    return writer.start()
+    return _start(writer, once, stream.sparkSession)
 
 
 def run_rates(stream: DataFrame, out_path: str, checkpoint: str,
@@ -83,8 +112,7 @@ def run_rates(stream: DataFrame, out_path: str, checkpoint: str,
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(write_batch) \
         .option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if once else writer
-    return writer.start()
+    return _start(writer, once, stream.sparkSession)
 
 
 def wait(query: StreamingQuery) -> None:

@@ -82,8 +82,39 @@ def test_logistic_by_state_matches_newton(spark, sf01):
         est = np.concatenate([[b[0] - (b[1:] * mu0 / sd).sum()], b[1:] / sd])
         mine = got[got.vnst == vnst]
         assert mine.term.tolist() == ["(Intercept)"] + jobs.FEATURES
-        if mine.converged.all():
-            assert np.allclose(mine.estimate, est, rtol=1e-5, atol=1e-8)
+        assert mine.converged.all()
+        assert np.allclose(mine.estimate, est, rtol=1e-5, atol=1e-8)
+
+
+def test_prices_of_every_kind(spark):
+    from tablefit.sources.auction import clean_purchases
+    from tablefit.sources.tables import AUCTION_PRICE_COLUMNS, AUCTION_SCHEMA
+
+    # made-up purchases that differ in one price
+    prices = {1: "100", 2: None, 3: "NULL", 4: "", 5: "-7", 6: "12.5", 7: "123\n", 8: "99999999999"}
+    rows = [tuple(refid if f.name == "refid" else price if f.name == AUCTION_PRICE_COLUMNS[2]
+                  else "5" if f.name in AUCTION_PRICE_COLUMNS
+                  else "AUTO" if f.name == "transmission" else None for f in AUCTION_SCHEMA.fields)
+            for refid, price in prices.items()]
+    clean, quarantined = clean_purchases(spark.createDataFrame(rows, AUCTION_SCHEMA))
+    assert {r["refid"]: r[AUCTION_PRICE_COLUMNS[2]] for r in clean.collect()} == {1: 100, 2: None, 5: -7}
+    assert {r["refid"]: r["bad_value"] for r in quarantined.collect()} == \
+        {i: prices[i] for i in (4, 6, 7, 8)}
+
+
+def test_logistic_tells_distance_from_separation(spark):
+    from tablefit.operators.logistic import fit_logistic
+
+    draws = np.random.default_rng(3)
+    x = draws.normal(size=2000)
+    y = (draws.random(2000) < 1 / (1 + np.exp(-x))).astype(int)
+    far = [("far", float(a), int(b)) for a, b in zip([*x, 200.0], [*y, 1])]
+    # a 0/1 feature whose ones all lie in one class has no finite coefficient
+    apart = [("apart", 1.0, 1)] * 30 + [("apart", 0.0, i % 2) for i in range(970)]
+    fits = {r["g"]: r for r in fit_logistic(spark.createDataFrame(far + apart, "g string, x double, y int"),
+                                            "y", ["x"], ["g"]).collect()}
+    assert fits["far"]["converged"] and 0.8 < fits["far"]["coefficients"][1]["estimate"] < 1.2
+    assert not fits["apart"]["converged"] and fits["apart"]["coefficients"][1]["estimate"] is None
 
 
 def test_tree_jobs_without_a_qualifying_state(spark, sf001):

@@ -60,16 +60,16 @@ def test_all_terms_design(spark):
 def test_placed_write_splits_a_hot_key(spark, scratch):
     from tablefit.sources.storage import write_placed_by
 
-    rows = [(i, "hot" if i % 3 else "cold") for i in range(3000)] + [(5000, None)]
+    rows = [(i, "hot" if i % 3 else "cold") for i in range(3000)] + [(5000, None), (5001, "")]
     df = spark.createDataFrame(rows, "id long, k string")
     path = os.path.join(scratch, "placed")
     write_placed_by(df, path, "k", rows_per_task=500, salt_of=F.col("id"))
-    hot_files = [f for f in os.listdir(os.path.join(path, "k=hot")) if f.endswith(".parquet")]
-    cold_files = [f for f in os.listdir(os.path.join(path, "k=cold")) if f.endswith(".parquet")]
+    hot_files = [f for f in os.listdir(os.path.join(path, "place=hot")) if f.endswith(".parquet")]
+    cold_files = [f for f in os.listdir(os.path.join(path, "place=cold")) if f.endswith(".parquet")]
     assert len(hot_files) > len(cold_files) >= 1
     back = spark.read.parquet(path)
     assert back.count() == len(rows) and back.select("id").distinct().count() == len(rows)
-    assert back.filter(F.col("k").isNull()).count() == 1
+    assert back.filter(F.col("k").isNull()).count() == back.filter("k = ''").count() == 1
 
 
 def test_jdbc_reads_in_ranges(spark):

@@ -75,3 +75,14 @@ def test_stream_scoring_agrees_with_batch_predictions(spark, sf01, scratch):
     quarantined = pd.read_parquet(os.path.join(store, "stream_quarantine"))
     expected = auction.auction_quarantine(spark, sf01).toPandas()
     assert sorted(quarantined.refid) == sorted(expected.refid)
+
+
+def test_feed_may_be_a_folder_or_empty(spark, sf001, scratch):
+    feed, empty = os.path.join(scratch, "feed"), os.path.join(scratch, "empty")
+    table = os.path.join(feed, "auction_buys.parquet")
+    os.makedirs(empty)
+    spark.read.parquet(os.path.join(sf001, "auction_buys.parquet")).repartition(3).write.parquet(table)
+    for job in (badbuy_stream.badbuy_stream_rate_by_state_month, badbuy_stream.badbuy_stream_quarantine):
+        from_file, from_folder = (sorted(map(str, job(spark, d).collect())) for d in (sf001, feed))
+        assert from_file == from_folder
+        assert job(spark, empty).count() == 0
