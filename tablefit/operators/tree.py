@@ -13,9 +13,12 @@ midpoints between consecutive observed values, so the search is exact.
 The split of a node is the one with the largest weighted information gain
 (ties: lowest feature index, then lowest threshold).  A node splits only
 when it has at least ``min_split`` rows, both children keep ``min_bucket``
-rows, its depth is below ``max_depth``, and the split lowers the weighted
-misclassification risk by at least ``cp`` times the root's risk.  A leaf
-predicts the class with more weight, 0 on ties.  Class weights are constant
+rows and its depth is below ``max_depth``.  The grown tree is then cut back to
+the smallest subtree of least cost, where every leaf costs ``cp`` times the
+root's weighted misclassification risk besides its own risk; so a weak split
+stays if those below it pay for it.  A node whose risk is below that price can't
+pay for any split and isn't grown further.  A leaf predicts the class with more
+weight, 0 on ties.  Class weights are constant
 within a (group, class), so all sums are integer counts scaled at the end:
 results do not depend on partitioning or row order.
 
@@ -167,30 +170,52 @@ def fit_weighted_trees(rows: DataFrame, by: Sequence[str], label: str, features:
 
     out = []
     for key, g in groups.items():
-        nodes = sorted(g["nodes"], key=lambda n: n["node"])
+        nodes = cut_back(g["nodes"], controls.cp * g["root"])
         out.append(list(key) + ["tree", label, feats, int(g["n"]), len(nodes),
                                 max(n["depth"] for n in nodes), nodes])
     return spark.createDataFrame(out, T.StructType(key_fields + TREE_FIELDS))
 
 
+def cut_back(nodes: list[dict], price: float) -> list[dict]:
+    """The smallest subtree that minimises its leaves' risk plus ``price`` for each leaf.
+
+    Children have twice their parent's number, or one more, so going through the numbers
+    from the highest down settles every subtree before its parent.
+    """
+    by_id, cost = {n["node"]: n for n in nodes}, {}
+    for i in sorted(by_id, reverse=True):
+        node = by_id[i]
+        cost[i] = min(node["weight0"], node["weight1"]) + price
+        if not node["is_leaf"]:
+            below = cost[2 * i] + cost[2 * i + 1]
+            if below < cost[i] - 1e-12:
+                cost[i] = below
+            else:
+                node.update(is_leaf=True, feature=None, feature_name=None, threshold=None)
+    kept: dict[int, dict] = {}
+    for i in sorted(by_id):
+        if i == 1 or (i // 2 in kept and not kept[i // 2]["is_leaf"]):
+            kept[i] = by_id[i]
+    return list(kept.values())
+
+
 def _best_splits(spark, work: DataFrame, by: list[str], open_nodes: dict, groups: dict,
                  controls: TreeControls, node_key_schema: T.StructType) -> dict:
-    """The chosen (feature, threshold) of every open node that passes the rules."""
+    """The (feature, threshold) of most gain of every open node that can be split."""
     node_rows = []
     for key, node in open_nodes.items():
         g = groups[key[:-1]]
-        node_rows.append(list(key) + [node["n0"], node["n1"], g["w0"], g["w1"], g["root"]])
+        node_rows.append(list(key) + [node["n0"], node["n1"], g["w0"], g["w1"]])
     node_schema = T.StructType(list(node_key_schema.fields) + [
         T.StructField("_N0", T.LongType()), T.StructField("_N1", T.LongType()),
-        T.StructField("_w0", T.DoubleType()), T.StructField("_w1", T.DoubleType()),
-        T.StructField("_root", T.DoubleType())])
+        T.StructField("_w0", T.DoubleType()), T.StructField("_w1", T.DoubleType())])
     node_table = F.broadcast(spark.createDataFrame(node_rows, node_schema))
     active = join_on_keys(work, node_table.select(*by, "_node"), [*by, "_node"])
     hist = active.select(*by, "_node", "_y", F.posexplode("_x").alias("_f", "_v")) \
         .groupBy(*by, "_node", "_f", "_v").agg(
             F.count(F.when(F.col("_y") == 0, 1)).alias("c0"),
             F.count(F.when(F.col("_y") == 1, 1)).alias("c1"))
-    consts = {tuple(r[:-5]): tuple(r[-5:]) for r in node_rows}
+    consts = {tuple(r[:-4]): tuple(r[-4:]) for r in node_rows}
     return _pick(spark, hist, by, consts, controls, node_key_schema)
 
 
@@ -220,7 +245,7 @@ def _pick(spark, hist: DataFrame, by: list[str], consts: dict, controls: TreeCon
         key = tuple(None if (isinstance(v, float) and np.isnan(v)) else
                     (v.item() if isinstance(v, np.generic) else v)
                     for v in pdf[key_cols].iloc[0])
-        n0, n1, w0, w1, root = shared.value[key]
+        n0, n1, w0, w1 = shared.value[key]
         l0 = pdf["c0"].to_numpy(dtype=np.int64).cumsum()[:-1]
         l1 = pdf["c1"].to_numpy(dtype=np.int64).cumsum()[:-1]
         values = pdf["_v"].to_numpy(dtype=float)
@@ -232,32 +257,28 @@ def _pick(spark, hist: DataFrame, by: list[str], consts: dict, controls: TreeCon
         gain = _mass(np.array([wt0]), np.array([wt1]))[0] - _mass(wl0, wl1) - _mass(wr0, wr1)
         ok = (n_left >= min_bucket) & (n_right >= min_bucket) & (gain > 1e-12 * (wt0 + wt1))
         if not ok.any():
-            return pd.DataFrame(columns=[*key_cols, "_f", "gain", "v", "next_v", "risk_drop",
-                                         "root"])
+            return pd.DataFrame(columns=[*key_cols, "_f", "gain", "v", "next_v"])
         idx = np.flatnonzero(ok)
         best = idx[np.argmax(gain[idx])]  # first maximum: the lowest value on ties
-        drop = min(wt0, wt1) - min(wl0[best], wl1[best]) - min(wr0[best], wr1[best])
         row = {c: pdf[c].iloc[0] for c in key_cols}
         row.update(_f=int(pdf["_f"].iloc[0]), gain=float(gain[best]), v=float(values[best]),
-                   next_v=float(values[best + 1]), risk_drop=float(drop), root=float(root))
+                   next_v=float(values[best + 1]))
         return pd.DataFrame([row])
 
     schema = T.StructType(list(node_key_schema.fields) + [
         T.StructField("_f", T.IntegerType()), T.StructField("gain", T.DoubleType()),
-        T.StructField("v", T.DoubleType()), T.StructField("next_v", T.DoubleType()),
-        T.StructField("risk_drop", T.DoubleType()), T.StructField("root", T.DoubleType())])
+        T.StructField("v", T.DoubleType()), T.StructField("next_v", T.DoubleType())])
     # an explicit hash placement on the group keys: the grouping needs no further
     # shuffle, and adaptive execution cannot merge this CPU-heavy stage into few tasks
     spread_hist = hist.repartition(spark.sparkContext.defaultParallelism, *key_cols, "_f")
     per_feature = spread_hist.groupBy(*key_cols, "_f").applyInPandas(best_of_feature, schema)
     best = per_feature.groupBy(*key_cols).agg(
         F.max(F.struct(F.col("gain"), (-F.col("_f")).alias("neg_f"), F.col("v"),
-                       F.col("next_v"), F.col("risk_drop"), F.col("root"))).alias("b")).collect()
+                       F.col("next_v"))).alias("b")).collect()
     picked = {}
     for r in best:
         b = r["b"]
-        if b["risk_drop"] >= controls.cp * b["root"] - 1e-12 * max(b["root"], 1e-300):
-            picked[_key(r, by) + (r["_node"],)] = (-b["neg_f"], (b["v"] + b["next_v"]) / 2.0)
+        picked[_key(r, by) + (r["_node"],)] = (-b["neg_f"], (b["v"] + b["next_v"]) / 2.0)
     return picked
 
 

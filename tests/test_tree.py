@@ -19,11 +19,12 @@ def _grow(x, y, w0, w1, root_risk, node, depth, ctl, out):
     n0, n1 = int((y == 0).sum()), int((y == 1).sum())
     W0, W1 = n0 * w0, n1 * w1
     rec = dict(node=node, pred=1 if W1 > W0 else 0, feature=None, threshold=None)
+    mark = len(out)
     out.append(rec)
     risk = min(W0, W1)
-    if depth >= ctl.max_depth or len(y) < ctl.min_split or risk <= 0 or \
-            risk < ctl.cp * root_risk * (1 - 1e-12):
-        return
+    as_leaf = risk + ctl.cp * root_risk
+    if depth >= ctl.max_depth or len(y) < ctl.min_split or risk <= 0:
+        return as_leaf
     best = None
     for f in range(x.shape[1]):
         vals = np.unique(x[:, f])
@@ -35,18 +36,23 @@ def _grow(x, y, w0, w1, root_risk, node, depth, ctl, out):
             gain = _mass(W0, W1) - _mass(l0 * w0, l1 * w1) - _mass((n0 - l0) * w0, (n1 - l1) * w1)
             if gain <= 1e-12 * (W0 + W1):
                 continue
-            drop = risk - min(l0 * w0, l1 * w1) - min((n0 - l0) * w0, (n1 - l1) * w1)
             key = (gain, -f, -v)
             if best is None or key > best[0]:
                 nxt = vals[vals > v].min()
-                best = (key, f, (v + nxt) / 2, drop)
-    if best is None or best[3] < ctl.cp * root_risk - 1e-12 * root_risk:
-        return
-    _, f, thr, _ = best
+                best = (key, f, (v + nxt) / 2)
+    if best is None:
+        return as_leaf
+    _, f, thr = best
     rec.update(feature=f, threshold=thr)
     left = x[:, f] <= thr
-    _grow(x[left], y[left], w0, w1, root_risk, 2 * node, depth + 1, ctl, out)
-    _grow(x[~left], y[~left], w0, w1, root_risk, 2 * node + 1, depth + 1, ctl, out)
+    below = _grow(x[left], y[left], w0, w1, root_risk, 2 * node, depth + 1, ctl, out) \
+        + _grow(x[~left], y[~left], w0, w1, root_risk, 2 * node + 1, depth + 1, ctl, out)
+    if below < as_leaf - 1e-12:
+        return below
+    # the splits below don't pay for their leaves
+    del out[mark + 1:]
+    rec.update(feature=None, threshold=None)
+    return as_leaf
 
 
 def _reference_tree(frame, feats, ctl):
