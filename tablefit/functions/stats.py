@@ -46,6 +46,11 @@ def t_two_sided_p(t: float | None, dof: float) -> float | None:
     return regularized_beta(dof / 2.0, 0.5, dof / (dof + t * t))
 
 
+def f_upper_p(f: float, effect: float, residual: float) -> float:
+    """P(F >= f) for the F distribution with ``effect`` and ``residual`` degrees of freedom."""
+    return regularized_beta(residual / 2.0, effect / 2.0, residual / (residual + effect * f))
+
+
 def normal_two_sided_p(z: float | None) -> float | None:
     """P(|Z| >= |z|) for a standard normal Z."""
     if z is None or math.isnan(z):
