@@ -64,6 +64,7 @@ FIT_FIELDS = [
     T.StructField("adj_r_squared", T.DoubleType()),
     T.StructField("coefficients", T.ArrayType(COEFFICIENT_TYPE)),
     T.StructField("factor_levels", T.ArrayType(LEVELS_TYPE)),
+    T.StructField("leverage_root", T.ArrayType(T.ArrayType(T.DoubleType()))),
 ]
 
 
@@ -200,11 +201,19 @@ def solve_least_squares(total: float, mean: np.ndarray, pooled: np.ndarray) -> d
     m_kept = mean[kept]
     intercept = float(mean[p] - m_kept @ b_kept)
     var0 = sigma2 / total + (float(m_kept @ (sigma2 * a_inv) @ m_kept) if kept else 0.0)
+    # rows g with x'(X'X)^-1 x = sum((g x)^2) for a row's terms x, intercept first
+    root = np.zeros((rank, p + 1))
+    root[0, 0] = 1.0 / math.sqrt(total)
+    if kept:
+        e, v = np.linalg.eigh(a)
+        factor = v.T / np.sqrt(np.maximum(e, ALIAS_TOLERANCE / p))[:, None] * scale
+        root[1:, np.array(kept) + 1] = factor
+        root[1:, 0] = -factor @ m_kept
     tss = float(syy)
     r2 = 1.0 - rss / tss if tss > 0 else float("nan")
     adj = 1.0 - (1.0 - r2) * (total - 1) / df_resid if df_resid > 0 else float("nan")
     return dict(beta=beta, cov=cov, intercept=intercept, var0=var0, rank=rank,
-                df_resid=df_resid, rss=rss, tss=tss, sigma2=sigma2, r2=r2, adj=adj)
+                df_resid=df_resid, rss=rss, tss=tss, sigma2=sigma2, r2=r2, adj=adj, root=root)
 
 
 def _coef_row(term, var, level, est, var_est, dof):
@@ -257,7 +266,8 @@ def fit_cells(pdf: pd.DataFrame, design: Design, by: Sequence[str], kind: str =
                sigma2=clean(fit["sigma2"]), r_squared=clean(fit["r2"]),
                adj_r_squared=clean(fit["adj"]), coefficients=coefs,
                factor_levels=[{"var": f, "levels": [_level_text(v) for v in levels[f]]}
-                              for f in factors])
+                              for f in factors],
+               leverage_root=fit["root"].tolist())
     return row
 
 
@@ -294,6 +304,31 @@ def coefficient_table(models: DataFrame, keys: Sequence[str] = (),
     return models.select(*keys, *extra, F.inline("coefficients")).drop("var", "level")
 
 
+def _values_by_name(numeric: Sequence[str], factors: Sequence[str]) -> tuple[Column, Column]:
+    """A row's numeric predictors and its categorical ones, each as a map from name to value."""
+    num_map = (F.create_map(*[x for c in numeric for x in (F.lit(c), F.col(c).cast("double"))])
+               if numeric else F.create_map().cast("map<string,double>"))
+    fac_map = (F.create_map(*[x for c in factors for x in (F.lit(c), F.col(c).cast("string"))])
+               if factors else F.create_map().cast("map<string,string>"))
+    return num_map, fac_map
+
+
+def leverage_column(coefficients: Column, root: Column, numeric: Sequence[str],
+                    factors: Sequence[str]) -> Column:
+    """``x'(X'X)^-1 x`` of each row: its terms ``x`` against the model's training rows ``X``.
+
+    Null when a predictor is null; terms without a coefficient don't count.
+    """
+    num_map, fac_map = _values_by_name(numeric, factors)
+    terms = F.transform(coefficients, lambda t: (
+        F.when(t["var"].isNull(), F.lit(1.0))
+        .when(t["level"].isNull(), F.element_at(num_map, t["var"]))
+        .otherwise((F.element_at(fac_map, t["var"]) == t["level"]).cast("double"))))
+    total = lambda values: F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)
+    return total(F.transform(root, lambda g: F.pow(
+        total(F.zip_with(g, terms, lambda weight, x: weight * x)), F.lit(2.0))))
+
+
 def predict_column(coefficients: Column, levels: Column, numeric: Sequence[str],
                    factors: Sequence[str]) -> Column:
     """The model's prediction for each row, as one JVM-side expression.
@@ -302,10 +337,7 @@ def predict_column(coefficients: Column, levels: Column, numeric: Sequence[str],
     data.  The prediction is null when a predictor is null or a factor value
     was not seen in training; aliased terms contribute nothing.
     """
-    num_map = (F.create_map(*[x for c in numeric for x in (F.lit(c), F.col(c).cast("double"))])
-               if numeric else F.create_map().cast("map<string,double>"))
-    fac_map = (F.create_map(*[x for c in factors for x in (F.lit(c), F.col(c).cast("string"))])
-               if factors else F.create_map().cast("map<string,string>"))
+    num_map, fac_map = _values_by_name(numeric, factors)
 
     def term_value(acc, t):
         est = F.coalesce(t["estimate"], F.lit(0.0))

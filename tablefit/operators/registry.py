@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablefit.operators.linear import COEFFICIENT_TYPE, LEVELS_TYPE, predict_column
+from tablefit.operators.linear import (COEFFICIENT_TYPE, LEVELS_TYPE, leverage_column,
+                                       predict_column)
 from tablefit.operators.tree import NODE_TYPE
 from tablefit.sources.storage import fs_path, table_exists
 
@@ -37,6 +38,7 @@ REGISTRY_SCHEMA = T.StructType([
     T.StructField("sigma2", T.DoubleType()),
     T.StructField("r_squared", T.DoubleType()),
     T.StructField("nodes", T.ArrayType(NODE_TYPE)),
+    T.StructField("leverage_root", T.ArrayType(T.ArrayType(T.DoubleType()))),
 ])
 
 #: Models are broadcast to the rows they score when there are at most this many.
@@ -73,7 +75,7 @@ def registry_rows_from_linear(models: DataFrame, numeric: Sequence[str],
         F.array(*[F.lit(c) for c in numeric]).cast("array<string>").alias("numeric"),
         F.array(*[F.lit(c) for c in factors]).cast("array<string>").alias("factors"),
         "coefficients", "factor_levels", "sigma2", "r_squared",
-        F.lit(None).cast(T.ArrayType(NODE_TYPE)).alias("nodes"))
+        F.lit(None).cast(T.ArrayType(NODE_TYPE)).alias("nodes"), "leverage_root")
 
 
 def registry_rows_from_logistic(models: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -91,7 +93,8 @@ def registry_rows_from_logistic(models: DataFrame, features: Sequence[str]) -> D
         coefficients.cast(T.ArrayType(COEFFICIENT_TYPE)).alias("coefficients"),
         F.array().cast(T.ArrayType(LEVELS_TYPE)).alias("factor_levels"),
         F.lit(None).cast("double").alias("sigma2"), F.lit(None).cast("double").alias("r_squared"),
-        F.lit(None).cast(T.ArrayType(NODE_TYPE)).alias("nodes"))
+        F.lit(None).cast(T.ArrayType(NODE_TYPE)).alias("nodes"),
+        F.lit(None).cast("array<array<double>>").alias("leverage_root"))
 
 
 def registry_rows_from_tree(trees: DataFrame) -> DataFrame:
@@ -102,7 +105,7 @@ def registry_rows_from_tree(trees: DataFrame) -> DataFrame:
         F.lit(None).cast(T.ArrayType(COEFFICIENT_TYPE)).alias("coefficients"),
         F.array().cast(T.ArrayType(LEVELS_TYPE)).alias("factor_levels"),
         F.lit(None).cast("double").alias("sigma2"), F.lit(None).cast("double").alias("r_squared"),
-        F.col("nodes"))
+        F.col("nodes"), F.lit(None).cast("array<array<double>>").alias("leverage_root"))
 
 
 def append_model(spark: SparkSession, registry: str, model_rows: DataFrame) -> int:
@@ -139,12 +142,15 @@ def score_with_models(rows: DataFrame, models: DataFrame, numeric: Sequence[str]
 
     The model rows are broadcast when their count is within
     :data:`MAX_BROADCAST_MODELS`; each prediction uses only its own model's
-    parameters.
+    parameters.  ``error_sd`` is the standard deviation that the model expects of
+    the actual value less the predicted one.
     """
     small = models.filter(F.col("kind") == "linear") \
-        .select("model_id", "coefficients", "factor_levels")
+        .select("model_id", "coefficients", "factor_levels", "sigma2", "leverage_root")
     if models.count() <= MAX_BROADCAST_MODELS:
         small = F.broadcast(small)
     pairs = rows.crossJoin(small)
     pred: Column = predict_column(F.col("coefficients"), F.col("factor_levels"), numeric, factors)
-    return pairs.select(*keep, "model_id", pred.alias("predicted"))
+    leverage = leverage_column(F.col("coefficients"), F.col("leverage_root"), numeric, factors)
+    return pairs.select(*keep, "model_id", pred.alias("predicted"),
+                        F.sqrt(F.col("sigma2") * (1 + leverage)).alias("error_sd"))

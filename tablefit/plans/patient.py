@@ -114,6 +114,24 @@ def infection_cost_predictions(spark: SparkSession, data_dir: str, model_id: int
     return scored.select("patientid", "model_id", F.col(LABEL).alias("actual"), "predicted")
 
 
+def infection_cost_glm_residuals(spark: SparkSession, data_dir: str, model_id: int | None = None,
+                                 store: str | None = None) -> DataFrame:
+    """Residual of every test stay under one stored model, plain and standardized.
+
+    A standardized residual is divided by the error expected for that stay, which
+    grows with its distance from the training rows.  Both are null for stays that
+    the model can't score; the standardized one also when the fit left no error.
+    """
+    store = resolve_store(spark, store)
+    paths, registry = registry_with_models(spark, data_dir, store, 1)
+    test = spark.read.parquet(paths["test"])
+    residual = F.col(LABEL) - F.col("predicted")
+    return _predictions(spark, test, chosen_model(spark, registry, model_id)).select(
+        "patientid", "model_id", F.col(LABEL).cast("double").alias("actual"), "predicted",
+        residual.cast("double").alias("residual"),
+        F.when(F.col("error_sd") > 0, residual / F.col("error_sd")).alias("std_residual"))
+
+
 def infection_cost_glm_test_r2(spark: SparkSession, data_dir: str, model_id: int | None = None,
                                store: str | None = None) -> DataFrame:
     """Held-out R² of a stored model: 1 - SSE/SST over scored test rows, with

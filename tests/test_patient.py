@@ -81,6 +81,31 @@ def test_glm_fit_registry_and_scoring(spark, sf01, scratch):
                         rel_tol=1e-7)
 
 
+def test_residuals_match_numpy(spark, sf01, scratch):
+    got = jobs.infection_cost_glm_residuals(spark, sf01, store=scratch).toPandas() \
+        .set_index("patientid")
+    split = pd.read_parquet(os.path.join(scratch, "patient_split"))
+    hist = _history(sf01).merge(split[["patientid", "split"]], on="patientid")
+    assert sorted(got.index) == sorted(hist[hist.split == "test"].patientid)
+    complete = hist.dropna(subset=[jobs.LABEL] + jobs.GLM_DESIGN.columns)
+    train = complete[complete.split == "train"]
+    levels = {c: sorted(train[c].unique()) for c in jobs.GLM_DESIGN.factors}
+    x, _ = _design(train, levels)
+    y = train[jobs.LABEL].to_numpy(float)
+    beta, *_ = np.linalg.lstsq(x, y, rcond=None)
+    sigma2 = ((y - x @ beta) ** 2).sum() / (len(y) - np.linalg.matrix_rank(x))
+    scored = got.dropna(subset=["predicted"])
+    assert scored.std_residual.notna().all()
+    assert got.drop(scored.index)[["residual", "std_residual"]].isna().all(axis=None)
+    test = complete.set_index("patientid").loc[scored.index]
+    xt, _ = _design(test, levels)
+    residual = test[jobs.LABEL].to_numpy(float) - xt @ beta
+    leverage = ((xt @ np.linalg.pinv(x.T @ x)) * xt).sum(axis=1)
+    assert np.allclose(scored.residual, residual, rtol=1e-6, atol=1e-5)
+    assert np.allclose(scored.std_residual, residual / np.sqrt(sigma2 * (1 + leverage)), rtol=1e-6,
+                       atol=1e-7)
+
+
 def test_every_model_scoring_and_appends(spark, sf01):
     every = jobs.score_with_every_model(spark, sf01, n_models=3).toPandas()
     single = jobs.infection_cost_predictions(spark, sf01, model_id=1).toPandas()
