@@ -18,25 +18,25 @@ from pyspark.sql import types as T
 from tablefit.llm.licence_texts import MENTIONS, NAMES, NOTICES
 from tablefit.llm.text import read_table
 
-#: Texts without any of these words state no licence.
-HINT = re.compile(r"(?i)licen[sc]|permission|redistribut|free software|public domain|MPL|GPL")
 #: A stretch between sentence ends and line ends.
 STRETCH = re.compile(r"[^\n.;:!?]+(?:[.;:!?](?!\s|$)[^\n.;:!?]*)*")
 #: Addresses, and whatever isn't part of a word or a version number.
 NOT_WORD = re.compile(r"https?://\S+|[^a-z0-9.+-]+|[.+-]+(?![a-z0-9])|(?<![a-z0-9])[.+-]+")
+#: Where a sentence ends in the tree of their words; no word is empty.
+END = ""
 
 
-def normalised(sentence: str) -> str:
-    """Lower-case words with single spaces, one spelling of licence, no punctuation."""
-    return " ".join(NOT_WORD.sub(" ", sentence.lower().replace("licence", "license")).split())
+def words_in(sentence: str) -> list[str]:
+    """Lower-case words, one spelling of licence, no punctuation."""
+    return NOT_WORD.sub(" ", sentence.lower().replace("licence", "license")).split()
 
 
 @lru_cache(maxsize=1)
-def known() -> tuple[dict[str, int], set[str], dict[tuple[int, ...], str]]:
-    """Sentence numbers, the beginnings of longer sentences, and licences by sequence."""
-    numbers: dict[str, int] = {}
+def known() -> tuple[dict, dict[tuple[int, ...], str]]:
+    """The known sentences as a tree of words with their numbers, and licences by sequence."""
+    numbers: dict[tuple[str, ...], int] = {}
     rules: dict[tuple[int, ...], str] = {}
-    number = lambda sentence: numbers.setdefault(normalised(sentence), len(numbers))
+    number = lambda sentence: numbers.setdefault(tuple(words_in(sentence)), len(numbers))
     for licence, names in NAMES.items():
         for name in names:
             for mention in MENTIONS:
@@ -44,8 +44,32 @@ def known() -> tuple[dict[str, int], set[str], dict[tuple[int, ...], str]]:
     for licence, notice in NOTICES.items():
         sentences = STRETCH.findall(" ".join(notice.split()))
         rules[tuple(number(s) for s in sentences)] = licence
-    starts = {sentence[:at.start()] for sentence in numbers for at in re.finditer(" ", sentence)}
-    return numbers, starts, rules
+    tree: dict = {}
+    for words, n in numbers.items():
+        node = tree
+        for word in words:
+            node = node.setdefault(word, {})
+        node[END] = n
+    return tree, rules
+
+
+def longest_from(pieces: list[tuple[list[str], int, int]], at: int, first: int) -> tuple[int, int] | None:
+    """The longest known sentence from word ``first`` of piece ``at`` to the end of a piece.
+
+    Returns its number and the piece after it.
+    """
+    node, best = known()[0], None
+    while at < len(pieces):
+        for word in pieces[at][0][first:]:
+            node = node.get(word)
+            if node is None:
+                return best
+        at, first = at + 1, 0
+        if END in node:
+            best = node[END], at
+            if len(node) == 1:
+                break
+    return best
 
 
 def sentences_in(text: str) -> list[tuple[int, int, int]]:
@@ -53,25 +77,21 @@ def sentences_in(text: str) -> list[tuple[int, int, int]]:
 
     A sentence may run over line ends and start after other words of its line.
     """
-    numbers, starts, _ = known()
-    pieces = [(normalised(m.group()), m.start(), m.end()) for m in STRETCH.finditer(text)]
+    tree, _ = known()
+    pieces = [(words_in(m.group()), m.start(), m.end()) for m in STRETCH.finditer(text)]
     found, at = [], 0
     while at < len(pieces):
-        run, best, to = "", None, at
-        while to < len(pieces) and (not run or run in starts):
-            run = f"{run} {pieces[to][0]}".strip()
-            to += 1
-            if run in numbers:
-                best = (numbers[run], pieces[at][1], pieces[to - 1][2]), to
-        if best is None and HINT.search(text, pieces[at][1], pieces[at][2]):
-            words = pieces[at][0].split(" ")
-            tail = next((" ".join(words[i:]) for i in range(1, len(words))
-                         if " ".join(words[i:]) in numbers), None)
-            if tail:
-                best = (numbers[tail], pieces[at][1], pieces[at][2]), at + 1
+        words, start, _ = pieces[at]
+        best = None
+        for first in range(max(1, len(words))):
+            if not words or words[first] in tree:
+                best = longest_from(pieces, at, first)
+                if best:
+                    break
         if best:
-            found.append(best[0])
-            at = best[1]
+            number, to = best
+            found.append((number, start, pieces[to - 1][2]))
+            at = to
         else:
             at += 1
     return found
@@ -79,9 +99,9 @@ def sentences_in(text: str) -> list[tuple[int, int, int]]:
 
 def licences_in(text: str | None) -> list[tuple[str, int, int]]:
     """``(licence, start, end)`` of the notices in ``text``, in order and apart; None has none."""
-    if not text or not HINT.search(text):
+    if not text:
         return []
-    _, _, rules = known()
+    _, rules = known()
     found, out, at = sentences_in(text), [], 0
     longest = max(map(len, rules))
     while at < len(found):

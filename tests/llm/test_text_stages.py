@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 from tablefit.llm import licence_scan, quality_rules, secret_scan
+from tablefit.llm.licence_texts import MENTIONS, NAMES, NOTICES
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -88,3 +89,13 @@ def test_licences(odd_docs, no_docs):
     assert licence_scan.licences_in("A licence to fish is needed.") == licence_scan.licences_in(None) == []
     assert {len(r["licences"]) for r in licence_scan.scan(odd_docs).collect()} == {0}
     assert licence_scan.scan(no_docs).count() == 0
+
+
+def test_every_known_sentence_is_recognised_alone():
+    for licence, names in NAMES.items():
+        for name in names:
+            for mention in MENTIONS:
+                sentence = mention.format(name=name)
+                assert [n for n, _, _ in licence_scan.licences_in(f"{sentence}.")] == [licence], sentence
+    for licence, notice in NOTICES.items():
+        assert [n for n, _, _ in licence_scan.licences_in(notice)] == [licence]
