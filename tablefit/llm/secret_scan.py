@@ -40,8 +40,8 @@ PAIR = re.compile(
     rf"(?:(?P<strings>(?:{STRING})(?:[ \t]*[+.]?[ \t]*(?:{STRING}))*)|(?P<bare>[^\s\"'`,;(){{}}\[\]<>]+|\$\{{[\w.]+\}}))")
 QUOTED = re.compile(STRING)
 NAME = re.compile(r"\$?\{?([A-Za-z_$][\w$.]*)\}?")
-#: A text without this has no literal worth scoring.
-PAIRED = re.compile(r"[:=>][ \t]*[\"'`]?[^\s\"'`]{8}")
+#: What every pair of a name and a value of any length holds.
+PAIRED = re.compile(r"[:=]>?[ \t]*[^\s,;)]")
 
 #: Parts of names, and how surely a value given to such a name is secret.
 SENSITIVE = {

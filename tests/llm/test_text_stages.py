@@ -65,6 +65,13 @@ def test_literals_reach_sensitive_names():
     assert secret_scan.secrets_in('password = "changeme"\nNote: see the key points') == []
 
 
+def test_joined_strings_are_one_literal():
+    text = 'db_pwd = "Ab3xQ7" + "9Kq2zL"'  # a made-up password
+    assert [(kind, text[a:b]) for kind, a, b, _ in secret_scan.secrets_in(text)] == \
+        [("literal", "Ab3xQ7"), ("literal", "9Kq2zL")]
+    assert secret_scan.redacted(text) == 'db_pwd = "[REDACTED]" + "[REDACTED]"'
+
+
 def test_scan_and_redaction(spark, odd_docs, no_docs):
     docs = spark.createDataFrame([(1, ASSIGNED, 30, "x"), (2, None, None, "x"), (3, "plain text", 10, "x")],
                                  "doc_id long, text string, n_chars int, _found string")
