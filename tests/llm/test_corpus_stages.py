@@ -136,3 +136,4 @@ def test_pipeline_over_stored_documents(spark, sf001):
 
     packed = corpus_pipeline.run(spark, sf001)
     assert packed.count() > 0 and 4 <= len(corpus_pipeline.STAGES) <= 5
+    assert packed.where("ids IS NULL OR size(ids) != length").count() == 0
