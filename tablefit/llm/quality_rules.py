@@ -25,6 +25,11 @@ STOP_WORDS = (
     "le", "la", "les", "de", "des", "et", "est", "un", "une", "que", "pour", "dans", "qui",
     "el", "los", "las", "y", "en", "por", "con", "para", "una", "se", "del", "no",
 )
+#: Codes of other languages than these; labels that name no language don't count.
+OTHER_LANGUAGE = (r"(?i)^(?!(?:en|eng|de|deu|ger|fr|fra|fre|es|spa|und|mul|mis|zxx)(?![a-z]))"
+                  r"[a-z]{2,3}(?![a-z])")
+#: Letters that these languages don't use.
+OTHER_LETTER = r"[\p{L}&&[^a-zA-ZäöüßàâæçéèêëîïôœùûÿáíñóúÄÖÜẞÀÂÆÇÉÈÊËÎÏÔŒÙÛŸÁÍÑÓÚªº]]"
 
 
 @dataclass(frozen=True)
@@ -47,7 +52,7 @@ RULES = (
     Rule("mean word length", "word_chars", "n_words", low=2.0, high=25.0),
     Rule("symbols per word", "n_symbols", "n_words", high=0.3),
     Rule("shouted words", "n_shouted", "n_words", high=0.3),
-    Rule("stop words", "n_stop_words", "n_words", low=0.01, min_words=100),
+    Rule("stop words", "n_stop_words", "n_listed_words", low=0.01, min_words=100),
     Rule("repeated lines", "n_dup_lines", "n_lines", high=0.5),
 )
 
@@ -57,19 +62,26 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Added columns (long): ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_lines`` (lines holding a word), ``n_dup_lines`` (those equal to an
-    earlier line), ``n_stop_words``, ``n_shouted`` (words ending in a doubled
+    earlier line), ``n_stop_words``, ``n_listed_words`` (all words, or 0 for a text in
+    a language without listed stop words), ``n_shouted`` (words ending in a doubled
     exclamation mark) and ``n_repeat_words`` (words inside a three-word window
     that the text holds twice or more).  A null text counts as empty: all
     counts are 0.  Input columns with the name of a count are replaced.
 
+    A text is in another language if its ``lang``, where there is such a column, says so
+    or if over 1 % of its characters are letters that the listed languages don't use.
+
     Words are compared by 64-bit hashes.  Windows that repeat are found by sorting
     their hashes with their positions, only in texts that repeat one at all, so
     the cost of one text grows as n log n.
     """
     names = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_stop_words",
-             "n_shouted", "n_repeat_words")
+             "n_listed_words", "n_shouted", "n_repeat_words")
     kept = F.struct(*[docs[c] for c in docs.columns if c.lower() not in names]).alias("_row")
     body = F.coalesce(docs[text], F.lit(""))
+    lang = next((docs[c].cast("string") for c in docs.columns if c.lower() == "lang"), F.lit(None))
+    other = F.coalesce(lang.rlike(OTHER_LANGUAGE), F.lit(False)) \
+        | (100 * F.regexp_count(body, F.lit(OTHER_LETTER)) > F.length(body))
     pieces = F.split(F.translate(body, "\t\n\x0b\x0c\r", " " * 5), " ")
     parts = docs.select(
         kept,
@@ -78,6 +90,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         F.length(body).alias("_length"),
         F.regexp_count(body, F.lit(f"[{SYMBOLS}]")).alias("_symbols"),
         F.regexp_count(body, F.lit(f"!!(?![^{WHITE}])")).alias("_shouted"),
+        other.alias("_other"),
     )
     parts = parts.withColumn("_words", F.transform(F.array_remove("_pieces", ""),
                                                    lambda word: F.xxhash64(word)))
@@ -105,6 +118,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_lines": F.size("_lines"),
         "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
         "n_stop_words": F.size(F.filter("_words", lambda word: word.isin(*stop_hashes))),
+        "n_listed_words": F.when(F.col("_other"), 0).otherwise(n),
         "n_shouted": F.col("_shouted"),
         "n_repeat_words": F.coalesce(covered, F.lit(0)),
     }
@@ -142,7 +156,7 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") ->
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of every document."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     return judge(docs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                               "n_repeat_words", "base_failed", "kept", "n_lines", "n_stop_words",
                               "n_shouted")
@@ -150,6 +164,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The documents that pass the rules, with their columns unchanged."""
-    verdicts = judge(docs.select(F.struct(*docs.columns).alias("_row"), docs["text"].alias("text")),
+    lang = [c for c in docs.columns if c.lower() == "lang"]
+    verdicts = judge(docs.select(F.struct(*docs.columns).alias("_row"), docs["text"].alias("text"), *lang),
                      rules)
     return verdicts.where("kept").select("_row.*")

@@ -45,6 +45,16 @@ def test_rules_reject_symbols_and_shouting(spark):
     assert quality_rules.keep_good(docs).count() == 0
 
 
+def test_languages_without_listed_stop_words_are_kept(spark):
+    # made-up words
+    russian = " ".join(f"слово{chr(0x430 + i % 32)}{chr(0x430 + i // 32)}" for i in range(150))
+    latin = " ".join(f"kata{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(150))
+    docs = spark.createDataFrame([(1, russian, None), (2, russian, "ru"), (3, latin, "id"), (4, latin, "en-GB"),
+                                  (5, latin, None), (6, latin, "und")], "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in quality_rules.keep_good(docs).collect()} == {1, 2, 3}
+    assert {r["doc_id"] for r in quality_rules.keep_good(docs.drop("lang")).collect()} == {1, 2}
+
+
 # made-up keys
 ASSIGNED = 'api_token = "abcd1234efgh5678"'
 
