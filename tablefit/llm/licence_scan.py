@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablefit.llm.licence_texts import MENTIONS, NAMES, NOTICES
+from tablefit.llm.licence_texts import HOLDER, MENTIONS, NAMES, NO_ENDORSEMENT, NOTICES
 from tablefit.llm.text import read_table
 
 #: A stretch between sentence ends and line ends.
@@ -24,6 +24,15 @@ STRETCH = re.compile(r"[^\n.;:!?]+(?:[.;:!?](?!\s|$)[^\n.;:!?]*)*")
 NOT_WORD = re.compile(r"https?://\S+|[^a-z0-9.+-]+|[.+-]+(?![a-z0-9])|(?<![a-z0-9])[.+-]+")
 #: Where a sentence ends in the tree of their words; no word is empty.
 END = ""
+#: Any word of a holder's name in that tree, and how many words a name may have.
+ANY, MOST_WORDS = "*", 30
+IDENTIFIER = r"(?:DocumentRef-[\w.-]+:)?[A-Za-z0-9](?:[\w.+-]*[\w+])?"
+#: The mark of source files, with one identifier or several joined by operators.
+MARK = re.compile(rf"(?i:SPDX-License-Identifier):[ \t]*[ \t(\"']*{IDENTIFIER}"
+                  rf"(?:[ \t)]+(?:AND|OR|WITH)[ \t(]+{IDENTIFIER})*", re.ASCII)
+#: Identifiers after the mark's colon; what follows WITH is an exception, not a licence.
+MARKED = re.compile(rf"(?:\bWITH[ \t(]+{IDENTIFIER}|\b(?:AND|OR)\b|({IDENTIFIER}))", re.ASCII)
+NO_LICENCE = ("NONE", "NOASSERTION")
 
 
 def words_in(sentence: str) -> list[str]:
@@ -36,7 +45,11 @@ def known() -> tuple[dict, dict[tuple[int, ...], str]]:
     """The known sentences as a tree of words with their numbers, and licences by sequence."""
     numbers: dict[tuple[str, ...], int] = {}
     rules: dict[tuple[int, ...], str] = {}
-    number = lambda sentence: numbers.setdefault(tuple(words_in(sentence)), len(numbers))
+
+    def number(sentence: str) -> int:
+        before, *after = map(words_in, sentence.split(HOLDER))
+        return numbers.setdefault((*before, *(w for words in after for w in (ANY, *words))), len(numbers))
+
     for licence, names in NAMES.items():
         for name in names:
             for mention in MENTIONS:
@@ -44,12 +57,20 @@ def known() -> tuple[dict, dict[tuple[int, ...], str]]:
     for licence, notice in NOTICES.items():
         sentences = STRETCH.findall(" ".join(notice.split()))
         rules[tuple(number(s) for s in sentences)] = licence
+    bsd = next(r for r, licence in rules.items() if licence == "BSD-2-Clause" and len(r) > 1)
+    for sentence in NO_ENDORSEMENT:
+        rules[(*bsd, number(sentence))] = "BSD-3-Clause"
     tree: dict = {}
     for words, n in numbers.items():
-        node = tree
+        nodes = [tree]
         for word in words:
-            node = node.setdefault(word, {})
-        node[END] = n
+            following = nodes[0].setdefault(word, {})
+            for node in nodes:
+                node[word] = following
+            nodes = [following]
+            while word == ANY and len(nodes) < MOST_WORDS:
+                nodes.append(nodes[-1].setdefault(ANY, {}))
+        nodes[0][END] = n
     return tree, rules
 
 
@@ -58,16 +79,17 @@ def longest_from(pieces: list[tuple[list[str], int, int]], at: int, first: int)
 
     Returns its number and the piece after it.
     """
-    node, best = known()[0], None
+    nodes, best = [known()[0]], None
     while at < len(pieces):
         for word in pieces[at][0][first:]:
-            node = node.get(word)
-            if node is None:
+            nodes = [node[w] for node in nodes for w in (word, ANY) if w in node]
+            if not nodes:
                 return best
         at, first = at + 1, 0
-        if END in node:
-            best = node[END], at
-            if len(node) == 1:
+        ended = next((node for node in nodes if END in node), None)
+        if ended:
+            best = ended[END], at
+            if len(nodes) == len(ended) == 1:
                 break
     return best
 
@@ -97,12 +119,32 @@ def sentences_in(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+@lru_cache(maxsize=1)
+def spelling() -> dict[str, str]:
+    """Identifiers of the known licences by their lower-case form."""
+    return {name.lower(): name for name in (*NAMES, *NOTICES)}
+
+
+def marked_in(text: str) -> list[tuple[str, int, int]]:
+    """``(licence, start, end)`` of every identifier after an SPDX mark; the first one's span has the mark."""
+    out = []
+    for mark in MARK.finditer(text):
+        start: int | None = mark.start()
+        for m in MARKED.finditer(text, text.index(":", mark.start()) + 1, mark.end()):
+            if m[1] and m[1] not in NO_LICENCE:
+                out.append((spelling().get(m[1].lower(), m[1]), m.start() if start is None else start, m.end()))
+                start = None
+    return out
+
+
 def licences_in(text: str | None) -> list[tuple[str, int, int]]:
     """``(licence, start, end)`` of the notices in ``text``, in order and apart; None has none."""
     if not text:
         return []
     _, rules = known()
-    found, out, at = sentences_in(text), [], 0
+    out, at = marked_in(text), 0
+    # marks are no part of sentences; line ends in their place keep all offsets
+    found = sentences_in(MARK.sub(lambda mark: "\n" * len(mark[0]), text) if out else text)
     longest = max(map(len, rules))
     while at < len(found):
         for n in range(min(longest, len(found) - at), 0, -1):
@@ -113,7 +155,7 @@ def licences_in(text: str | None) -> list[tuple[str, int, int]]:
                 break
         else:
             at += 1
-    return out
+    return sorted(out, key=lambda licence: licence[1])
 
 
 FOUND = T.ArrayType(T.StructType().add("licence", "string").add("start", "integer").add("end", "integer"))

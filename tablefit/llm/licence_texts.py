@@ -33,6 +33,17 @@ MENTIONS = tuple(f"{what}{how} under {the}{{name}}"
                  for how in ("licensed", "released", "distributed", "made available")
                  for the in ("", "the ", "a ", "the terms of the "))
 
+#: Stands for the name of a holder in a notice.
+HOLDER = "{holder}"
+
+#: Forms of the sentence that tells the three-clause from the two-clause BSD licence.
+NO_ENDORSEMENT = tuple(
+    f"{who} may {be}used to endorse or promote products derived from this software without {how}permission"
+    for who, be in (*((f"Neither the {name} of {HOLDER} nor the names of {its}contributors", "be ")
+                      for name in ("name", "names") for its in ("its ", "their ", "his ", "her ", "the ", "any ", "")),
+                    (f"The name of {HOLDER}", "not be "), (f"The names of {HOLDER}", "not be "))
+    for how in ("specific prior written ", "specific, prior written ", "specific written ", "prior written "))
+
 #: Longer notices, each a sequence of sentences.
 NOTICES = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software

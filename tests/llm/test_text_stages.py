@@ -116,3 +116,22 @@ def test_every_known_sentence_is_recognised_alone():
                 assert [n for n, _, _ in licence_scan.licences_in(f"{sentence}.")] == [licence], sentence
     for licence, notice in NOTICES.items():
         assert [n for n, _, _ in licence_scan.licences_in(notice)] == [licence]
+
+
+def test_three_clause_notice_may_name_its_holder():
+    two = " ".join(NOTICES["BSD-2-Clause"].split())
+    found = lambda last: [n for n, _, _ in licence_scan.licences_in(f"{two}\n  3. {last}")]
+    end = "to endorse or promote products\n derived from this software without specific prior written permission."
+    assert found(f"Neither the name of Google Inc. nor the names of its\n contributors may be used {end}") == \
+        found(f"The name of the author may not be used {end}") == ["BSD-3-Clause"]
+    assert found("Neither the name of Google Inc. is known.") == ["BSD-2-Clause"]
+
+
+def test_spdx_marks():
+    found = lambda text: [(n, text[a:b]) for n, a, b in licence_scan.licences_in(text)]
+    assert found("// SPDX-License-Identifier: MIT\nint x;") == [("MIT", "SPDX-License-Identifier: MIT")]
+    assert [n for n, _ in found("/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR apache-2.0 */")] \
+        == ["GPL-2.0-only", "Apache-2.0"]
+    assert [n for n, _ in found("Released under CC0 1.0.\nSPDX-License-Identifier: Zlib\nLicensed under GPLv3.")] \
+        == ["CC0-1.0", "Zlib", "GPL-3.0"]
+    assert found("SPDX-License-Identifier: NONE") == found("SPDX-License-Identifier: <id>") == []
