@@ -1,17 +1,11 @@
-"""Class-weighted binary decision trees, one per group, grown level by level.
-
-Every group's tree grows in the same pass.  At each depth the rows still in
-splittable nodes are exploded to ``(group, node, feature, value)`` and
-aggregated into class counts per distinct value; for each (group, node,
-feature) one Arrow-batched pandas call takes running counts over the sorted
-distinct values, which give the class counts on each side of every
-candidate threshold, and keeps the best one.  That work is bounded
-by the number of distinct values of a feature, not by rows, so a state
-holding a third of the purchases costs no more than its distinct values.  Thresholds lie at
-midpoints between consecutive observed values, so the search is exact.
+"""Class-weighted binary decision trees, one per group.
+
+All trees grow in the same job (see :mod:`tablefit.operators.growing`): a group is split
+down to its leaves in one task once its rows fit there, and by whole-table jobs before that.
 
 The split of a node is the one with the largest weighted information gain
-(ties: lowest feature index, then lowest threshold).  A node splits only
+(ties: lowest feature index, then lowest threshold); thresholds lie midway between
+consecutive observed values.  A node splits only
 when it has at least ``min_split`` rows, both children keep ``min_bucket``
 rows and its depth is below ``max_depth``.  The grown tree is then cut back to
 the smallest subtree of least cost, where every leaf costs ``cp`` times the
@@ -22,9 +16,7 @@ weight, 0 on ties.  Class weights are constant
 within a (group, class), so all sums are integer counts scaled at the end:
 results do not depend on partitioning or row order.
 
-Only the tree itself (a few numbers per node) reaches the driver between
-levels, as MLlib's tree learner does; rows never leave the executors.
-Trees are returned as rows holding node arrays.  :func:`score_trees` turns a
+Trees are rows holding node arrays.  :func:`score_trees` turns a
 small set of stored trees into one compiled CASE expression on the group key
 (no join, no Python); larger sets are joined to the rows and walked with a
 JVM-side fold (:func:`tree_prediction`).
@@ -32,18 +24,16 @@ JVM-side fold (:func:`tree_prediction`).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablefit.deploy import ship_package
-from tablefit.operators.parallel import spread
+from tablefit.operators.growing import GrowthRule, grow
 from tablefit.operators.ranking import join_on_keys
 
 NODE_TYPE = T.StructType([
@@ -71,10 +61,6 @@ TREE_FIELDS = [
     T.StructField("nodes", T.ArrayType(NODE_TYPE)),
 ]
 
-#: Levels between lineage cuts of the working rows.
-CHECKPOINT_EVERY = 4
-
-
 @dataclass(frozen=True)
 class TreeControls:
     """Stopping rules; the defaults are the classic recursive-partitioning ones."""
@@ -86,94 +72,90 @@ class TreeControls:
     class_total: float = 0.5
 
 
-def _key(row, by):
-    return tuple(row[b] for b in by)
+def _growth_rows(rows: DataFrame, by: list[str], label: str, features: Sequence[str],
+                 controls: TreeControls) -> DataFrame:
+    """Rows as :func:`tablefit.operators.growing.grow` takes them, weighted by class."""
+    y = F.col(label).cast("int")
+    data = rows.select(*by, y.alias("_y"), F.lit(1).cast("long").alias("_n"),
+                       F.array(*[F.col(c).cast("double") for c in features]).alias("_x"))
+    class_rows = [F.count(F.when(F.col("_y") == k, 1)) for k in (0, 1)]
+    totals = data.groupBy(*by).agg(*[n.alias(f"_n{k}") for k, n in enumerate(class_rows)])
+    weights = [F.when(F.col(f"_n{k}") > 0, F.lit(controls.class_total) / F.col(f"_n{k}")).otherwise(0.0)
+               for k in (0, 1)]
+    root_risk = F.least(*[w * F.col(f"_n{k}") for k, w in enumerate(weights)])
+    totals = totals.select(*by, F.array(*weights).alias("_w"),
+                           (F.lit(controls.cp) * root_risk).alias("_price"))
+    return join_on_keys(data, totals, by)
 
 
-def fit_weighted_trees(rows: DataFrame, by: Sequence[str], label: str, features: Sequence[str],
-                       controls: TreeControls = TreeControls()) -> DataFrame:
-    """Grow one class-weighted entropy tree per ``by`` group of labelled rows.
+def full_trees(rows: DataFrame, by: Sequence[str], label: str, features: Sequence[str],
+               controls: TreeControls = TreeControls()) -> DataFrame:
+    """One class-weighted entropy tree per ``by`` group of labelled rows, before it is cut back.
 
     ``label`` holds 0 or 1; each row weighs ``class_total`` divided by the
-    rows of its group and class.  Rows must be complete.  Returns one model
-    row per group (see :data:`TREE_FIELDS`).
+    rows of its group and class.  Rows must be complete.  Returns ``by`` and the fields of
+    :data:`TREE_FIELDS`.
     """
-    spark = rows.sparkSession
+    by, feats = list(by), list(features)
+    rule = GrowthRule(2, "entropy", controls.min_split, controls.min_bucket, controls.max_depth)
+    pieces = grow(_growth_rows(rows, by, label, feats, controls), by, rule)
+    schema = T.StructType([rows.schema[b] for b in by] + TREE_FIELDS)
+
+    def assemble(key: tuple, found: pd.DataFrame) -> pd.DataFrame:
+        nodes = _joined_pieces(found.to_dict("records"), feats, controls.class_total)
+        tree = ["tree", label, feats, nodes[0]["n_rows"], len(nodes), max(n["depth"] for n in nodes), nodes]
+        return pd.DataFrame([[*key, *tree]], columns=schema.names)
+
+    return pieces.groupBy(*by).applyInPandas(assemble, schema)
+
+
+def _joined_pieces(pieces: list[dict], features: list[str], class_total: float) -> list[dict]:
+    """All nodes of a tree by number: the root is 1, the children of ``i`` are ``2i`` and ``2i + 1``."""
+    counts: dict[int, np.ndarray] = {}
+    splits: dict[int, tuple[int, float]] = {}
+    for piece in pieces:
+        held = np.asarray(piece["counts"]).reshape(-1, 2)
+        root = 1
+        for step in piece["path"]:
+            splits[root] = step["feature"], step["threshold"]
+            counts[root] = counts.get(root, 0) + held[0]
+            root = 2 * root + step["right"]
+        numbers = {0: root}
+        for i, (feature, threshold) in enumerate(zip(piece["feature"], piece["threshold"], strict=True)):
+            at = numbers[i]
+            counts[at] = held[i]
+            if feature >= 0:
+                splits[at] = feature, threshold
+                numbers[piece["left"][i]], numbers[piece["right"][i]] = 2 * at, 2 * at + 1
+    weight = np.divide(class_total, counts[1], out=np.zeros(2), where=counts[1] > 0)
+    nodes = []
+    for at in sorted(counts):
+        (n0, n1), (w0, w1) = counts[at].tolist(), (counts[at] * weight).tolist()
+        feature, threshold = splits.get(at, (None, None))
+        nodes.append(dict(
+            node=at, depth=at.bit_length() - 1, n_rows=n0 + n1, n0=n0, n1=n1, weight0=w0, weight1=w1,
+            pred=int(w1 > w0), is_leaf=feature is None, feature=None if feature is None else int(feature),
+            feature_name=None if feature is None else features[int(feature)],
+            threshold=None if threshold is None else float(threshold)))
+    return nodes
+
+
+def fit_weighted_trees(rows: DataFrame, by: Sequence[str], label: str, features: Sequence[str],
+                       controls: TreeControls = TreeControls()) -> DataFrame:
+    """The trees of :func:`full_trees`, each cut back to the subtree of least cost."""
     by = list(by)
-    feats = list(features)
-    data = rows.select(*by, F.col(label).cast("int").alias("_y"),
-                       F.array(*[F.col(c).cast("double") for c in feats]).alias("_x"))
-    counts = data.groupBy(*by).agg(F.count(F.when(F.col("_y") == 0, 1)).alias("n0"),
-                                   F.count(F.when(F.col("_y") == 1, 1)).alias("n1")).collect()
-    groups = {}
-    for r in counts:
-        n0, n1 = r["n0"], r["n1"]
-        w0 = controls.class_total / n0 if n0 else 0.0
-        w1 = controls.class_total / n1 if n1 else 0.0
-        groups[_key(r, by)] = dict(w0=w0, w1=w1, root=min(n0 * w0, n1 * w1), nodes=[],
-                                   n=n0 + n1)
-    key_fields = [data.schema[b] for b in by]
-    node_key_schema = T.StructType(key_fields + [T.StructField("_node", T.LongType())])
-
-    work = spread(data.withColumn("_node", F.lit(1).cast("long"))) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    previous = []
-    try:
-        for depth in range(controls.max_depth + 1):
-            stats = work.groupBy(*by, "_node").agg(
-                F.count(F.lit(1)).alias("n"),
-                F.count(F.when(F.col("_y") == 0, 1)).alias("c0"),
-                F.count(F.when(F.col("_y") == 1, 1)).alias("c1")).collect()
-            if not stats:
-                break
-            open_nodes = {}
-            for r in stats:
-                g = groups[_key(r, by)]
-                wt0, wt1 = r["c0"] * g["w0"], r["c1"] * g["w1"]
-                node = dict(node=r["_node"], depth=depth, n_rows=r["n"], n0=r["c0"], n1=r["c1"],
-                            weight0=wt0, weight1=wt1, pred=1 if wt1 > wt0 else 0, is_leaf=True,
-                            feature=None, feature_name=None, threshold=None)
-                risk = min(wt0, wt1)
-                splittable = (depth < controls.max_depth and r["n"] >= controls.min_split
-                              and risk > 0 and risk >= controls.cp * g["root"] * (1 - 1e-12))
-                if splittable:
-                    open_nodes[_key(r, by) + (r["_node"],)] = node
-                g["nodes"].append(node)
-            if not open_nodes:
-                break
-            chosen = _best_splits(spark, work, by, open_nodes, groups, controls, node_key_schema)
-            if not chosen:
-                break
-            split_rows = []
-            for key, (f, thr) in chosen.items():
-                node = open_nodes[key]
-                node.update(is_leaf=False, feature=f, feature_name=feats[f], threshold=thr)
-                split_rows.append(list(key) + [f + 1, thr])
-            split_schema = T.StructType(list(node_key_schema.fields)
-                                        + [T.StructField("_f", T.IntegerType()),
-                                           T.StructField("_thr", T.DoubleType())])
-            splits = F.broadcast(spark.createDataFrame(split_rows, split_schema))
-            routed = join_on_keys(work, splits, [*by, "_node"])
-            go_right = F.element_at(F.col("_x"), F.col("_f")) > F.col("_thr")
-            nxt = routed.select(*by, "_y", "_x",
-                                (F.col("_node") * 2 + go_right.cast("long")).alias("_node"))
-            if (depth + 1) % CHECKPOINT_EVERY == 0:
-                nxt = nxt.checkpoint(eager=True)
-            else:
-                nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
-            previous.append(work)
-            work = nxt
-    finally:
-        work.unpersist()
-        for old in previous:
-            old.unpersist()
-
-    out = []
-    for key, g in groups.items():
-        nodes = cut_back(g["nodes"], controls.cp * g["root"])
-        out.append(list(key) + ["tree", label, feats, int(g["n"]), len(nodes),
-                                max(n["depth"] for n in nodes), nodes])
-    return spark.createDataFrame(out, T.StructType(key_fields + TREE_FIELDS))
+    schema = T.StructType([rows.schema[b] for b in by] + TREE_FIELDS)
+
+    def pruned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for trees in batches:
+            kept = []
+            for nodes in trees["nodes"]:
+                nodes = [dict(n) if isinstance(n, dict) else n.asDict() for n in nodes]
+                kept.append(cut_back(nodes, controls.cp * min(nodes[0]["weight0"], nodes[0]["weight1"])))
+            yield trees.assign(nodes=kept, n_nodes=list(map(len, kept)),
+                               depth=[max(n["depth"] for n in nodes) for nodes in kept])
+
+    return full_trees(rows, by, label, features, controls).mapInPandas(pruned, schema)
 
 
 def cut_back(nodes: list[dict], price: float) -> list[dict]:
@@ -199,100 +181,33 @@ def cut_back(nodes: list[dict], price: float) -> list[dict]:
     return list(kept.values())
 
 
-def _best_splits(spark, work: DataFrame, by: list[str], open_nodes: dict, groups: dict,
-                 controls: TreeControls, node_key_schema: T.StructType) -> dict:
-    """The (feature, threshold) of most gain of every open node that can be split."""
-    node_rows = []
-    for key, node in open_nodes.items():
-        g = groups[key[:-1]]
-        node_rows.append(list(key) + [node["n0"], node["n1"], g["w0"], g["w1"]])
-    node_schema = T.StructType(list(node_key_schema.fields) + [
-        T.StructField("_N0", T.LongType()), T.StructField("_N1", T.LongType()),
-        T.StructField("_w0", T.DoubleType()), T.StructField("_w1", T.DoubleType())])
-    node_table = F.broadcast(spark.createDataFrame(node_rows, node_schema))
-    active = join_on_keys(work, node_table.select(*by, "_node"), [*by, "_node"])
-    hist = active.select(*by, "_node", "_y", F.posexplode("_x").alias("_f", "_v")) \
-        .groupBy(*by, "_node", "_f", "_v").agg(
-            F.count(F.when(F.col("_y") == 0, 1)).alias("c0"),
-            F.count(F.when(F.col("_y") == 1, 1)).alias("c1"))
-    consts = {tuple(r[:-4]): tuple(r[-4:]) for r in node_rows}
-    return _pick(spark, hist, by, consts, controls, node_key_schema)
-
-
-def _mass(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Total weight times entropy, elementwise, for weights a and b (0 log 0 = 0)."""
-    t = a + b
-    with np.errstate(divide="ignore", invalid="ignore"):
-        pa = np.where(a > 0, -a * np.log(np.where(a > 0, a, 1.0) / np.where(t > 0, t, 1.0)), 0.0)
-        pb = np.where(b > 0, -b * np.log(np.where(b > 0, b, 1.0) / np.where(t > 0, t, 1.0)), 0.0)
-    return np.where(t > 0, pa + pb, 0.0)
-
-
-def _pick(spark, hist: DataFrame, by: list[str], consts: dict, controls: TreeControls,
-          node_key_schema: T.StructType) -> dict:
-    """Best threshold per (group, node, feature) in one pandas pass, then per node.
-
-    Each pandas call receives one feature's distinct values in one node with
-    their class counts, so its size is bounded by distinct values, not rows.
-    """
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(consts)
-    min_bucket = controls.min_bucket
-    key_cols = [*by, "_node"]
-
-    def best_of_feature(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_v", kind="stable")
-        key = tuple(None if (isinstance(v, float) and np.isnan(v)) else
-                    (v.item() if isinstance(v, np.generic) else v)
-                    for v in pdf[key_cols].iloc[0])
-        n0, n1, w0, w1 = shared.value[key]
-        l0 = pdf["c0"].to_numpy(dtype=np.int64).cumsum()[:-1]
-        l1 = pdf["c1"].to_numpy(dtype=np.int64).cumsum()[:-1]
-        values = pdf["_v"].to_numpy(dtype=float)
-        n_left = l0 + l1
-        n_right = n0 + n1 - n_left
-        wl0, wl1 = l0 * w0, l1 * w1
-        wr0, wr1 = (n0 - l0) * w0, (n1 - l1) * w1
-        wt0, wt1 = n0 * w0, n1 * w1
-        gain = _mass(np.array([wt0]), np.array([wt1]))[0] - _mass(wl0, wl1) - _mass(wr0, wr1)
-        ok = (n_left >= min_bucket) & (n_right >= min_bucket) & (gain > 1e-12 * (wt0 + wt1))
-        if not ok.any():
-            return pd.DataFrame(columns=[*key_cols, "_f", "gain", "v", "next_v"])
-        idx = np.flatnonzero(ok)
-        best = idx[np.argmax(gain[idx])]  # first maximum: the lowest value on ties
-        row = {c: pdf[c].iloc[0] for c in key_cols}
-        row.update(_f=int(pdf["_f"].iloc[0]), gain=float(gain[best]), v=float(values[best]),
-                   next_v=float(values[best + 1]))
-        return pd.DataFrame([row])
-
-    schema = T.StructType(list(node_key_schema.fields) + [
-        T.StructField("_f", T.IntegerType()), T.StructField("gain", T.DoubleType()),
-        T.StructField("v", T.DoubleType()), T.StructField("next_v", T.DoubleType())])
-    # an explicit hash placement on the group keys: the grouping needs no further
-    # shuffle, and adaptive execution cannot merge this CPU-heavy stage into few tasks
-    spread_hist = hist.repartition(spark.sparkContext.defaultParallelism, *key_cols, "_f")
-    per_feature = spread_hist.groupBy(*key_cols, "_f").applyInPandas(best_of_feature, schema)
-    best = per_feature.groupBy(*key_cols).agg(
-        F.max(F.struct(F.col("gain"), (-F.col("_f")).alias("neg_f"), F.col("v"),
-                       F.col("next_v"))).alias("b")).collect()
-    picked = {}
-    for r in best:
-        b = r["b"]
-        picked[_key(r, by) + (r["_node"],)] = (-b["neg_f"], (b["v"] + b["next_v"]) / 2.0)
-    return picked
-
-
 #: Trees are compiled into one expression when all of them hold at most this many nodes.
 MAX_COMPILED_NODES = 4000
 
 
+#: What a leaf can tell about a row: its class, its number, or its weighted share of class 1.
+LEAF_VALUES = {
+    "pred": lambda leaf: leaf["pred"],
+    "node": lambda leaf: leaf["node"],
+    "share": lambda leaf: leaf["weight1"] / (leaf["weight0"] + leaf["weight1"]),
+}
+
+
+def _complete(features: Sequence[str]) -> Column:
+    known = F.lit(True)
+    for c in features:
+        known = known & F.col(c).isNotNull()
+    return known
+
+
 def tree_prediction(features: Sequence[str], nodes: Column | None = None,
-                    depth: Column | None = None) -> Column:
-    """The leaf class of each row under its joined tree, as one JVM expression.
+                    depth: Column | None = None, value: str = "pred") -> Column:
+    """What the leaf of each row says under its joined tree, as one JVM expression.
 
     Nodes are stored sorted by node id (children of ``i`` are ``2i`` and
     ``2i + 1``); a fold over ``depth`` steps walks from the root (left when
     value <= threshold), looking each node up by its id in the node list.
+    Null if any feature is null.
     """
     nodes = F.col("nodes") if nodes is None else nodes
     depth = F.col("depth") if depth is None else depth
@@ -306,24 +221,26 @@ def tree_prediction(features: Sequence[str], nodes: Column | None = None,
 
     leaf = F.aggregate(F.sequence(F.lit(1), F.greatest(depth, F.lit(1))), F.lit(1).cast("long"),
                        step)
-    return F.element_at(nodes, F.array_position(ids, leaf).cast("int"))["pred"]
+    return F.when(_complete(features),
+                  LEAF_VALUES[value](F.element_at(nodes, F.array_position(ids, leaf).cast("int"))))
 
 
-def _subtree_expression(nodes: dict, node_id: int, features: Sequence[str]) -> Column:
+def _subtree_expression(nodes: dict, node_id: int, features: Sequence[str], value: str) -> Column:
     n = nodes[node_id]
     if n["is_leaf"]:
-        return F.lit(int(n["pred"]))
-    value = F.col(features[int(n["feature"])]).cast("double")
-    return F.when(value <= F.lit(float(n["threshold"])),
-                  _subtree_expression(nodes, 2 * node_id, features)) \
-        .otherwise(_subtree_expression(nodes, 2 * node_id + 1, features))
+        return F.lit(LEAF_VALUES[value](n))
+    x = F.col(features[int(n["feature"])]).cast("double")
+    return F.when(x <= F.lit(float(n["threshold"])),
+                  _subtree_expression(nodes, 2 * node_id, features, value)) \
+        .otherwise(_subtree_expression(nodes, 2 * node_id + 1, features, value))
 
 
-def compiled_prediction(trees: list, by: Sequence[str], features: Sequence[str]) -> Column:
+def compiled_prediction(trees: list, by: Sequence[str], features: Sequence[str],
+                        value: str = "pred") -> Column:
     """All groups' trees as one nested CASE expression on the group key.
 
-    Rows of a group without a tree get null.  The expression is compiled into
-    the scan's generated code, so scoring needs no join and no Python.
+    Rows of a group without a tree get null, and so do rows with a null feature.  The expression
+    is compiled into the scan's generated code, so scoring needs no join and no Python.
     """
     out = None
     for row in trees:
@@ -331,27 +248,28 @@ def compiled_prediction(trees: list, by: Sequence[str], features: Sequence[str])
         for b in by:
             match = match & F.col(b).eqNullSafe(F.lit(row[b]))
         nodes = {int(n["node"]): n for n in row["nodes"]}
-        expr = _subtree_expression(nodes, 1, features)
+        expr = _subtree_expression(nodes, 1, features, value)
         out = F.when(match, expr) if out is None else out.when(match, expr)
-    return out if out is not None else F.lit(None).cast("int")
+    return F.when(_complete(features), out) if out is not None else F.lit(None).cast("int")
 
 
 def score_trees(rows: DataFrame, models: DataFrame, by: Sequence[str], features: Sequence[str],
-                name: str = "pred_label") -> DataFrame:
+                name: str = "pred_label", value: str = "pred") -> DataFrame:
     """Score each row with its own group's tree; rows of groups without a tree drop out.
 
-    Small model sets (at most :data:`MAX_COMPILED_NODES` nodes in all) are
-    compiled into one expression; larger ones are joined to the rows and
-    walked node by node.
+    ``value`` is what to return of each row's leaf (see :data:`LEAF_VALUES`); it is null for a row
+    with a null feature.  Small model sets (at most :data:`MAX_COMPILED_NODES` nodes in all) are
+    compiled into one expression; larger ones are joined to the rows and walked node by node.
     """
     by = list(by)
+    kind = {"pred": "int", "node": "long", "share": "double"}[value]
     total = models.agg(F.sum("n_nodes")).first()[0] or 0
     if total <= MAX_COMPILED_NODES:
         trees = models.select(*by, "nodes").collect()
         keys = F.broadcast(models.select(*by))
         kept = join_on_keys(rows, keys, by, "left_semi") if by else rows
-        return kept.withColumn(name, compiled_prediction(trees, by, features).cast("int"))
+        return kept.withColumn(name, compiled_prediction(trees, by, features, value).cast(kind))
     trees = models.select(*by, "nodes", F.col("depth").alias("_depth"))
     joined = join_on_keys(rows, trees, by)
-    return joined.withColumn(name, tree_prediction(features, F.col("nodes"), F.col("_depth"))) \
+    return joined.withColumn(name, tree_prediction(features, F.col("nodes"), F.col("_depth"), value).cast(kind)) \
         .drop("nodes", "_depth")
