@@ -1,200 +1,292 @@
-"""Random forests: MLlib training, forests stored as node rows, hard-vote scoring.
-
-Training uses MLlib's ``RandomForestClassifier`` (bootstrap samples of
-``subsample`` times the rows, ``features_per_node`` candidate features per
-split, Gini impurity, unpruned up to ``max_depth``).  MLlib's saved node
-table is read back with Spark and regrouped into one row per tree holding
-flat node arrays, so forests are ordinary rows that round-trip through
-Parquet.
-
-Scoring is a majority vote of the trees' leaf classes, ties to the lowest
-label (MLlib itself averages class probabilities instead).  The node arrays
-are broadcast once, after checking their size, and every Arrow batch of
-rows walks all trees with vectorized NumPy indexing; votes for several
-forest sizes (prefixes of the tree list) come out of the same pass.
+"""Random forests: own draws of rows per tree, unpruned trees, votes summed by Spark.
+
+Every tree learns from its own draw of the training rows with replacement, and how often
+each tree drew each row is stored beside the row.  So a stored forest can also be judged
+on the rows that its trees never saw.  Trees have no limit of depth, and thresholds lie
+between any two observed values.
+
+Forests are rows, one per *piece* of a tree (see :mod:`tablefit.operators.growing`).  To score
+a table, bounded blocks of rows meet bounded blocks of trees in Spark tasks, and the votes
+of all blocks are added up.  Neither the forest nor the table has to fit in one place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablefit.deploy import ship_package
+from tablefit.functions.resampling import BLOCK_ROWS, draws_in_block
+from tablefit.operators.growing import PATH_TYPE, GrowthRule, grow
+from tablefit.operators.ranking import random_numbering, row_number_within
 
-#: Largest forest (total nodes) that is broadcast for scoring.
-MAX_BROADCAST_NODES = 50_000_000
+#: Rows and tree nodes that one scoring task holds at a time.
+ROWS_AT_ONCE = 20_000
+NODES_AT_ONCE = 1_000_000
 
-FOREST_TREE_FIELDS = [
+FOREST_SCHEMA = T.StructType([
     T.StructField("tree_id", T.IntegerType()),
     T.StructField("n_nodes", T.IntegerType()),
+    T.StructField("path", PATH_TYPE),
     T.StructField("feature", T.ArrayType(T.IntegerType())),
     T.StructField("threshold", T.ArrayType(T.DoubleType())),
     T.StructField("left", T.ArrayType(T.IntegerType())),
     T.StructField("right", T.ArrayType(T.IntegerType())),
     T.StructField("leaf_class", T.ArrayType(T.IntegerType())),
-]
+    T.StructField("gain", T.ArrayType(T.DoubleType())),
+])
 
 
-def fit_forest(train: DataFrame, label: str, features: Sequence[str], n_trees: int, seed: int,
-               path: str, max_depth: int = 30, subsample: float = 0.63,
-               features_per_node: int = 7, max_bins: int = 32, label_offset: int = 1):
-    """Train a forest with MLlib and save it under ``path``; returns the model.
+def draw_rows(train: DataFrame, key: str, n_trees: int, seed: int, subsample: float = 0.63) -> DataFrame:
+    """``train`` with ``in_trees`` and ``times``: the trees that drew each row, and how often.
 
-    Labels are shifted by ``label_offset`` to MLlib's 0-based classes.
+    Each tree draws ``subsample`` times as many rows as there are, with replacement.  ``key`` must
+    be unique; with the seed it fixes the draws, however the rows are partitioned.
     """
-    assembled = VectorAssembler(inputCols=list(features), outputCol="_features") \
-        .transform(train).select((F.col(label) - label_offset).cast("double").alias("_label"),
-                                 "_features")
-    forest = RandomForestClassifier(
-        labelCol="_label", featuresCol="_features", numTrees=n_trees, maxDepth=max_depth,
-        subsamplingRate=subsample, bootstrap=True, featureSubsetStrategy=str(features_per_node),
-        impurity="gini", seed=seed, maxBins=max_bins, minInstancesPerNode=1,
-        cacheNodeIds=True, maxMemoryInMB=2048, checkpointInterval=10)
-    model = forest.fit(assembled)
-    model.write().overwrite().save(path)
-    return model
-
-
-def forest_tree_rows(spark: SparkSession, saved_path: str, label_offset: int = 1) -> DataFrame:
-    """One row per tree of a saved MLlib forest: node arrays indexed by node id.
-
-    ``feature`` is -1 at leaves; ``leaf_class`` is the tree's class at each
-    node in the original label coding.
+    ship_package(train.sparkSession)
+    numbered = row_number_within(train.select(key), [], [key], "_number")
+    n_rows = numbered.count()
+    n_draws = round(subsample * n_rows)
+    blocks = numbered.withColumn("_block", F.floor((F.col("_number") - 1) / BLOCK_ROWS))
+    schema = T.StructType([train.schema[key], T.StructField("in_trees", T.ArrayType(T.IntegerType())),
+                           T.StructField("times", T.ArrayType(T.LongType()))])
+
+    def draw(group: tuple, rows: pa.Table) -> pa.Table:
+        block = group[0].as_py()
+        counts = draws_in_block(seed, n_trees, block, n_rows, n_draws)
+        counts = counts[:, rows["_number"].to_numpy() - 1 - block * BLOCK_ROWS].T
+        row, tree = np.nonzero(counts)
+        ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(counts)))]).astype(np.int32)
+        lists = lambda values: pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
+        return pa.table({key: rows[key], "in_trees": lists(tree.astype(np.int32)),
+                         "times": lists(counts[row, tree])})
+
+    drawn = blocks.groupBy("_block").applyInArrow(draw, schema)
+    return train.join(drawn, key)
+
+
+def fit_forest(drawn: DataFrame, label: str, features: str, n_labels: int, seed: int,
+               features_per_node: int = 7, offset: int = 1, max_depth: int | None = None) -> DataFrame:
+    """The pieces of every tree that drew rows of ``drawn`` (see :func:`draw_rows`).
+
+    ``features`` is an array column, ``label`` an integer from ``offset`` on.  A node looks at
+    ``features_per_node`` features drawn at random and takes the split of least Gini impurity.
+    """
+    rows = drawn.select((F.col(label) - offset).cast("int").alias("_y"), F.col(features).alias("_x"),
+                        F.explode(F.arrays_zip("in_trees", "times")).alias("_draw")) \
+        .select(F.col("_draw.in_trees").alias("tree_id"), "_y", F.col("_draw.times").alias("_n"), "_x",
+                F.array(*[F.lit(1.0)] * n_labels).alias("_w"), F.lit(0.0).alias("_price"))
+    rule = GrowthRule(n_labels, "gini", 2, 1, max_depth, features_per_node, None, seed)
+    held = lambda node: F.slice("counts", node * n_labels + 1, F.lit(n_labels))
+    majority = F.transform("feature", lambda _, node: (
+        F.array_position(held(node), F.array_max(held(node))) - 1 + offset).cast("int"))
+    return grow(rows, ["tree_id"], rule).withColumn("leaf_class", majority) \
+        .withColumn("n_nodes", F.size("feature")).select(*FOREST_SCHEMA.names)
+
+
+def _piece_votes(piece: dict, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of ``x`` that belong to a piece, and the class of the leaf each reaches."""
+    rows = np.arange(len(x))
+    for step in piece["path"]:
+        right = x[rows, step["feature"]] > step["threshold"]
+        rows = rows[right == step["right"]]
+    node = np.zeros(len(rows), dtype=np.int64)
+    moving = np.arange(len(rows))
+    while len(moving):
+        at = node[moving]
+        feature = piece["feature"][at]
+        moving, at, feature = moving[feature >= 0], at[feature >= 0], feature[feature >= 0]
+        right = x[rows[moving], feature] > piece["threshold"][at]
+        node[moving] = np.where(right, piece["right"][at], piece["left"][at])
+    return rows, piece["leaf_class"][node]
+
+
+def _pieces(table: pa.Table) -> list[dict]:
+    """The pieces of an Arrow table as dicts of arrays."""
+    lists = {name: table[name] for name in ("feature", "threshold", "left", "right", "leaf_class")}
+    return [{"tree_id": tree.as_py(), "path": path.as_py(),
+             **{name: column[i].values.to_numpy(zero_copy_only=False) for name, column in lists.items()}}
+            for i, (tree, path) in enumerate(zip(table["tree_id"], table["path"], strict=True))]
+
+
+def _matrix(rows: pa.Table, name: str) -> np.ndarray:
+    return rows[name].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
+
+
+def _drew(rows: pa.Table) -> np.ndarray:
+    """``tree * n + row`` of every draw in order, to look up whether a tree drew a row."""
+    trees = rows["in_trees"].combine_chunks()
+    row = np.repeat(np.arange(rows.num_rows), trees.value_lengths().fill_null(0).to_numpy())
+    return np.sort(trees.flatten().to_numpy().astype(np.int64) * rows.num_rows + row)
+
+
+def unseen_by(tree: int, rows: np.ndarray, n_rows: int, drew: np.ndarray) -> np.ndarray:
+    """Which of ``rows`` the tree didn't draw."""
+    codes = tree * n_rows + rows
+    at = np.minimum(np.searchsorted(drew, codes), max(0, len(drew) - 1))
+    return drew[at] != codes if len(drew) else np.ones(len(rows), dtype=bool)
+
+
+def meet(rows: DataFrame, trees: DataFrame, judge, schema: T.StructType) -> DataFrame:
+    """``judge(rows, pieces)`` for every block of rows with every block of trees.
+
+    ``judge`` gets an Arrow table and a list of pieces, and returns an Arrow table.
+    """
+    ship_package(rows.sparkSession)
+    n_rows = rows.count()
+    n_nodes = trees.agg(F.sum("n_nodes")).first()[0] or 0
+    row_blocks, tree_blocks = max(1, -(-n_rows // ROWS_AT_ONCE)), max(1, -(-n_nodes // NODES_AT_ONCE))
+    of_row = F.pmod(F.xxhash64(*rows.columns), F.lit(row_blocks)).cast("int")
+    of_tree = F.pmod(F.xxhash64("tree_id", "path"), F.lit(tree_blocks)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    left = rows.withColumn("_rows", of_row).withColumn("_trees", every(tree_blocks))
+    right = trees.withColumn("_trees", of_tree).withColumn("_rows", every(row_blocks))
+
+    def both(held: pa.Table, pieces: pa.Table) -> pa.Table:
+        if not held.num_rows:
+            return pa.Table.from_pylist([], schema=empty)
+        return judge(held, _pieces(pieces))
+
+    empty = pa.schema([(f.name, {"long": pa.int64(), "integer": pa.int32(), "array": pa.list_(pa.int64())}
+                        [f.dataType.typeName()]) for f in schema])
+    tasks = row_blocks * tree_blocks
+    deal = lambda table: table.repartition(tasks, "_rows", "_trees").groupBy("_rows", "_trees")
+    return deal(left).cogroup(deal(right)).applyInArrow(both, schema)
+
+
+def count_votes(rows: DataFrame, key: str, features: str, trees: DataFrame, sizes: Sequence[int],
+                n_labels: int, offset: int = 1, unseen: bool = False) -> DataFrame:
+    """``key`` and ``votes``: for each forest size, the number of its trees for each class.
+
+    The forest of ``s`` trees is the first ``s`` of them.  With ``unseen``, a tree has no vote on the
+    rows that it drew, which ``in_trees`` lists.
     """
-    nodes = spark.read.parquet(f"{saved_path}/data").select(
-        "treeID", F.col("nodeData.id").alias("id"),
-        F.when(F.col("nodeData.leftChild") >= 0, F.col("nodeData.split.featureIndex"))
-        .otherwise(F.lit(-1)).alias("feature"),
-        F.when(F.col("nodeData.leftChild") >= 0,
-               F.element_at("nodeData.split.leftCategoriesOrThreshold", 1)).alias("threshold"),
-        F.col("nodeData.leftChild").alias("left"), F.col("nodeData.rightChild").alias("right"),
-        (F.col("nodeData.prediction") + label_offset).cast("int").alias("leaf_class"))
-    grouped = nodes.groupBy("treeID").agg(
-        F.array_sort(F.collect_list(F.struct("id", "feature", "threshold", "left", "right",
-                                             "leaf_class"))).alias("n"))
-    return grouped.select(
-        F.col("treeID").cast("int").alias("tree_id"), F.size("n").cast("int").alias("n_nodes"),
-        F.col("n")["feature"].alias("feature"), F.col("n")["threshold"].alias("threshold"),
-        F.col("n")["left"].alias("left"), F.col("n")["right"].alias("right"),
-        F.col("n")["leaf_class"].alias("leaf_class"))
-
-
-def _load_forest(trees: DataFrame) -> list[tuple[np.ndarray, ...]]:
-    total = trees.agg(F.sum("n_nodes")).first()[0] or 0
-    if total > MAX_BROADCAST_NODES:
-        raise ValueError(f"forest has {total} nodes, more than the {MAX_BROADCAST_NODES} "
-                         "that may be broadcast for scoring")
-    out = []
-    for r in trees.orderBy("tree_id").collect():
-        thr = np.array([np.nan if t is None else t for t in r["threshold"]], dtype=float)
-        out.append((np.array(r["feature"], dtype=np.int64), thr,
-                    np.array(r["left"], dtype=np.int64), np.array(r["right"], dtype=np.int64),
-                    np.array(r["leaf_class"], dtype=np.int64)))
-    return out
-
-
-def _tree_classes(forest, x: np.ndarray) -> np.ndarray:
-    """Leaf class of every row under every tree: shape (rows, trees)."""
-    out = np.empty((x.shape[0], len(forest)), dtype=np.int64)
-    rows = np.arange(x.shape[0])
-    for t, (feat, thr, left, right, cls) in enumerate(forest):
-        idx = np.zeros(x.shape[0], dtype=np.int64)
-        while True:
-            f = feat[idx]
-            inner = f >= 0
-            if not inner.any():
-                break
-            go_left = x[rows, np.where(inner, f, 0)] <= thr[idx]
-            idx = np.where(inner, np.where(go_left, left[idx], right[idx]), idx)
-        out[:, t] = cls[idx]
-    return out
-
-
-def majority_vote(classes: np.ndarray, n_labels: int, offset: int) -> np.ndarray:
-    """Most frequent class per row, ties to the lowest label."""
-    counts = np.zeros((classes.shape[0], n_labels), dtype=np.int64)
-    for k in range(n_labels):
-        counts[:, k] = (classes == k + offset).sum(axis=1)
-    return counts.argmax(axis=1) + offset
-
-
-def vote_by_forest_size(df: DataFrame, features_col: str, trees: DataFrame,
-                        sizes: Sequence[int], n_labels: int, offset: int = 1,
-                        name: str = "votes") -> DataFrame:
-    """Add ``name``: the majority-vote class of the first ``s`` trees for each size ``s``."""
-    spark = df.sparkSession
-    ship_package(spark)
-    forest = spark.sparkContext.broadcast(_load_forest(trees))
     sizes = list(sizes)
+    schema = T.StructType([rows.schema[key], T.StructField("votes", T.ArrayType(T.LongType()))])
+
+    def judge(held: pa.Table, pieces: list[dict]) -> pa.Table:
+        x, n = _matrix(held, "_x"), held.num_rows
+        votes = np.zeros((n, len(sizes), n_labels), dtype=np.int64)
+        drew = _drew(held) if unseen else None
+        for piece in pieces:
+            found, classes = _piece_votes(piece, x)
+            if unseen:
+                free = unseen_by(piece["tree_id"], found, n, drew)
+                found, classes = found[free], classes[free]
+            for i, size in enumerate(sizes):
+                if piece["tree_id"] < size:
+                    votes[found, i, classes - offset] += 1
+        width = len(sizes) * n_labels
+        return pa.table({key: held[key], "votes": pa.ListArray.from_arrays(
+            pa.array(np.arange(n + 1, dtype=np.int32) * width), pa.array(votes.ravel()))})
+
+    columns = [key, F.col(features).cast("array<double>").alias("_x"), *(["in_trees"] if unseen else [])]
+    partial = meet(rows.select(*columns), trees.where(F.col("tree_id") < max(sizes)), judge, schema)
+    sums = [F.sum(F.get("votes", F.lit(i))) for i in range(len(sizes) * n_labels)]
+    return partial.groupBy(key).agg(F.array(*sums).alias("votes"))
+
+
+def winner(votes: Column, offset: int = 1) -> Column:
+    """The class with most votes, ties to the lowest; null without any vote."""
+    most = F.array_max(votes)
+    return F.when(most > 0, F.array_position(votes, most) - 1 + offset).cast("int")
+
+
+def vote_by_forest_size(rows: DataFrame, key: str, features: str, trees: DataFrame, sizes: Sequence[int],
+                        n_labels: int, offset: int = 1, unseen: bool = False) -> DataFrame:
+    """``key``, ``n_trees`` and ``pred_label``, the majority vote of each forest size."""
+    votes = count_votes(rows, key, features, trees, sizes, n_labels, offset, unseen)
+    per_size = F.explode(F.array(*[F.struct(
+        F.lit(size).alias("n_trees"),
+        winner(F.slice("votes", i * n_labels + 1, n_labels), offset).alias("pred_label"))
+        for i, size in enumerate(sizes)]))
+    return votes.select(key, per_size.alias("_size")).select(key, "_size.*")
+
 
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def vote(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        trees_local = forest.value
-        for feats in batches:
-            if len(feats) == 0:
-                yield pd.Series([], dtype=object)
-                continue
-            x = np.stack(feats.to_numpy()).astype(float)
-            classes = _tree_classes(trees_local, x)
-            per_size = [majority_vote(classes[:, :s], n_labels, offset) for s in sizes]
-            yield pd.Series([list(map(int, v)) for v in np.stack(per_size, axis=1)])
-
-    return df.withColumn(name, vote(F.col(features_col)))
-
-
-def permutation_importance(df: DataFrame, features_col: str, label_col: str, trees: DataFrame,
-                           features: Sequence[str], n_labels: int, offset: int = 1,
-                           seed: int = 0) -> DataFrame:
-    """Accuracy lost by the forest's majority vote when one feature is shuffled.
-
-    Each Arrow batch is scored as is and once per feature with that
-    feature's values shuffled among the batch's rows; Spark sums the
-    per-batch counts.  Returns ``feature_index`` (1-based), ``n_rows``,
-    ``accuracy`` and ``accuracy_decrease``.
+def shuffled_partners(rows: DataFrame, key: str, features: str, n_features: int, seed: int) -> DataFrame:
+    """``rows`` with ``_z``: for each feature, its value in another row chosen at random.
+
+    All rows stand in one random order, fixed by ``seed`` and ``key``; feature ``j`` comes from the row
+    a random distance further on, the first following the last.  So each feature's values are
+    shuffled over the whole table, alike on any partitioning.
+    """
+    placed = random_numbering(rows, key, seed, "_place").checkpoint(eager=True)
+    n = placed.count()
+    shifts = np.random.default_rng(seed).integers(1, max(2, n), n_features).tolist()
+    values = placed.select("_place", F.posexplode(F.col(features).cast("array<double>")).alias("_j", "_v"))
+    shift = F.get(F.array(*[F.lit(s) for s in shifts]), F.col("_j"))
+    target = F.pmod(F.col("_place") - 1 + shift, F.lit(max(n, 1))) + 1
+    partners = values.groupBy(target.alias("_place")) \
+        .agg(F.transform(F.sort_array(F.collect_list(F.struct("_j", "_v"))), lambda p: p["_v"]).alias("_z"))
+    return placed.join(partners, "_place").drop("_place")
+
+
+def permutation_importance(rows: DataFrame, key: str, features: str, label: str, trees: DataFrame,
+                           n_features: int, seed: int = 0) -> DataFrame:
+    """What each tree's votes on unseen rows lose when one feature's values are shuffled.
+
+    ``rows`` has ``in_trees``; a tree votes on the rows that it didn't draw, each vote by itself.
+    Returns, for each value of ``label`` and each ``feature_index`` from 1, ``n_votes``, ``n_right`` and
+    ``n_right_shuffled``.  Labels are integers.
     """
-    spark = df.sparkSession
-    ship_package(spark)
-    forest = spark.sparkContext.broadcast(_load_forest(trees))
-    p = len(features)
-
-    def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        trees_local = forest.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.stack(pdf[features_col].to_numpy()).astype(float)
-            y = pdf[label_col].to_numpy()
-            rng = np.random.default_rng([seed, int(y.size), int(x[0].sum()) % (2**31)])
-            vote = majority_vote(_tree_classes(trees_local, x), n_labels, offset)
-            correct = [int((vote == y).sum())]
-            for j in range(p):
-                shuffled = x.copy()
-                shuffled[:, j] = rng.permutation(shuffled[:, j])
-                vote_j = majority_vote(_tree_classes(trees_local, shuffled), n_labels, offset)
-                correct.append(int((vote_j == y).sum()))
-            yield pd.DataFrame({"_n": [len(y)], "_correct": [correct]})
-
-    partial = df.select(features_col, label_col).mapInPandas(
-        counts, "_n long, _correct array<long>")
-    per_feature = partial.select("_n", F.posexplode("_correct").alias("_pos", "_c")) \
-        .groupBy("_pos").agg(F.sum("_c").alias("_c"), F.sum("_n").alias("n_rows"))
-    base = per_feature.filter(F.col("_pos") == 0).select(
-        (F.col("_c") / F.col("n_rows")).alias("_base"))
-    return per_feature.filter(F.col("_pos") > 0).crossJoin(base).select(
-        F.col("_pos").cast("int").alias("feature_index"), "n_rows",
-        (F.col("_c") / F.col("n_rows")).alias("accuracy"),
-        (F.col("_base") - F.col("_c") / F.col("n_rows")).alias("accuracy_decrease"))
-
-
-def importance_rows(spark: SparkSession, model, features: Sequence[str]) -> DataFrame:
-    """Impurity-based importance of each feature (normalized to sum to 1)."""
-    values = model.featureImportances.toArray().tolist()
-    rows = [(i + 1, f, float(v)) for i, (f, v) in enumerate(zip(features, values))]
-    return spark.createDataFrame(rows, "feature_index INT, feature STRING, importance DOUBLE")
+    partnered = shuffled_partners(rows, key, features, n_features, seed)
+    schema = T.StructType([T.StructField(name, T.LongType()) for name in
+                           ("label", "feature_index", "n_votes", "n_right", "n_right_shuffled")])
+
+    def judge(held: pa.Table, pieces: list[dict]) -> pa.Table:
+        x, z, y, n = _matrix(held, "_x"), _matrix(held, "_z"), held["_label"].to_numpy(), held.num_rows
+        labels, of_label = np.unique(y, return_inverse=True)
+        drew = _drew(held)
+        votes, right = np.zeros(len(labels), dtype=np.int64), np.zeros(len(labels), dtype=np.int64)
+        lost = np.zeros((len(labels), n_features), dtype=np.int64)
+
+        def tally(piece: dict, values: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            found, classes = _piece_votes(piece, values)
+            found = among[found]
+            free = unseen_by(piece["tree_id"], found, n, drew)
+            return found[free], (classes == y[found])[free]
+
+        everyone = np.arange(n)
+        for piece in pieces:
+            found, hit = tally(piece, x, everyone)
+            votes += np.bincount(of_label[found], minlength=len(labels))
+            base = np.bincount(of_label[found[hit]], minlength=len(labels))
+            right += base
+            used = {step["feature"] for step in piece["path"]}
+            # rows may leave or enter a piece only through a feature on its path
+            for j in sorted(used | set(piece["feature"][piece["feature"] >= 0].tolist())):
+                among = everyone if j in used else found
+                changed = x[among]
+                changed[:, j] = z[among, j]
+                other, still = tally(piece, changed, among)
+                lost[:, j] += base - np.bincount(of_label[other[still]], minlength=len(labels))
+        cells = [(int(label), j + 1, int(votes[i]), int(right[i]), int(right[i] - lost[i, j]))
+                 for i, label in enumerate(labels) for j in range(n_features)]
+        return pa.table({name: pa.array(column, type=pa.int64())
+                         for name, column in zip(schema.names, zip(*cells, strict=True), strict=True)})
+
+    ready = partnered.select(key, F.col(features).cast("array<double>").alias("_x"), "_z", "in_trees",
+                             F.col(label).cast("long").alias("_label"))
+    return meet(ready, trees, judge, schema).groupBy("label", "feature_index") \
+        .agg(*[F.sum(name).alias(name) for name in ("n_votes", "n_right", "n_right_shuffled")])
+
+
+def impurity_importance(trees: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The share of all impurity taken away by each feature's splits."""
+    inner = trees.select(F.explode(F.arrays_zip("feature", "gain")).alias("_s")) \
+        .where("_s.feature >= 0").select("_s.feature", "_s.gain")
+    # a split above the pieces belongs to the piece that lies leftmost below it
+    steps = F.filter("path", lambda step, i: ~F.exists(F.slice("path", i + 1, F.size("path")), lambda s: s["right"]))
+    above = trees.select(F.explode(steps).alias("_s")).select("_s.feature", "_s.gain")
+    sums = inner.unionAll(above).groupBy("feature").agg(F.sum("gain").alias("_gain"))
+    total = sums.agg(F.sum("_gain").alias("_all"))
+    names = trees.sparkSession.createDataFrame(list(enumerate(features)), "_i int, feature string")
+    shares = sums.crossJoin(F.broadcast(total)).select(F.col("feature").alias("_f"),
+                                                       (F.col("_gain") / F.col("_all")).alias("_share"))
+    return names.join(shares, F.col("_i") == F.col("_f"), "left").select(
+        (F.col("_i") + 1).alias("feature_index"), "feature", F.coalesce("_share", F.lit(0.0)).alias("importance"))

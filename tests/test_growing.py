@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tablefit.functions.resampling import BLOCK_ROWS, draws_in_block
-from tablefit.operators import growing
+from tablefit.operators import forest, growing
 from tablefit.operators.tree import fit_weighted_trees
 from tests.test_tree import _planted
 
@@ -32,3 +32,29 @@ def test_draws_fall_evenly_and_add_up():
     assert abs(drawn[:, -100:].mean() / (5000 / n) - 1) < 0.1
     assert (draws_in_block(3, 40, 1, n, 5000) == blocks[1]).all()
     assert draws_in_block(1, 2, 0, 1, 7).tolist() == [[7], [7]]
+
+
+def test_votes_of_trees_in_pieces(spark, monkeypatch):
+    """Trees cut into pieces, and blocks of rows and trees, give each row one vote per tree."""
+    draws = np.random.default_rng(2)
+    x = draws.integers(0, 30, (400, 3)).astype(float)
+    rows = [(i, int(1 + (a > b) + (c > 20)), [a, b, c]) for i, (a, b, c) in enumerate(x.tolist())]
+    df = spark.createDataFrame(rows, "id long, y int, x array<double>")
+    drawn = forest.draw_rows(df, "id", 6, seed=3).checkpoint()
+    for name, value in (("ROWS_AT_ONCE", 150), ("NODES_AT_ONCE", 60)):
+        monkeypatch.setattr(forest, name, value)
+    monkeypatch.setattr(growing, "ROWS_AT_ONCE", 80)
+    trees = forest.fit_forest(drawn, "y", "x", 3, seed=3, features_per_node=2).checkpoint()
+    assert trees.count() > 12
+    votes = {r["id"]: r["votes"] for r in forest.count_votes(drawn, "id", "x", trees, [2, 6], 3).collect()}
+    unseen = {r["id"]: r["votes"] for r in
+              forest.count_votes(drawn, "id", "x", trees, [2, 6], 3, unseen=True).collect()}
+    for r in drawn.collect():
+        all_votes, free = votes[r["id"]], unseen[r["id"]]
+        assert sum(all_votes[:3]) == 2 and sum(all_votes[3:]) == 6
+        assert sum(free[3:]) == 6 - len(r["in_trees"])
+        # a tree knows the rows that it drew
+        seen = [a - f for a, f in zip(all_votes[3:], free[3:], strict=True)]
+        assert seen[r["y"] - 1] == len(r["in_trees"])
+    shares = forest.impurity_importance(trees, ["a", "b", "c"]).collect()
+    assert sum(r["importance"] for r in shares) == pytest.approx(1)
