@@ -304,7 +304,7 @@ def coefficient_table(models: DataFrame, keys: Sequence[str] = (),
     return models.select(*keys, *extra, F.inline("coefficients")).drop("var", "level")
 
 
-def _values_by_name(numeric: Sequence[str], factors: Sequence[str]) -> tuple[Column, Column]:
+def values_by_name(numeric: Sequence[str], factors: Sequence[str]) -> tuple[Column, Column]:
     """A row's numeric predictors and its categorical ones, each as a map from name to value."""
     num_map = (F.create_map(*[x for c in numeric for x in (F.lit(c), F.col(c).cast("double"))])
                if numeric else F.create_map().cast("map<string,double>"))
@@ -319,7 +319,7 @@ def leverage_column(coefficients: Column, root: Column, numeric: Sequence[str],
 
     Null when a predictor is null; terms without a coefficient don't count.
     """
-    num_map, fac_map = _values_by_name(numeric, factors)
+    num_map, fac_map = values_by_name(numeric, factors)
     terms = F.transform(coefficients, lambda t: (
         F.when(t["var"].isNull(), F.lit(1.0))
         .when(t["level"].isNull(), F.element_at(num_map, t["var"]))
@@ -337,7 +337,7 @@ def predict_column(coefficients: Column, levels: Column, numeric: Sequence[str],
     data.  The prediction is null when a predictor is null or a factor value
     was not seen in training; aliased terms contribute nothing.
     """
-    num_map, fac_map = _values_by_name(numeric, factors)
+    num_map, fac_map = values_by_name(numeric, factors)
 
     def term_value(acc, t):
         est = F.coalesce(t["estimate"], F.lit(0.0))

@@ -200,19 +200,14 @@ def _complete(features: Sequence[str]) -> Column:
     return known
 
 
-def tree_prediction(features: Sequence[str], nodes: Column | None = None,
-                    depth: Column | None = None, value: str = "pred") -> Column:
-    """What the leaf of each row says under its joined tree, as one JVM expression.
+def walk_tree(x: Column, nodes: Column, depth: Column) -> Column:
+    """The leaf that the features ``x`` (an array) reach, as one JVM expression.
 
     Nodes are stored sorted by node id (children of ``i`` are ``2i`` and
     ``2i + 1``); a fold over ``depth`` steps walks from the root (left when
     value <= threshold), looking each node up by its id in the node list.
-    Null if any feature is null.
     """
-    nodes = F.col("nodes") if nodes is None else nodes
-    depth = F.col("depth") if depth is None else depth
     ids = F.transform(nodes, lambda n: n["node"])
-    x = F.array(*[F.col(c).cast("double") for c in features])
 
     def step(node, _):
         t = F.element_at(nodes, F.array_position(ids, node).cast("int"))
@@ -221,8 +216,13 @@ def tree_prediction(features: Sequence[str], nodes: Column | None = None,
 
     leaf = F.aggregate(F.sequence(F.lit(1), F.greatest(depth, F.lit(1))), F.lit(1).cast("long"),
                        step)
-    return F.when(_complete(features),
-                  LEAF_VALUES[value](F.element_at(nodes, F.array_position(ids, leaf).cast("int"))))
+    return F.element_at(nodes, F.array_position(ids, leaf).cast("int"))
+
+
+def tree_prediction(features: Sequence[str], nodes: Column, depth: Column, value: str = "pred") -> Column:
+    """What the leaf of each row says under its joined tree; null if any feature is null."""
+    x = F.array(*[F.col(c).cast("double") for c in features])
+    return F.when(_complete(features), LEAF_VALUES[value](walk_tree(x, nodes, depth)))
 
 
 def _subtree_expression(nodes: dict, node_id: int, features: Sequence[str], value: str) -> Column:

@@ -7,11 +7,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefit.operators.linear import Design, coefficient_table, complete_cases, fit_linear
+from tablefit.operators.linear import (Design, coefficient_table, complete_cases, fit_linear,
+                                       values_by_name)
+from tablefit.operators.forest import draw_rows, fit_forest
+from tablefit.operators.logistic import fit_logistic
 from tablefit.operators.ranking import bernoulli_split
-from tablefit.operators.registry import (append_model, coefficient_rows, load_registry,
-                                         model_sizes, registry_rows_from_linear,
-                                         score_with_models)
+from tablefit.operators.registry import (append_model, coefficient_rows, encoded, encoded_names,
+                                         load_registry, model_sizes, registry_rows_from_forest,
+                                         registry_rows_from_linear, registry_rows_from_logistic,
+                                         registry_rows_from_ridge, registry_rows_from_tree,
+                                         score_with_models, with_levels)
+from tablefit.operators.ridge import fit_ridge_path, ridge_models
+from tablefit.operators.tree import fit_weighted_trees
 from tablefit.sources.storage import overwrite, resolve_store, table_path
 from tablefit.sources.tables import read_table
 
@@ -164,6 +171,49 @@ def score_with_every_model(spark: SparkSession, data_dir: str, n_models: int = 2
     return scored.select("patientid", "model_id", "predicted")
 
 
+#: Shape of the registered forest: a depth limit keeps it to one row.
+FOREST_TREES, FOREST_DEPTH, FOREST_SEED = 25, 10, 11
+
+
+def register_every_kind(spark: SparkSession, train: DataFrame, registry: str) -> None:
+    """Fit a model of each kind on the complete stays of ``train`` and append them to the registry.
+
+    Linear and ridge models tell the infection cost; the others whether the patient comes back.
+    """
+    returned = "readmitted"
+    known = complete_cases(train, [*NUMERIC, *FACTORS])
+    fit_and_register(spark, known, registry)
+    levels = {c: sorted(r[0] for r in known.select(c).distinct().collect()) for c in FACTORS}
+    names = encoded_names(NUMERIC, levels)
+    numbers, texts = values_by_name(NUMERIC, FACTORS)
+    kept = F.array(*[F.struct(F.lit(c).alias("var"), F.array(*[F.lit(v) for v in held]).alias("levels"))
+                     for c, held in levels.items()])
+    x = encoded(F.array(*[F.lit(c) for c in NUMERIC]), kept, numbers, texts)
+    # written once: four models learn from it
+    rows = known.select("patientid", LABEL, F.col(returned).cast("int").alias(returned), x.alias("_x")).checkpoint()
+    wide = rows.select("patientid", LABEL, returned, *[F.get("_x", F.lit(i)).alias(c) for i, c in enumerate(names)])
+    labelled = wide.where(F.col(returned).isNotNull())
+    ridge = ridge_models(fit_ridge_path(wide, LABEL, names), [])
+    drawn = draw_rows(rows.where(F.col(returned).isNotNull()), "patientid", FOREST_TREES, FOREST_SEED)
+    trees = fit_forest(drawn, returned, "_x", 2, FOREST_SEED, features_per_node=4, offset=0, max_depth=FOREST_DEPTH)
+    for model in (registry_rows_from_ridge(ridge, LABEL, names),
+                  registry_rows_from_logistic(fit_logistic(labelled, returned, names), names),
+                  registry_rows_from_tree(fit_weighted_trees(labelled, [], returned, names)),
+                  registry_rows_from_forest(trees, returned, names, labelled.count(), FOREST_DEPTH)):
+        append_model(spark, registry, with_levels(model, NUMERIC, levels))
+
+
+def registry_score_any_kind(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Every test stay scored by a stored model of every kind, each from its registry row alone."""
+    store = resolve_store(spark, store)
+    paths = write_split(spark, data_dir, store)
+    registry = table_path(store, "model_registry")
+    register_every_kind(spark, spark.read.parquet(paths["train"]), registry)
+    test = spark.read.parquet(paths["test"])
+    scored = score_with_models(test, load_registry(spark, registry), NUMERIC, FACTORS, keep=["patientid"])
+    return scored.select("patientid", "model_id", "kind", "predicted")
+
+
 def model_registry_coefficients(spark: SparkSession, data_dir: str, n_models: int = 2,
                                 store: str | None = None) -> DataFrame:
     """Coefficient rows of every stored model, read back from the registry."""

@@ -182,3 +182,61 @@ def test_bernoulli_split_matches_reference_sql(spark, sf01):
     got = jobs.patient_bernoulli_split(spark, sf01).toPandas()
     assert_same_rows(got, duck(jobs.BERNOULLI_SPLIT_SQL, sf01, ["patient_history"]),
                      ["patientid"], rtol=0, atol=0)
+
+
+def test_registry_scores_every_kind(spark, sf001, scratch):
+    import math
+
+    from tablefit.operators.registry import append_model, load_registry
+
+    got = jobs.registry_score_any_kind(spark, sf001, store=scratch).toPandas()
+    test = pd.read_parquet(os.path.join(scratch, "patient_test")).set_index("patientid")
+    registry = os.path.join(scratch, "model_registry")
+    models = {r["kind"]: r for r in load_registry(spark, registry).collect()}
+    assert sorted(models) == ["forest", "linear", "logistic", "ridge", "tree"]
+    assert len(got) == 5 * len(test) and got.groupby("kind").model_id.nunique().eq(1).all()
+    levels = {f["var"]: f["levels"] for f in models["tree"]["factor_levels"]}
+    for row in got.itertuples():
+        stay, model = test.loc[row.patientid], models[row.kind]
+        known = stay[jobs.NUMERIC + jobs.FACTORS].notna().all() and \
+            all(stay[c] in levels[c] for c in jobs.FACTORS)
+        if not known or (model["coefficients"] and model["coefficients"][0]["estimate"] is None):
+            assert math.isnan(row.predicted)
+            continue
+        if row.kind in ("linear", "ridge", "logistic"):
+            want = sum((c["estimate"] or 0.0) * (1.0 if c["var"] is None else float(stay[c["var"]]) if c["level"] is None
+                                                 else float(stay[c["var"]] == c["level"])) for c in model["coefficients"])
+            want = 1 / (1 + math.exp(-want)) if row.kind == "logistic" else want
+            assert math.isclose(row.predicted, want, rel_tol=1e-9, abs_tol=1e-9)
+            continue
+        x = [float(stay[c]) for c in jobs.NUMERIC] + [float(stay[c] == v) for c in jobs.FACTORS for v in levels[c][1:]]
+        if row.kind == "tree":
+            nodes, at = {n["node"]: n for n in model["nodes"]}, 1
+            while not nodes[at]["is_leaf"]:
+                at = 2 * at + (x[nodes[at]["feature"]] > nodes[at]["threshold"])
+            assert row.predicted == nodes[at]["pred"]
+        else:
+            votes = []
+            for tree in model["trees"]:
+                at = 0
+                while tree["feature"][at] >= 0:
+                    at = tree["right" if x[tree["feature"][at]] > tree["threshold"][at] else "left"][at]
+                votes.append(tree["leaf_class"][at])
+            assert row.predicted == (1 if votes.count(1) > votes.count(0) else 0)
+    # a writer that died midway leaves a hidden folder, which blocks nobody
+    os.makedirs(os.path.join(registry, "_new-dead"))
+    stored = load_registry(spark, registry)
+    assert append_model(spark, registry, stored.where("kind = 'ridge'").drop("model_id")) == 6
+    assert load_registry(spark, registry).count() == 6
+
+
+def test_writers_at_the_same_time_get_different_ids(spark, sf001, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from tablefit.operators.registry import append_model, load_registry, registry_row
+
+    registry = os.path.join(scratch, "registry")
+    row = registry_row(spark.range(1))
+    with ThreadPoolExecutor(4) as pool:
+        ids = list(pool.map(lambda _: append_model(spark, registry, row), range(8)))
+    assert sorted(ids) == list(range(1, 9)) and load_registry(spark, registry).count() == 8
