@@ -273,3 +273,29 @@ def score_trees(rows: DataFrame, models: DataFrame, by: Sequence[str], features:
     joined = join_on_keys(rows, trees, by)
     return joined.withColumn(name, tree_prediction(features, F.col("nodes"), F.col("_depth"), value).cast(kind)) \
         .drop("nodes", "_depth")
+
+
+def leaf_numbers(rows: DataFrame, trees: DataFrame, by: Sequence[str], features: Sequence[str],
+                 name: str) -> DataFrame:
+    """``rows`` with the number of the leaf that each reaches in its group's tree, for many large trees.
+
+    Children are looked up by place, so a step costs the same in a tree of any size.
+    """
+    ids = F.transform("nodes", lambda n: n["node"])
+    places = F.map_from_arrays(ids, F.transform(ids, lambda _, i: i))
+    inner = F.filter("nodes", lambda n: ~n["is_leaf"])
+    children = F.map_from_arrays(F.transform(inner, lambda n: n["node"]),
+                                 F.transform(inner, lambda n: F.element_at(places, 2 * n["node"])))
+    routes = trees.select(*by, F.col("depth").alias("_depth"), ids.alias("_ids"),
+                          F.col("nodes")["feature"].alias("_f"), F.col("nodes")["threshold"].alias("_t"),
+                          F.transform("nodes", lambda n: F.element_at(children, n["node"])).alias("_left"),
+                          F.transform("nodes", lambda n: F.when(~n["is_leaf"], F.element_at(places, 2 * n["node"] + 1)))
+                          .alias("_right"))
+    joined = join_on_keys(rows.withColumn("_x", F.array(*[F.col(c).cast("double") for c in features])), routes, by)
+
+    def step(at: Column, _: Column) -> Column:
+        right = F.get("_x", F.get("_f", at)) > F.get("_t", at)
+        return F.when(F.get("_left", at).isNull(), at).when(right, F.get("_right", at)).otherwise(F.get("_left", at))
+
+    place = F.aggregate(F.sequence(F.lit(0), "_depth"), F.lit(0), step)
+    return joined.withColumn(name, F.get("_ids", place)).select(*rows.columns, name)

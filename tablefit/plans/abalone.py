@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefit.functions.arrays import pack_columns, unpack_columns
+from tablefit.operators.bootstrap import bootstrap_linear
 from tablefit.operators.linear import Design, coefficient_table, fit_linear
 from tablefit.operators.parallel import spread
 from tablefit.sources.tables import read_table
@@ -26,6 +27,12 @@ def abalone_rings_lm(spark: SparkSession, data_dir: str) -> DataFrame:
         "term", "n_rows", "estimate", "std_error", "t_value", "p_value")
 
 
+def abalone_rings_bootstrap(spark: SparkSession, data_dir: str, n_resamples: int = 1000,
+                            seed: int = 17) -> DataFrame:
+    """Standard errors and intervals of the rings regression that assume nothing about its errors."""
+    return bootstrap_linear(read_table(spark, data_dir, "abalone"), RINGS_DESIGN, n_resamples, seed)
+
+
 def replicate(df: DataFrame, copies: int, name: str = "copy_id") -> DataFrame:
     """Every row of ``df`` once per copy numbered 1..copies.
 
