@@ -14,7 +14,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 HIDDEN = frozenset("head script style noscript template svg iframe object title".split())
 #: A start tag ends an open element of these kinds, unless one of the fences lies between.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
-        "td": ("td", "th"), "th": ("td", "th"), "option": ("option",), "body": ("head",)}
+        "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
+IN_HEAD = frozenset("head title meta link base script style noscript template".split())
 FENCES = frozenset("ul ol dl table select article section div body html".split())
 SPACE = re.compile("[\x20\x09-\x0d]+")
 
@@ -76,6 +77,8 @@ class Page(HTMLParser):
         return None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self._open[-1][0] == "head" and tag not in IN_HEAD:
+            self._pop(len(self._open) - 1)
         if tag == "br":
             self._text.append(" ")
         if tag not in INLINE:

@@ -24,8 +24,8 @@ STRETCH = re.compile(r"[^\n.;:!?]+(?:[.;:!?](?!\s|$)[^\n.;:!?]*)*")
 NOT_WORD = re.compile(r"https?://\S+|[^a-z0-9.+-]+|[.+-]+(?![a-z0-9])|(?<![a-z0-9])[.+-]+")
 #: Where a sentence ends in the tree of their words; no word is empty.
 END = ""
-#: Any word of a holder's name in that tree, and how many words a name may have.
-ANY, MOST_WORDS = "*", 30
+#: Any word of a holder's name in that tree.
+ANY = "*"
 IDENTIFIER = r"(?:DocumentRef-[\w.-]+:)?[A-Za-z0-9](?:[\w.+-]*[\w+])?"
 #: The mark of source files, with one identifier or several joined by operators.
 MARK = re.compile(rf"(?i:SPDX-License-Identifier):[ \t]*[ \t(\"']*{IDENTIFIER}"
@@ -62,22 +62,19 @@ def known() -> tuple[dict, dict[tuple[int, ...], str]]:
         rules[(*bsd, number(sentence))] = "BSD-3-Clause"
     tree: dict = {}
     for words, n in numbers.items():
-        nodes = [tree]
+        node = tree
         for word in words:
-            following = nodes[0].setdefault(word, {})
-            for node in nodes:
-                node[word] = following
-            nodes = [following]
-            while word == ANY and len(nodes) < MOST_WORDS:
-                nodes.append(nodes[-1].setdefault(ANY, {}))
-        nodes[0][END] = n
+            node = node.setdefault(word, {})
+            if word == ANY:  # a name has any number of words
+                node[ANY] = node
+        node[END] = n
     return tree, rules
 
 
-def longest_from(pieces: list[tuple[list[str], int, int]], at: int, first: int) -> tuple[int, int] | None:
+def longest_from(pieces: list[tuple[list[str], int, int, bool]], at: int, first: int) -> tuple[int, int] | None:
     """The longest known sentence from word ``first`` of piece ``at`` to the end of a piece.
 
-    Returns its number and the piece after it.
+    Returns its number and the piece after it.  A holder's name ends with its paragraph at the latest.
     """
     nodes, best = [known()[0]], None
     while at < len(pieces):
@@ -87,10 +84,14 @@ def longest_from(pieces: list[tuple[list[str], int, int]], at: int, first: int)
                 return best
         at, first = at + 1, 0
         ended = next((node for node in nodes if END in node), None)
+        if pieces[at - 1][3]:
+            nodes = [node for node in nodes if node.get(ANY) is not node]
         if ended:
             best = ended[END], at
             if len(nodes) == len(ended) == 1:
                 break
+        if not nodes:
+            break
     return best
 
 
@@ -100,10 +101,14 @@ def sentences_in(text: str) -> list[tuple[int, int, int]]:
     A sentence may run over line ends and start after other words of its line.
     """
     tree, _ = known()
-    pieces = [(words_in(m.group()), m.start(), m.end()) for m in STRETCH.finditer(text)]
+    matches = list(STRETCH.finditer(text))
+    # a blank line ends a paragraph
+    ends = [text.count("\n", a.end(), b.start()) > 1 for a, b in zip(matches, matches[1:], strict=False)]
+    pieces = [(words, m.start(), m.end(), last or not words)
+              for m, last in zip(matches, [*ends, True], strict=False) for words in [words_in(m.group())]]
     found, at = [], 0
     while at < len(pieces):
-        words, start, _ = pieces[at]
+        words, start, _, _ = pieces[at]
         best = None
         for first in range(max(1, len(words))):
             if not words or words[first] in tree:

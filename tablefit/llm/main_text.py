@@ -58,6 +58,8 @@ def looks(page: Page) -> tuple[np.ndarray, np.ndarray]:
     kinds = np.array([_KIND_OF_TAG.get(n.tag, len(TAG_KINDS) - 1) for n in nodes])
     named = np.array([_named(n.attributes.get("class"), n.attributes.get("id"),
                              n.attributes.get("role")) for n in nodes])
+    # a page has one main element, whatever it is called
+    named[(named == -1) & np.array([n.tag == "main" for n in nodes])] = 0
     x = np.zeros((len(nodes), N_LOOKS))
     x[np.arange(len(nodes)), kinds] = 1
     share = linked / np.maximum(all_below, 1)
@@ -72,10 +74,13 @@ def looks(page: Page) -> tuple[np.ndarray, np.ndarray]:
 
 @lru_cache(maxsize=10_000)
 def _named(*names: str | None) -> int:
-    """-1 if class, id or role mark surroundings, 1 if they mark the article, else 0."""
-    spaced = re.sub(r"(?<=[a-z])(?=[A-Z])", " ", " ".join(filter(None, names)))
-    words = set(re.split(r"[^a-z]+", spaced.lower()))
-    return -1 if words & AROUND else 1 if words & INSIDE else 0
+    """-1 if class, id or role mark surroundings, 1 if they mark the article, 0 for neither or both.
+
+    The last word of a name says what it names: ``main-nav`` is a menu, ``search-engines`` is no search.
+    """
+    spaced = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", " ".join(filter(None, names))).lower()
+    words = {found[-1] for name in spaced.split() if (found := re.findall("[a-z]+", name))}
+    return bool(words & INSIDE) - bool(words & AROUND)
 
 
 #: Surroundings 1, running text and tables 2, articles by tag or name 3, anything else 0.

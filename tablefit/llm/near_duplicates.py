@@ -98,7 +98,7 @@ def compare(group: pd.DataFrame, width: int, similarity: float) -> pd.DataFrame:
 
     ``root`` is the least id that a chain of links within the group reaches.
     """
-    group = group.sort_values("id", ignore_index=True)
+    group = group.drop_duplicates(["id", "text"]).sort_values("id", ignore_index=True)
     like = like_pairs(group["text"], width, similarity)
     np.fill_diagonal(like, False)
     if group["low"].iat[0] != group["high"].iat[0]:  # pairs within a block are counted elsewhere
@@ -213,10 +213,23 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame, **settings) -> DataFrame:
-    """``docs`` with one document, the one of least id, of each class of near-duplicates.
+    """``docs`` with one row, of least ``doc_id``, of each class of near-duplicates.
 
-    Takes the settings of :func:`near_duplicates`.
+    Takes the settings of :func:`near_duplicates`.  Rows are told apart by id and text, so rows of one
+    id with different texts are judged each by itself, and of rows equal in both one stays.
+    A row without an id comes after all others.
     """
-    spare = near_duplicates(docs, **settings).where("class_id != doc_id") \
-        .select(F.col("doc_id").alias("_spare"))
-    return docs.join(spare, docs["doc_id"] == spare["_spare"], "left_anti")
+    key = F.xxhash64("doc_id", "text")
+    keyed = docs.select("doc_id", "text", key.alias("_key"))
+    found = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), **settings) \
+        .where("n_links > 0").select(F.col("doc_id").alias("_key"), "class_id").distinct().checkpoint(eager=True)
+    ids = keyed.select(F.col("_key").alias("_of"), "doc_id").join(found, F.col("_of") == F.col("_key"))
+    least = ids.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key")).alias("_first")) \
+        .select(F.col("class_id").alias("_class"), F.col("_first._key").alias("_stays"))
+    spare = found.join(least, F.col("class_id") == F.col("_class")).where("_key != _stays") \
+        .select(F.col("_key").alias("_spare"))
+    left = docs.withColumn("_row_key", key).join(spare, F.col("_row_key") == F.col("_spare"), "left_anti")
+    # rows equal in id and text, of which there are none where ids are unique
+    repeated = keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_key")
+    again = left.join(repeated, F.col("_row_key") == F.col("_key"), "left_semi").dropDuplicates(["_row_key"])
+    return left.join(repeated, F.col("_row_key") == F.col("_key"), "left_anti").unionByName(again).drop("_row_key")

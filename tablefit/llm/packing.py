@@ -8,6 +8,7 @@ the pieces then take their places in parallel.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
@@ -39,14 +40,18 @@ def _encoders(ranks_file: str):
 
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return [tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    with open(ranks_file.removesuffix("tiktoken") + "json", encoding="utf-8") as vocabulary:
+        marks = {token["content"]: token["id"] for token in json.load(vocabulary)["added_tokens"]}
+    return [tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens=marks)
             for name, pattern in (("spaced", SPLIT), ("single", SPLIT_SINGLE_SPACED))]
 
 
 def token_ids(text: str | None, ranks_file: str) -> np.ndarray:
-    """Ids of ``text`` and the id that ends a document; special tokens are plain text."""
+    """Ids of ``text`` and the id that ends a document; marks like ``<|endoftext|>`` have their own ids."""
     spaced, single = _encoders(ranks_file)
-    ids = (spaced if TWO_SPACES.search(text or "") else single).encode_ordinary(text or "")
+    encoder, text = (spaced if TWO_SPACES.search(text or "") else single), text or ""
+    marked = any(mark in text for mark in encoder.special_tokens_set)
+    ids = encoder.encode(text, allowed_special="all") if marked else encoder.encode_ordinary(text)
     return np.array([*ids, END_OF_DOCUMENT], dtype="<u4")
 
 

@@ -34,9 +34,10 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 LEAST_ASSIGNED = 12
 
 STRING = r"\"(?:[^\"\\\n]|\\.)*\"|'(?:[^'\\\n]|\\.)*'|`[^`\n]*`"
-#: A name, an assignment sign, and strings joined by + or one bare value.
+#: A name, an assignment sign, and strings joined by + or one bare value.  Dotted names are read
+#: once, from their start, so the time grows with the text whatever it holds.
 PAIR = re.compile(
-    r"(?<![\w$])(?P<name>[A-Za-z_$][\w$.-]{0,200})[\"'\]]{0,2}[ \t]{0,20}(?::=|=>|=|:)(?!=)[ \t]{0,20}"
+    r"(?<![\w$])(?<![\w$][.-])(?P<name>[A-Za-z_$][\w$.-]*+)[\"'\]]{0,2}[ \t]*+(?::=|=>|=|:)(?!=)[ \t]*+"
     rf"(?:(?P<strings>(?:{STRING})(?:[ \t]*[+.]?[ \t]*(?:{STRING}))*)|(?P<bare>[^\s\"'`,;(){{}}\[\]<>]+|\$\{{[\w.]+\}}))")
 QUOTED = re.compile(STRING)
 NAME = re.compile(r"\$?\{?([A-Za-z_$][\w$.]*)\}?")

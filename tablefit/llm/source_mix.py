@@ -96,7 +96,7 @@ def take_mix(docs: DataFrame, **settings) -> DataFrame:
     one document: all are repeated alike.
     """
     copies = mix(docs, **settings).groupBy("doc_id").agg(F.max("copies").alias("_copies")) \
-        .where("_copies > 0").withColumnRenamed("doc_id", "_id")
+        .where("_copies > 0").withColumnRenamed("doc_id", "_doc")
     rows = docs.select(F.struct(*docs.columns).alias("_row"), F.col("doc_id").alias("_doc"))
-    return rows.join(copies, F.col("_doc") == F.col("_id")) \
+    return join_on_keys(rows, copies, ["_doc"]) \
         .select("_row", F.explode(F.sequence(F.lit(1), "_copies"))).select("_row.*")

@@ -18,24 +18,22 @@ from pyspark.sql import types as T
 
 from tablefit.llm.text import read_table
 
-#: Quantised components beyond this are held at it, so that scores fit in 64 bits.
-LIMIT = 1 << 24
+#: Whole numbers up to this are exact in float64.
+EXACT = 1 << 53
 
 
 def quantised(vector: Column) -> Column:
     """``floor(256 * x)`` of each component as double; null if the vector can't take part."""
     usable = vector.isNotNull() & F.forall(
         vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
-    cells = F.transform(vector, lambda x: F.greatest(F.lit(-LIMIT), F.least(
-        F.lit(LIMIT), F.floor(x.cast("double") * 256))).cast("int"))
-    return F.when(usable, cells)
+    return F.when(usable, F.transform(vector, lambda x: F.floor(x.cast("double") * 256)))
 
 
-def matrix(vectors: pd.Series, width: int) -> np.ndarray:
-    """The vectors as rows of float64, short ones filled up with zeros."""
+def matrix(vectors: pd.Series, width: int, kind: type = np.float64) -> np.ndarray:
+    """The vectors as rows of numbers of that kind, short ones filled up with zeros."""
     if all(len(v) == width for v in vectors):
-        return np.stack(vectors.to_numpy()).astype(np.float64) if len(vectors) else np.zeros((0, width))
-    rows = np.zeros((len(vectors), width))
+        return np.stack(vectors.to_numpy()).astype(kind) if len(vectors) else np.zeros((0, width), kind)
+    rows = np.zeros((len(vectors), width), kind)
     for row, vector in zip(rows, vectors, strict=True):
         row[:len(vector)] = vector
     return rows
@@ -54,12 +52,16 @@ class CellFile:
     def bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per query and vector the score at the cells' middles, and per query how far it may be off."""
         middles = self.cells * (2 * self.half) + (self.low + self.half)
-        return queries @ middles.T, np.abs(queries) @ self.half
+        asked = queries.astype(np.float64)
+        slack = np.abs(asked) @ self.half
+        if self.exact.dtype != np.float64:  # numbers this large are rounded here
+            slack = slack + np.abs(asked) @ np.abs(middles).max(axis=0) * 1e-9
+        return asked @ middles.T, slack
 
 
-def best_of_block(queries: np.ndarray, query_ids: np.ndarray, block: CellFile, ids: np.ndarray,
-                  k: int, floor: np.ndarray, step: int = 16) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """``(query, ids, scores)`` with each query's ``k`` best of the block that reach ``floor``.
+def best_of_block(queries: np.ndarray, block: CellFile, ids: np.ndarray, k: int, floor: np.ndarray,
+                  step: int = 16) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``(query, rows, scores)`` with each query's ``k`` best rows of the block that reach ``floor``.
 
     Exact vectors are read ``step`` at a time by falling bound.
     """
@@ -67,14 +69,13 @@ def best_of_block(queries: np.ndarray, query_ids: np.ndarray, block: CellFile, i
     hopeful = np.flatnonzero((middle.max(axis=1) + slack) >= floor)
     for q in hopeful:
         upper = middle[q] + slack[q]
-        upper[ids == query_ids[q]] = -np.inf
         # the k-th best lower bound is surely reached, so lower upper bounds are out
         sure = floor[q]
         if len(ids) > k:
             sure = max(sure, np.partition(upper, -k)[-k] - 2 * slack[q])
-        left = np.flatnonzero((upper >= sure) & (upper > -np.inf))
+        left = np.flatnonzero(upper >= sure)
         left = left[np.argsort(-upper[left], kind="stable")]
-        found, scores = left[:0], np.zeros(0)
+        found, scores = left[:0], np.zeros(0, queries.dtype)
         for at in range(0, len(left), step):
             if len(scores) >= k and upper[left[at]] < scores[k - 1]:
                 break
@@ -84,7 +85,13 @@ def best_of_block(queries: np.ndarray, query_ids: np.ndarray, block: CellFile, i
             order = np.lexsort((ids[found], -scores))[:k]
             found, scores = found[order], scores[order]
         if len(found):
-            yield q, ids[found], scores
+            yield q, found, scores
+
+
+def _largest(vectors: DataFrame) -> tuple[int, float]:
+    """Components of the longest vector, and the largest component without its sign."""
+    size = F.array_max(F.transform("vector", lambda x: F.abs(x.cast("double"))))
+    return tuple(x or 0 for x in vectors.agg(F.max(F.size("vector")), F.max(size)).first())
 
 
 def search(queries: DataFrame, vectors: DataFrame, k: int = 5, cells: int = 64,
@@ -93,61 +100,73 @@ def search(queries: DataFrame, vectors: DataFrame, k: int = 5, cells: int = 64,
 
     Both tables have an integer ``vec_id`` and an array ``embedding``, of which
     ``floor(256 * x)`` counts.  Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
-    ``score``; ties go to the smaller id.  A query isn't its own candidate.  Vectors that
-    are null or hold a null or non-finite component take no part.  Vectors of other lengths are
-    filled up with zeros.
+    ``score``; ties go to the smaller id.  Vectors that are null or hold a null or non-finite
+    component take no part.  Vectors of other lengths are filled up with zeros.  Vectors whose
+    scores might not fit in 64 bits raise an error.
+
+    A query isn't its own candidate: one row with its id and vector is left out.  Other rows of the
+    same id are candidates, and queries of the same id are ranked each by itself.
 
     Queries go out in groups of at most ``queries_at_once``, each against all vectors;
-    a task keeps ``k`` results per query of one group.
+    a task keeps ``k + 1`` results per query of one group.
     """
     usable = lambda table: table.select(F.col("vec_id").cast("long").alias("vec_id"),
                                         quantised(F.col("embedding")).alias("vector")) \
         .where("vector is not null")
-    asked = usable(queries).checkpoint(eager=True)
-    n, width = asked.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
+    asked = usable(queries).withColumn("_query", F.monotonically_increasing_id()).checkpoint(eager=True)
+    n = asked.count()
     groups = max(1, -(-n // queries_at_once))
-    found = T.StructType().add("query_id", "long").add("vec_id", "long").add("score", "long")
-    width = max(width or 0, vectors.agg(F.max(F.size("embedding"))).first()[0] or 0) if n else 0
+    found = T.StructType().add("_query", "long").add("query_id", "long").add("vec_id", "long") \
+        .add("score", "long").add("_own", "boolean")
+    (width_a, most_a), (width_b, most_b) = _largest(asked), _largest(usable(vectors)) if n else (0, 0)
+    width, highest = max(width_a, width_b), max(1, min(width_a, width_b)) * most_a * most_b
+    if max(highest, most_a, most_b) >= 1 << 62:
+        raise ValueError("components are so large that scores might not fit in 64 bits")
+    kind = np.float64 if max(highest, most_a, most_b) < EXACT else np.int64
     results = []
     for group in range(groups):
-        # ids hash evenly, so a group stays near the size it is meant to have
-        mine = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(groups)) == group).toPandas()
+        # rows hash evenly, so a group stays near the size it is meant to have
+        mine = asked.where(F.pmod(F.xxhash64("_query"), F.lit(groups)) == group).toPandas()
         sent = queries.sparkSession.sparkContext.broadcast(
-            (mine["vec_id"].to_numpy(np.int64), matrix(mine["vector"], width).astype(np.int32)))
+            (mine["_query"].to_numpy(np.int64), mine["vec_id"].to_numpy(np.int64), matrix(mine["vector"], width, kind)))
 
         def best(batches: Iterator[pd.DataFrame], sent=sent) -> Iterator[pd.DataFrame]:
-            query_ids, asked_vectors = sent.value
-            asked_vectors = asked_vectors.astype(np.float64)
-            top = [(np.zeros(0, np.int64), np.zeros(0)) for _ in query_ids]
+            numbers, query_ids, asked_vectors = sent.value
+            top = [(np.zeros(0, np.int64), np.zeros(0, kind), np.zeros(0, bool)) for _ in query_ids]
             floor = np.full(len(query_ids), -np.inf)
             for batch in batches:
                 for at in range(0, len(batch) if len(query_ids) else 0, block):
                     rows = batch.iloc[at:at + block]
                     ids = rows["vec_id"].to_numpy(np.int64)
-                    cell_file = CellFile(matrix(rows["vector"], width), cells)
+                    cell_file = CellFile(matrix(rows["vector"], width, kind), cells)
                     for few in range(0, len(query_ids), 1024):
                         part = slice(few, few + 1024)
-                        for q, near, scores in best_of_block(asked_vectors[part], query_ids[part],
-                                                             cell_file, ids, k, floor[part]):
+                        for q, near, scores in best_of_block(asked_vectors[part], cell_file, ids, k + 1, floor[part]):
                             q += few
-                            near, scores = np.append(top[q][0], near), np.append(top[q][1], scores)
-                            order = np.lexsort((near, -scores))[:k]
-                            top[q] = near[order], scores[order]
-                            if len(order) == k:
-                                floor[q] = scores[order[-1]]
-            counts = [len(near) for near, _ in top]
+                            own = (ids[near] == query_ids[q]) & (cell_file.exact[near] == asked_vectors[q]).all(axis=1)
+                            held = [np.append(a, b) for a, b in zip(top[q], (ids[near], scores, own), strict=True)]
+                            order = np.lexsort((held[0], -held[1]))[:k + 1]
+                            top[q] = tuple(column[order] for column in held)
+                            if len(order) == k + 1:
+                                floor[q] = top[q][1][-1]
+            counts = [len(near) for near, _, _ in top]
             if sum(counts):
-                yield pd.DataFrame({"query_id": np.repeat(query_ids, counts),
-                                    "vec_id": np.concatenate([near for near, _ in top]),
-                                    "score": np.concatenate([s for _, s in top]).astype(np.int64)})
+                near, scores, own = (np.concatenate(column) for column in zip(*top, strict=True))
+                yield pd.DataFrame({"_query": np.repeat(numbers, counts), "query_id": np.repeat(query_ids, counts),
+                                    "vec_id": near, "score": scores.astype(np.int64), "_own": own})
 
         results.append(usable(vectors).mapInPandas(best, found))
     merged = results[0]
     for more in results[1:]:
         merged = merged.union(more)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return merged.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
-        .select("query_id", "rank", "vec_id", "score")
+    order = Window.partitionBy("_query").orderBy(F.desc("score"), "vec_id", F.desc("_own"))
+    first_own = F.min(F.when(F.col("_own"), F.col("_at"))).over(Window.partitionBy("_query"))
+    # k + 1 rows hold the k best beside the query's own row
+    ranked = merged.withColumn("_at", F.row_number().over(order)).where(F.col("_at") <= k + 1) \
+        .withColumn("_mine", first_own)
+    return ranked.where(F.col("_mine").isNull() | (F.col("_at") != F.col("_mine"))) \
+        .withColumn("rank", F.col("_at") - F.coalesce((F.col("_at") > F.col("_mine")).cast("int"), F.lit(0))) \
+        .where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tablefit.llm import near_duplicates, packing, source_mix
 from tablefit.llm.bin_slack import pack_counts
@@ -58,6 +59,16 @@ def test_one_document_of_each_class_stays(odd_docs, no_docs):
     assert near_duplicates.one_of_each(no_docs).count() == 0
 
 
+def test_rows_of_one_id_are_judged_each_by_itself(spark):
+    texts = {name: prose(i, 90) for i, name in enumerate("abcd")}
+    near = texts["b"] + " more"
+    rows = [(1, texts["a"]), (1, texts["a"]), (2, texts["b"]), (5, near), (5, texts["c"]), (None, texts["a"]),
+            (None, texts["d"]), (6, None), (6, None), (7, "")]
+    left = near_duplicates.one_of_each(spark.createDataFrame(rows, SHARED))
+    assert sorted(map(tuple, left.collect()), key=repr) == sorted(
+        [(1, texts["a"]), (2, texts["b"]), (5, texts["c"]), (None, texts["d"]), (6, None), (7, "")], key=repr)
+
+
 def test_prefix_is_as_long_as_the_recall_allows():
     assert near_duplicates.prefix_length(0.8, 20, 8, 0.999) == 5
     with pytest.raises(ValueError):
@@ -116,9 +127,12 @@ def test_packing_round_trip(odd_docs, no_docs):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    pieces = packing.pack(odd_docs, keep_ids=True).toPandas()
-    for doc in odd_docs.collect():
+    marked = odd_docs.limit(1).withColumn("doc_id", F.lit(99).cast("long")) \
+        .withColumn("text", F.lit("one<|endoftext|>  two <|endoftext|>\n"))
+    docs = odd_docs.unionByName(marked).cache()
+    pieces = packing.pack(docs, keep_ids=True).toPandas()
+    assert 50256 in pieces[pieces["doc_id"] == 99]["ids"].iloc[0]
+    for doc in docs.collect():
         mine = pieces[pieces["doc_id"] == doc["doc_id"]].sort_values("piece")
         ids = np.concatenate(mine["ids"].tolist())
         assert ids.tolist() == [*tokenizer.encode(doc["text"] or "", add_special_tokens=False).ids, 2]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tablefit.llm import fixity, main_text, quality_model, vector_search
@@ -74,6 +75,35 @@ def test_search_equals_brute_force(spark):
     assert vector_search.search(queries, vectors.limit(0)).count() == 0
 
 
+def test_search_of_repeated_ids_and_large_components(spark):
+    vectors = [(50, [1.0, 0.0]), (50, [2.0, 0.0]), (50, [1.0, 0.0]), (3, [5.0, 1.0]), (4, [7e4, 0.0]), (5, [8e4, 0.0]),
+               (6, [1e5, -1.0]), (7, [1e5, 0.0])]
+    df = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    whole = [(i, [math.floor(256 * x) for x in v]) for i, v in vectors]
+    expected = []
+    for at in (0, 1, 2, 6):
+        scores = sorted((-sum(a * b for a, b in zip(whole[at][1], v, strict=True)), i)
+                        for n, (i, v) in enumerate(whole) if n != at)[:5]
+        expected += [(whole[at][0], rank, i, -score) for rank, (score, i) in enumerate(scores, 1)]
+    found = vector_search.search(df.where("vec_id in (50, 6)"), df).collect()
+    assert sorted(map(tuple, found)) == sorted(expected)
+    huge = spark.createDataFrame([(1, [5e6, 3e6]), (2, [-5e6, 1.0])], "vec_id long, embedding array<double>")
+    assert vector_search.search(huge.where("vec_id = 1"), huge).first()["score"] == -(1_280_000_000 ** 2) + 768_000_000 * 256
+    with pytest.raises(ValueError, match="64 bits"):
+        vector_search.search(spark.createDataFrame([(1, [1e12])], huge.schema), huge)
+
+
+def test_pages_with_open_heads_and_telling_names():
+    body = "<h1>Boats come back</h1><p>The boats came back before the wind turned, and nobody could say why.</p>" \
+           "<p>By noon it had changed, and the harbour was quiet again.</p>"
+    texts = "Boats come back\nThe boats came back before the wind turned, and nobody could say why.\n" \
+            "By noon it had changed, and the harbour was quiet again."
+    pages = [f"<head><title>T</title><article>{body}</article>", f'<body><main id="top">{body}</main></body>',
+             f'<body><article class="post tag-legal has-top-image">{body}</article></body>',
+             f'<body><article><section id="search-engines">{body}</section></article></body>']
+    assert main_text.main_texts(pages, main_text.learned()) == [texts] * 4
+
+
 def test_audit_finds_the_damage_and_nothing_else(spark):
     pages = spark.range(500).select("id", F.concat(F.lit("http://a.example/"), "id").alias("url"),
                                     F.when(F.col("id") % 9 > 0, F.repeat(F.lit("é"), F.col("id").cast("int"))).alias("html"))

@@ -135,3 +135,16 @@ def test_spdx_marks():
     assert [n for n, _ in found("Released under CC0 1.0.\nSPDX-License-Identifier: Zlib\nLicensed under GPLv3.")] \
         == ["CC0-1.0", "Zlib", "GPL-3.0"]
     assert found("SPDX-License-Identifier: NONE") == found("SPDX-License-Identifier: <id>") == []
+
+
+def test_limits_are_gone():
+    # made-up credentials and licence holders
+    for text in ("db_pwd" + " " * 25 + '= "Ab3xQ79Kq2zL"', "n" * 300 + '_pwd = "Ab3xQ79Kq2zL"'):
+        spans = secret_scan.secrets_in(text)
+        assert [text[start:end] for _, start, end, _ in spans] == ["Ab3xQ79Kq2zL"]
+    secret_scan.secrets_in("a-b." * 200_000 + "x = 1")
+    holder = " ".join(f"Partner{i}" for i in range(60))
+    notice = NOTICES["BSD-2-Clause"] + f"\nNeither the name of {holder} nor the names of its " \
+        "contributors may be used to endorse or promote products derived from this software without specific " \
+        "prior written permission."
+    assert {name for name, _, _ in licence_scan.licences_in(notice)} == {"BSD-3-Clause"}
