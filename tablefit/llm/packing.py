@@ -69,17 +69,19 @@ def tokenize_pieces(docs: DataFrame, ranks_file: str, size: int, keep_ids: bool)
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task, seen = TaskContext.get().partitionId(), np.zeros(size + 1, dtype=np.int64)
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = token_ids(text, ranks_file)
-                ends = range((len(ids) - 1) % size + 1, len(ids) + 1, size)
-                for piece, end in enumerate(ends):
-                    part = ids[max(0, end - size if piece else 0):end]
-                    rows.append((doc_id, piece, end - len(part), len(part),
-                                 zlib.crc32(part.tobytes()), task, seen[len(part)],
-                                 *([part.astype(np.int32)] if keep_ids else [])))
-                    seen[len(part)] += 1
-            yield pd.DataFrame(rows, columns=schema.names)
+            # few documents at a time, so that their ids don't pile up as Python objects
+            for at in range(0, len(batch), 250):
+                some, rows = batch.iloc[at:at + 250], []
+                for doc_id, text in zip(some["doc_id"], some["text"], strict=True):
+                    ids = token_ids(text, ranks_file)
+                    ends = range((len(ids) - 1) % size + 1, len(ids) + 1, size)
+                    for piece, end in enumerate(ends):
+                        part = ids[max(0, end - size if piece else 0):end]
+                        rows.append((doc_id, piece, end - len(part), len(part),
+                                     zlib.crc32(part.tobytes()), task, seen[len(part)],
+                                     *([part.astype(np.int32)] if keep_ids else [])))
+                        seen[len(part)] += 1
+                yield pd.DataFrame(rows, columns=schema.names)
 
     return docs.select("doc_id", "text").mapInPandas(cut, schema)
 
