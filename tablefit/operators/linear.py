@@ -279,12 +279,20 @@ def fit_linear(df: DataFrame, design: Design, by: Sequence[str] = ()) -> DataFra
     :data:`FIT_FIELDS`).
     """
     by = list(by)
-    ship_package(df.sparkSession)
     used = complete_cases(df.select(*by, design.label, *design.columns),
                           [design.label, *design.columns])
-    cells = cell_moments(used, by, [*design.numeric, design.label], design.factors)
-    by_fields = [used.schema[b] for b in by]
-    schema = _fit_schema(by_fields)
+    return fit_moments(cell_moments(used, by, [*design.numeric, design.label], design.factors), design, by)
+
+
+def fit_moments(cells: DataFrame, design: Design, by: Sequence[str] = ()) -> DataFrame:
+    """The models of :func:`fit_linear` from the :func:`cell_moments` of their rows.
+
+    A group may have several cells of the same levels, as when moments of several
+    deliveries are kept side by side.
+    """
+    by = list(by)
+    ship_package(cells.sparkSession)
+    schema = _fit_schema([cells.schema[b] for b in by])
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame([fit_cells(pdf, design, by)], columns=schema.fieldNames())
@@ -295,7 +303,7 @@ def fit_linear(df: DataFrame, design: Design, by: Sequence[str] = ()) -> DataFra
     # rows) are solved on the driver, as a normal-equation solver does
     local = cells.toPandas()
     rows = [fit_cells(local, design, by)] if len(local) else []
-    return df.sparkSession.createDataFrame(rows, schema)
+    return cells.sparkSession.createDataFrame(rows, schema)
 
 
 def coefficient_table(models: DataFrame, keys: Sequence[str] = (),

@@ -14,9 +14,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablefit.deploy import ship_package
 from tablefit.operators.ranking import join_on_keys
 
 N_COL = "_n"
@@ -72,6 +74,22 @@ def unpack_triangle(flat: Sequence[float], k: int) -> np.ndarray:
     return out
 
 
+def pool_cells(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One cell per value of ``keys``, holding the moments of all rows behind its cells."""
+    ship_package(cells.sparkSession)
+
+    def pool(pdf: pd.DataFrame) -> pd.DataFrame:
+        k = len(pdf[MEAN_COL].iloc[0])
+        total, mean, pooled = merge_cells(
+            pdf[N_COL].to_numpy(dtype=float), np.stack(pdf[MEAN_COL].tolist()),
+            np.stack([unpack_triangle(c, k) for c in pdf[COMOMENT_COL]]))
+        row = [*pdf[list(keys)].iloc[0], int(total), mean, pooled[np.triu_indices(k)]]
+        return pd.DataFrame([row], columns=[*keys, N_COL, MEAN_COL, COMOMENT_COL])
+
+    ordered = cells.select(*keys, N_COL, MEAN_COL, COMOMENT_COL)
+    return ordered.groupBy(*keys).applyInPandas(pool, ordered.schema)
+
+
 def merge_cells(counts: np.ndarray, means: np.ndarray,
                 comoments: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
     """Pool cells into one count, mean vector and centred co-moment matrix.

@@ -20,8 +20,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tablefit.operators.tree import score_trees
 from tablefit.sources.auction import classify, quarantine_rows
-from tablefit.sources.storage import fs_path, table_exists
-from tablefit.sources.tables import AUCTION_SCHEMA, table_location
+from tablefit.sources.storage import table_exists
+from tablefit.sources.tables import AUCTION_SCHEMA
+from tablefit.streaming.feeds import table_stream
 
 #: Files of the purchase feed inside its folder.
 FEED_GLOB = "auction_buys*.parquet"
@@ -39,14 +40,8 @@ def purchase_stream(spark: SparkSession, feed_dir: str, file_glob: str = FEED_GL
     The feed is the files that match ``file_glob``, or the Parquet files inside
     ``auction_buys.parquet`` if that is a folder.
     """
-    folder = table_location(feed_dir, "auction_buys")
-    fs, path = fs_path(spark, folder)
-    if fs.exists(path) and fs.getFileStatus(path).isDirectory():
-        feed_dir, file_glob = folder, "*.parquet"
-    reader = spark.readStream.schema(AUCTION_SCHEMA).option("pathGlobFilter", file_glob)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(feed_dir).dropDuplicates(["refid"])
+    return table_stream(spark, feed_dir, "auction_buys", AUCTION_SCHEMA, file_glob,
+                        files_per_batch).dropDuplicates(["refid"])
 
 
 def _start(writer: DataStreamWriter, once: bool, spark: SparkSession) -> StreamingQuery:
