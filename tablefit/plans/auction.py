@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefit.functions.arrays import pack_matrix, unpack_matrix
+from tablefit.operators.effects import level_effects
 from tablefit.operators.logistic import fit_logistic
 from tablefit.operators.ranking import class_weights
-from tablefit.sources.auction import (CLEAN_COLUMNS, QUARANTINE_SCHEMA, clean_purchases,
+from tablefit.sources.auction import (CLEAN_COLUMNS, CLEAN_SCHEMA, QUARANTINE_SCHEMA, clean_purchases,
                                       load_clean_purchases, one_per_refid, read_clean)
 from tablefit.sources.storage import resolve_store, table_path
 from tablefit.sources.tables import AUCTION_PRICE_COLUMNS, read_auction_buys
@@ -164,6 +165,21 @@ def badbuy_logistic_by_state(spark: SparkSession, data_dir: str,
         GROUP, "term", "estimate", "std_error", "z_value", "p_value", "converged")
 
 
+#: What describes a purchase in words: its buyer's number and every text column.
+ATTRIBUTES = ["byrno", *[f.name for f in CLEAN_SCHEMA.fields if f.dataType.typeName() == "string"]]
+
+
+def badbuy_logistic_all_attributes(spark: SparkSession, data_dir: str, penalty: float = 1.0) -> DataFrame:
+    """Which makes, models, auctions, buyers and states go with bad buys, all else being equal.
+
+    One penalized logistic model over all complete clean purchases; a level's estimate is
+    its shift of the log-odds of a bad buy.
+    """
+    rows = clean(spark, data_dir, ["refid", *ATTRIBUTES, *MODEL_VALUES]).select(
+        *ATTRIBUTES, *[model_value(c) for c in MODEL_VALUES])
+    return level_effects(rows.dropna(subset=FEATURES), LABEL, FEATURES, ATTRIBUTES, penalty)
+
+
 def _price_ok_sql(c: str) -> str:
     return (f"({c} IS NULL OR regexp_full_match({c}, '-?[0-9]+') "
             f"AND TRY_CAST({c} AS INTEGER) IS NOT NULL)")
