@@ -1,8 +1,8 @@
 """Find secrets in whole texts: known key shapes and literals assigned to sensitive names.
 
 Three patterns catch keys by their shape.  Beyond them, source and configuration
-syntax is read as pairs of a name and a literal; names assigned to other names
-hand their literals on, and a literal is reported when the name that finally
+syntax is read as pairs of a name and a value; constants are followed through
+names that stand for them, alone or joined with others, and a literal is reported when the name that finally
 receives it sounds secret and the literal looks like a key rather than a word or
 a placeholder.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -33,16 +34,26 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 LEAST_ASSIGNED = 12
 
-STRING = r"\"(?:[^\"\\\n]|\\.)*\"|'(?:[^'\\\n]|\\.)*'|`[^`\n]*`"
-#: A name, an assignment sign, and strings joined by + or one bare value.  Dotted names are read
-#: once, from their start, so the time grows with the text whatever it holds.
-PAIR = re.compile(
-    r"(?<![\w$])(?<![\w$][.-])(?P<name>[A-Za-z_$][\w$.-]*+)[\"'\]]{0,2}[ \t]*+(?::=|=>|=|:)(?!=)[ \t]*+"
-    rf"(?:(?P<strings>(?:{STRING})(?:[ \t]*[+.]?[ \t]*(?:{STRING}))*)|(?P<bare>[^\s\"'`,;(){{}}\[\]<>]+|\$\{{[\w.]+\}}))")
-QUOTED = re.compile(STRING)
+STRING = r"(?:[rRbBuUfF]{1,2})?(?:\"(?:[^\"\\\n]|\\.)*+\"|'(?:[^'\\\n]|\\.)*+'|`[^`\n]*+`)"
+#: Strings that are one value: side by side, or joined by + or a dot, also over line ends.
+STRINGS = rf"{STRING}(?:(?:\s*+\+\s*+|[ \t]*+\.?[ \t]*+(?:\\\n[ \t]*+)?){STRING})*+"
+BARE = r"\$\{[\w.]+\}|[^\s\"'`,;(){}\[\]<>]++"
+#: A name with what may stand between it and the assignment sign: a quote, an index or a choice of types.
+TARGET = (r"[A-Za-z_$][\w$.-]*+(?:\[[^\[\]\n=:]*+\])?[\"'\]]{0,2}(?:[ \t]*+\|[ \t]*+[\w.]++)*+"
+          r"[ \t]*+(?::=|=>|=|:)(?!=)[ \t]*+")
+#: One name or more in a row (``name: type =``, ``a = b =``) and the value that they get, if any.  Names are
+#: read once, from their start, so the time grows with the text whatever it holds.
+PAIR = re.compile(rf"(?<![\w$])(?<![\w$][.-])(?P<names>(?:{TARGET})++)\(?+"
+                  rf"(?P<value>(?:{STRINGS}|{BARE})(?:[ \t]*+\+[ \t]*+(?:{STRINGS}|{BARE}))*+)?+")
+NAMES = re.compile(r"[A-Za-z_$][\w$.-]*+(?:\[[^\[\]\n=:]*+\])?")
+OPERAND = re.compile(rf"(?P<string>{STRING})|(?P<bare>{BARE})")
 NAME = re.compile(r"\$?\{?([A-Za-z_$][\w$.]*)\}?")
 #: What every pair of a name and a value of any length holds.
 PAIRED = re.compile(r"[:=]>?[ \t]*[^\s,;)]")
+#: Values that other syntax ties to a name, or that are secret by their place.
+ELEMENT = re.compile(r"<(?P<name>[A-Za-z_][\w:.-]*+)>\s*+(?P<value>[^<>\s]++)\s*+</(?P=name)>")
+ADDRESS = re.compile(r"://[^\s/:@\"'<>]*+:(?P<value>[^\s/@\"'<>]++)@")
+PRIVATE_KEY = re.compile(r"-----BEGIN (?:[A-Z]++ )*?PRIVATE KEY-----(?P<value>(?:[^-]|-(?!----))++)-----END ")
 
 #: Parts of names, and how surely a value given to such a name is secret.
 SENSITIVE = {
@@ -57,7 +68,7 @@ PLACEHOLDER = re.compile(r"(?i)^(?:x+|\*+|\.+|0+|changeme|password|secret|none|n
 
 def sensitivity(name: str) -> float:
     """How secret the values of a name are, from 0 to 1, by the words in it."""
-    words = re.sub(r"(?<=[a-z0-9])(?=[A-Z])|[.$-]+", "_", name).lower().strip("_").split("_")
+    words = re.sub(r"(?<=[a-z0-9])(?=[A-Z])|[\W_]+", "_", name).lower().strip("_").split("_")
     pairs = [f"{a}_{b}" for a, b in zip(words, words[1:], strict=False)]
     return max((SENSITIVE.get(w, 0.0) for w in [*words, *pairs]), default=0.0)
 
@@ -73,26 +84,82 @@ def looks_random(value: str) -> float:
     return min(1.0, entropy / 3.0)
 
 
+class Assignments:
+    """The names of a text and what they are given: literals, other names, or both joined."""
+
+    def __init__(self, text: str) -> None:
+        self.text = text
+        self.given: list[tuple[list[str], list[tuple[int, int, str | None]]]] = []
+        self.places: dict[str, list[int]] = {}
+        for pair in PAIR.finditer(text):
+            if pair["value"] is None:
+                continue
+            names = NAMES.findall(pair["names"])
+            for name in names:
+                self.places.setdefault(name, []).append(len(self.given))
+            self.given.append((names, list(self.operands(*pair.span("value")))))
+
+    def operands(self, start: int, end: int) -> Iterator[tuple[int, int, str | None]]:
+        """``(start, end, name)`` of the parts of a value; strings have no name and lose their quotes."""
+        for part in OPERAND.finditer(self.text, start, end):
+            if part["string"]:
+                quote = self.text[part.end() - 1]
+                yield self.text.index(quote, part.start()) + 1, part.end() - 1, None
+            elif part[0] != "+":
+                name = NAME.fullmatch(part[0])
+                yield *part.span(), name[1] if name else None
+
+    def defined(self, name: str, at: int) -> int | None:
+        """The assignment that ``name`` stands for at assignment ``at``: the last before it, else the first after."""
+        places = self.places.get(name)
+        if not places:
+            return None
+        before = bisect_left(places, at)
+        if before:
+            return places[before - 1]
+        return next((place for place in places[:2] if place != at), None)
+
+    def literals(self, at: int) -> list[tuple[int, int]]:
+        """Spans of the literals that make up the value of assignment ``at``, each once.
+
+        A name that is defined nowhere counts as a literal only if it stands alone and has a digit.
+        """
+        spans, seen = {}, {at}
+        alone = len(self.given[at][1]) == 1
+        left = [(at, part) for part in reversed(self.given[at][1])]
+        while left:
+            here, (start, end, name) = left.pop()
+            source = self.defined(name, here) if name else None
+            if source is not None:
+                if source not in seen:
+                    seen.add(source)
+                    left += [(source, part) for part in reversed(self.given[source][1])]
+            elif name is None or alone and self.text[end:end + 1] != "(" and re.search(r"\d", name):
+                spans[start, end] = None
+        return list(spans)
+
+
 def sensitive_literals(text: str, least: float = 0.6) -> Iterator[tuple[int, int]]:
     """Spans of literals, without their quotes, that reach a name at which they score ``least``.
 
-    A bare value that is a known name stands for that name's latest literals.
+    Names hand their literals on to the names that they are assigned to, whichever comes first in the
+    text.  Elements named like secrets, passwords in addresses and private keys count as well.
     """
-    known: dict[str, list[tuple[int, int]]] = {}
-    for pair in PAIR.finditer(text):
-        name = pair["name"]
-        if pair["strings"]:
-            start = pair.start("strings")
-            parts = [(start + m.start() + 1, start + m.end() - 1)
-                     for m in QUOTED.finditer(pair["strings"])]
-        else:
-            other = NAME.fullmatch(pair["bare"])
-            parts = known.get(other[1]) if other else None
-            parts = parts or [pair.span("bare")]
-        known[name] = parts
-        weight = sensitivity(name)
-        if weight and weight * looks_random("".join(text[a:b] for a, b in parts)) >= least:
-            yield from parts
+    if PAIRED.search(text):
+        found = Assignments(text)
+        for at, (names, _) in enumerate(found.given):
+            weight = max(map(sensitivity, names))
+            if weight >= least:
+                parts = found.literals(at)
+                if weight * looks_random("".join(text[a:b] for a, b in parts)) >= least:
+                    yield from parts
+    for pattern in (ELEMENT, ADDRESS):
+        for m in pattern.finditer(text):
+            weight = sensitivity(m["name"]) if pattern is ELEMENT else 1.0
+            if weight and weight * looks_random(m["value"]) >= least:
+                yield m.span("value")
+    for m in PRIVATE_KEY.finditer(text):
+        yield m.span("value")
 
 
 def secrets_in(text: str | None) -> list[tuple[str, int, int, int]]:
@@ -111,10 +178,9 @@ def secrets_in(text: str | None) -> list[tuple[str, int, int, int]]:
     if "AKIA" in text:
         found += [("access", *m.span(), m.start()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span(), m.start()) for m in HEX.finditer(text)]
-    if PAIRED.search(text):
-        shaped = sorted((start, end) for _, start, end, _ in found)
-        found += [("literal", a, b, a) for a, b in dict.fromkeys(sensitive_literals(text))
-                  if a < b and not any(x <= a and b <= y for x, y in shaped)]
+    shaped = sorted((start, end) for _, start, end, _ in found)
+    found += [("literal", a, b, a) for a, b in dict.fromkeys(sensitive_literals(text))
+              if a < b and not any(x <= a and b <= y for x, y in shaped)]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

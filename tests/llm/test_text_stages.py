@@ -82,6 +82,33 @@ def test_joined_strings_are_one_literal():
     assert secret_scan.redacted(text) == 'db_pwd = "[REDACTED]" + "[REDACTED]"'
 
 
+def test_constants_are_followed_through_all_syntax():
+    # made-up credentials
+    found = lambda text: [text[a:b] for _, a, b, _ in secret_scan.secrets_in(text)]
+    one, two = "Ab3xQ7", "9Kq2zL"
+    for text in (f'a = "{one}"\nb = "{two}"\ndb_pwd = a + b', f'a = "{one}"\ndb_pwd = a + "{two}"',
+                 f'db_pwd = a + b\na = "{one}"\nb = "{two}"', f'x = a + b\na = "{one}"\nb = "{two}"\ndb_pwd = x',
+                 f'db_pwd = ("{one}" +\n    "{two}")'):
+        assert found(text) == [one, two], text
+    both = one + two
+    for text in (f'db_pwd: str = "{both}"', f'db_pwd: str | None = "{both}"', f'db_pwd: Optional[str] = "{both}"',
+                 f"db_pwd = b'{both}'", f'db_pwd = f"{both}"', f'a = db_pwd = "{both}"', f'conf["db_pwd"] = "{both}"',
+                 f"<db_pwd>{both}</db_pwd>", f"postgres://app:{both}@db.example/x", f'{{"dbPwd": "{both}"}}',
+                 f"export DB_PWD={both}", f"db_pwd: {both}\n"):
+        assert found(text) == [both], text
+    key = "\nMIIBVgIBADANBg\nkqhkiG9w0=\n"
+    assert found(f"-----BEGIN RSA PRIVATE KEY-----{key}-----END RSA PRIVATE KEY-----") == [key]
+    for text in ("auth = get_auth_value(x)", "auth = os.environ", "pwd = pwd", "pwd = a\na = pwd", "pwd = a + b",
+                 f"<title>{both}</title>", "see https://a.example:8080/x@y", "db_pwd ="):
+        assert found(text) == [], text
+
+
+def test_secret_scan_takes_time_with_the_length():
+    for piece in ("a:", "a = ", "a[", 'a["', "<a>", "://a:", "-----BEGIN PRIVATE KEY-----", "a = b\n", "a=b+b\nb=a+a\n",
+                  "'a' + ", "a|", "BEGIN A "):
+        secret_scan.secrets_in(piece * 30_000)
+
+
 def test_scan_and_redaction(spark, odd_docs, no_docs):
     docs = spark.createDataFrame([(1, ASSIGNED, 30, "x"), (2, None, None, "x"), (3, "plain text", 10, "x")],
                                  "doc_id long, text string, n_chars int, _found string")
