@@ -27,10 +27,11 @@ def warc_record(record_id: Column, url: Column, body: Column,
 
 
 def manifest(records: DataFrame, key: str, record: Column, segments: int) -> DataFrame:
-    """Where each record lies in its segment, and its hash.
+    """The archive's index: where each record lies in its segment, and its hash.
 
     Records go to ``segments`` segments by their ``key`` and follow each other by it.
     Returns the key, ``segment``, ``offset``, ``length`` and ``sha256``; only these are shuffled.
+    The index is kept in the checkpoint folder.
     """
     hashed = records.select(F.col(key), F.pmod(F.xxhash64(key), F.lit(segments)).alias("segment"),
                             F.length(record).cast("long").alias("length"),
@@ -38,7 +39,25 @@ def manifest(records: DataFrame, key: str, record: Column, segments: int) -> Dat
     before = Window.partitionBy("segment").orderBy(key, "sha256") \
         .rowsBetween(Window.unboundedPreceding, -1)
     return hashed.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0))) \
-        .select(key, "segment", "offset", "length", "sha256")
+        .select(key, "segment", "offset", "length", "sha256").checkpoint(eager=True)
+
+
+def replica_manifest(records: DataFrame, index: DataFrame, key: str, record: Column) -> DataFrame:
+    """The hashes of a replica's records, at the places that the archive's ``index`` gives their keys.
+
+    So lost, added or resized records don't move the others.  Records that share a key, or have none,
+    are matched in the order of their hashes.  Those that the index doesn't know are put in segment -1,
+    each at a place of its own.
+    """
+    turn = F.row_number().over(Window.partitionBy(key).orderBy("sha256"))
+    found = records.select(F.col(key), F.length(record).cast("long").alias("length"),
+                           F.sha2(record, 256).alias("sha256")).withColumn("_turn", turn)
+    places = index.withColumn("_turn", turn) \
+        .select(F.col(key).alias("_key"), F.col("_turn").alias("_nth"), "segment", "offset")
+    placed = found.join(places, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_turn") == F.col("_nth")), "left")
+    unknown = F.shiftrightunsigned(F.xxhash64(key, "_turn"), 1)
+    return placed.select(key, F.coalesce("segment", F.lit(-1)).alias("segment"),
+                         F.coalesce("offset", unknown).alias("offset"), "length", "sha256")
 
 
 def parents(nodes: DataFrame, wide: int) -> DataFrame:
@@ -63,11 +82,11 @@ def audit(mine: DataFrame, theirs: DataFrame, range_bytes: int = 1 << 16, fan_ou
           ) -> DataFrame:
     """Records of ``theirs`` that don't match ``mine``.
 
-    Both are manifests with ``segment``, ``offset`` and ``sha256``, where offsets are those
-    of the archive's index, so that a record of another length doesn't move the rest.  Returns ``segment``,
-    ``offset``, ``expected`` and ``found`` hash, and ``damage``: changed, missing or extra.
-    Equal replicas and empty ones give no rows.  Records repeated at one offset are
-    compared as a whole.
+    ``mine`` is the archive's :func:`manifest` and ``theirs`` a :func:`replica_manifest`; both have
+    ``segment``, ``offset`` and ``sha256``.  Every level of the trees is stored once, and only the
+    children of nodes that differ are compared.  Returns ``segment``, ``offset``,
+    ``expected`` and ``found`` hash, and ``damage``: changed, missing or extra.  Equal replicas give no
+    rows, and so do two empty ones.  Records repeated at one offset are compared as a whole.
     """
     def leaves(side: DataFrame) -> DataFrame:
         hashes = F.array_join(F.array_sort(F.collect_list("sha256")), ",")
@@ -75,14 +94,15 @@ def audit(mine: DataFrame, theirs: DataFrame, range_bytes: int = 1 << 16, fan_ou
             .checkpoint(eager=True)
 
     levels = [(leaves(mine), leaves(theirs))]
-    end = max([side.agg(F.max("place")).first()[0] or 0 for side in levels[0]])
+    known = F.max(F.when(F.col("segment") >= 0, F.col("place")))
+    end = max([side.agg(known).first()[0] or 0 for side in levels[0]])
     widths = [range_bytes]
     places = end // range_bytes
     while places:
         widths.append(fan_out)
         places //= fan_out
     for wide in widths:
-        levels.append(tuple(parents(side, wide) for side in levels[-1]))
+        levels.append(tuple(parents(side, wide).checkpoint(eager=True) for side in levels[-1]))
     wrong = differing(*levels[-1])
     for wide, sides in zip(reversed(widths), reversed(levels[:-1]), strict=True):
         above = wrong.select(F.col("segment").alias("_segment"), F.col("place").alias("_place"))

@@ -117,3 +117,25 @@ def test_audit_finds_the_damage_and_nothing_else(spark):
     assert found == {0: "changed", 321: "changed", 17: "missing"}
     assert {r["damage"] for r in fixity.audit(theirs, mine, **settings).collect()} == {"changed", "extra"}
     assert fixity.audit(mine, mine).count() == fixity.audit(mine.limit(0), mine.limit(0)).count() == 0
+
+
+def test_lost_and_resized_records_leave_the_others_in_place(spark):
+    record = fixity.warc_record(F.col("id"), F.col("url"), F.col("html"))
+    columns = "id long, url string, html string"
+    # made-up pages, some without an id or a body, one stored twice
+    pages = {(n, 0): f"page {n}" for n in range(200)} | {(None, 0): "lone", (7, 1): "again", (8, 0): None}
+    damaged = {k: v for k, v in pages.items() if k not in ((0, 0), (150, 0))} \
+        | {(3, 0): "longer than it was", (199, 0): "", (900, 0): "new", (901, 0): "new too"}
+    sides = [spark.createDataFrame([(n, None, body) for (n, _), body in held.items()], columns)
+             for held in (pages, damaged)]
+    index = fixity.manifest(sides[0], "id", record, 4)
+    theirs = fixity.replica_manifest(sides[1], index, "id", record)
+    assert theirs.count() == len(damaged)
+    found = fixity.audit(index, theirs, range_bytes=500, fan_out=3).collect()
+    ids = {(r["segment"], r["offset"]): r["id"] for r in [*theirs.collect(), *index.collect()]}
+    assert sorted((ids[r["segment"], r["offset"]], r["damage"]) for r in found) == \
+        [(0, "missing"), (3, "changed"), (150, "missing"), (199, "changed"), (900, "extra"), (901, "extra")]
+    nothing = fixity.replica_manifest(sides[0].limit(0), index, "id", record)
+    assert fixity.audit(index, nothing).count() == len(pages)
+    same = fixity.replica_manifest(sides[0], index, "id", record)
+    assert fixity.audit(index, same).count() == 0
