@@ -1,15 +1,17 @@
-"""Join texts whose sets of word shingles are alike, with a MinHash LSH forest.
+"""Join texts whose sets of word shingles are alike, found by prefixes of MinHash signatures.
 
 Each text has a MinHash signature, cut into the paths of several prefix tries.
-Two texts are compared when they share a node in one of the tries.  Equal texts
-are joined first and take part once.  Nodes only decide which texts are brought
-together: every text travels once, to the group of all texts it might resemble,
-and similarity is computed there on the whole sets of shingles.
+Equal texts are joined first and take part once.  Texts that share a node in one
+of the tries are compared by their whole signatures, one byte for each hash, and
+those that agree in enough places come into one group.  So texts that only share
+a passage with each other don't chain groups together.  Within a group, similarity
+is computed on the whole sets of shingles.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -21,8 +23,11 @@ from tablefit.llm.components import components
 from tablefit.llm.shingles import mixed, shingle_hashes
 from tablefit.llm.text import read_table
 
-#: Texts of a group are compared in blocks of about this many.
+#: Texts of a group are compared in blocks of about this many, or this many bytes if that makes them smaller.
 BLOCK = 256
+BLOCK_BYTES = 1 << 23
+#: Signatures of a node are compared in blocks of about this many.
+SIGNATURES = 2048
 
 
 def prefix_length(similarity: float, trees: int, depth: int, recall: float) -> int:
@@ -38,19 +43,30 @@ def prefix_length(similarity: float, trees: int, depth: int, recall: float) -> i
     raise ValueError(f"{trees} tries can't reach a recall of {recall}; use more")
 
 
+def least_agreement(similarity: float, places: int, miss: float = 1e-4) -> int:
+    """In how many of ``places`` the signatures of a pair this alike agree, but for a chance of ``miss``."""
+    below = 0.0
+    for agreeing in range(places + 1):
+        below += comb(places, agreeing) * similarity ** agreeing * (1 - similarity) ** (places - agreeing)
+        if below > miss:
+            return agreeing
+    return places
+
+
 def signatures(texts: pd.Series, trees: int, length: int, width: int, seed: int) -> pd.DataFrame:
-    """Per text two hashes of its whole shingle sequence and its node in every trie."""
+    """Per text two hashes of its whole shingle sequence, its node in every trie, and a byte of every MinHash."""
     draws = np.random.default_rng(seed)
     odd = draws.integers(0, 1 << 31, trees * length, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
     plus = draws.integers(0, 1 << 32, trees * length, dtype=np.uint32)
     salts = draws.integers(0, 1 << 63, length, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    first, second, nodes = [], [], []
+    first, second, nodes, brief = [], [], [], []
     for hashes, bounds in shingle_hashes(texts, width):
         n = np.diff(bounds)
         some = n > 0
         begins = bounds[:-1][some]
         one, two = np.zeros(len(n), np.uint64), np.zeros(len(n), np.uint64)
         paths = np.zeros((len(n), trees), dtype=np.uint64)
+        places = np.zeros((len(n), trees * length), dtype=np.uint8)
         if len(begins):
             place = (np.arange(len(hashes)) - np.repeat(bounds[:-1], n)).astype(np.uint64)
             one[some] = np.add.reduceat(mixed(hashes + place), begins)
@@ -62,12 +78,74 @@ def signatures(texts: pd.Series, trees: int, length: int, width: int, seed: int)
                     k = tree * length + level
                     least = np.minimum.reduceat(short * odd[k] + plus[k], begins)
                     node = mixed(node * salts[level] + least)
+                    places[some, k] = least & np.uint32(255)
                 paths[some, tree] = node
         first.append(one)
         second.append(two)
+        brief += [row.tobytes() for row in places]
         nodes += [row if ok else row[:0] for row, ok in zip(paths.view(np.int64), some, strict=True)]
     join = lambda parts: np.concatenate(parts or [np.zeros(0, np.uint64)]).view(np.int64)
-    return pd.DataFrame({"text_a": join(first), "text_b": join(second), "nodes": nodes})
+    return pd.DataFrame({"text_a": join(first), "text_b": join(second), "nodes": nodes,
+                         "signature": brief})
+
+
+def alike_in_nodes(rows: pd.DataFrame, keys: list[str], least: int) -> pd.DataFrame:
+    """Pairs ``a``, ``b`` that connect the texts of each node whose signatures agree in ``least`` places.
+
+    ``rows`` are whole groups, sorted by ``keys``.  Texts that a chain of pairs already connects aren't
+    compared again, so a group of n texts gives fewer than n pairs.
+    """
+    places = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), -1)
+    group = (rows[keys] != rows[keys].shift()).any(axis=1).to_numpy().cumsum()
+    root, pairs = np.arange(len(rows)), []
+
+    def top(i: int) -> int:
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    one, step = np.arange(len(rows)), 0
+    while len(one):
+        step += 1
+        one = one[one + step < len(rows)]
+        one = one[group[one] == group[one + step]]
+        apart = one[root[one] != root[one + step]]
+        agree = np.count_nonzero(places[apart] == places[apart + step], axis=1)
+        joined = len(pairs)
+        for i in apart[agree >= least].tolist():
+            a, b = top(i), top(i + step)
+            if a != b:
+                root[max(a, b)] = min(a, b)
+                pairs.append((i, i + step))
+        while len(pairs) > joined and (root[root] != root).any():
+            root = root[root]
+    ids = rows["id"].to_numpy(np.int64)[np.array(pairs, dtype=np.int64).reshape(-1, 2)]
+    return pd.DataFrame({"a": ids[:, 0], "b": ids[:, 1]})
+
+
+def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """Sorted batches cut anew, so that none ends within a group; holds one batch and one group."""
+    rest = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        cut = int((batch[keys] == batch[keys].iloc[-1]).all(axis=1).to_numpy().argmax())
+        if cut:
+            yield batch.iloc[:cut]
+        rest = batch.iloc[cut:]
+    if rest is not None:
+        yield rest
+
+
+def in_block_pairs(rows: DataFrame, number: str) -> DataFrame:
+    """``rows`` once for every block that theirs meets: adds ``low`` and ``high``, the pair of blocks.
+
+    ``block`` is a row's own block of the column ``number``.  Every block meets every other once, and itself.
+    """
+    other = F.explode(F.sequence(F.lit(0), F.col(number).cast("int") - 1))
+    return rows.withColumn("_other", other).withColumn("low", F.least("block", "_other")) \
+        .withColumn("high", F.greatest("block", "_other")).drop("_other", number)
 
 
 def like_pairs(texts: pd.Series, width: int, similarity: float) -> np.ndarray:
@@ -150,38 +228,45 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5, tr
     """
     length = prefix_length(similarity, trees, depth, recall)
     kind = T.StructType().add("text_a", "long").add("text_b", "long") \
-        .add("nodes", T.ArrayType(T.LongType()))
+        .add("nodes", T.ArrayType(T.LongType())).add("signature", "binary")
     sign = F.pandas_udf(lambda texts: signatures(texts, trees, length, width, seed), kind)
-    signed = docs.select("doc_id", sign("text").alias("_s")).select("doc_id", "_s.*") \
+    signed = docs.select("doc_id", F.octet_length("text").alias("bytes"), sign("text").alias("_s")) \
+        .select("doc_id", "bytes", "_s.*") \
         .checkpoint(eager=True)
     same_text = ["text_a", "text_b"]
     distinct = signed.where(F.size("nodes") > 0).groupBy(*same_text).agg(
-        F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("nodes").alias("nodes"))
+        F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.max("bytes").alias("bytes"),
+        F.first("nodes").alias("nodes"), F.first("signature").alias("signature"))
     distinct = distinct.checkpoint(eager=True)
 
-    # texts that meet in a node might be alike; whatever they reach in this way stays together
+    # texts that meet in a node and have like signatures might be alike; whatever they reach stays together
     at_node = distinct.select("id", F.explode("nodes").alias("node"))
-    least = at_node.groupBy("node").agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("n")) \
-        .where("n > 1").select(F.col("node").alias("_node"), "least")
-    meeting = at_node.join(least, F.col("node") == F.col("_node")).where("id != least") \
-        .select("id", "least")
-    reach = components(meeting)
-    members = reach.union(reach.select("root", "root").distinct()).toDF("_id", "reach")
-    sizes = members.groupBy("reach").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")) \
-        .withColumnRenamed("reach", "_reach")
+    shared = at_node.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where("n > 1") \
+        .select(F.col("node").alias("_node"), F.ceil(F.col("n") / SIGNATURES).alias("blocks"))
+    at_shared = at_node.join(shared, F.col("node") == F.col("_node")) \
+        .join(distinct.select(F.col("id").alias("_id"), "signature"), F.col("id") == F.col("_id")) \
+        .select("id", "node", "signature", "blocks",
+                F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"))
+    at = ["node", "low", "high"]
+    least = least_agreement(similarity, trees * length)
+
+    def connect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in whole_groups(batches, at):
+            yield alike_in_nodes(rows, at, least)
+
+    reach = components(in_block_pairs(at_shared, "blocks").select(*at, "id", "signature").repartition(*at)
+                       .sortWithinPartitions(*at).mapInPandas(connect, "a long, b long"))
+    members = reach.union(reach.select("root", "root").distinct()).toDF("_id", "reach") \
+        .join(distinct.select(F.col("id").alias("_rep"), "copies", "bytes"), F.col("_id") == F.col("_rep"))
+    sizes = members.groupBy(F.col("reach").alias("_reach")).agg(F.greatest(
+        F.ceil(F.count(F.lit(1)) / BLOCK), F.ceil(F.sum("bytes") / BLOCK_BYTES)).alias("blocks"))
     members = members.join(sizes, F.col("reach") == F.col("_reach")) \
-        .withColumn("block", F.pmod(F.xxhash64("_id"), F.col("blocks")).cast("int")) \
-        .join(distinct.select(F.col("id").alias("_rep"), "copies"), F.col("_id") == F.col("_rep")) \
-        .select("_id", "reach", "block", "blocks", "copies")
+        .select("_id", "reach", F.pmod(F.xxhash64("_id"), F.col("blocks")).cast("int").alias("block"),
+                "blocks", "copies")
 
-    # every block meets every block of its group once
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1))
     keys = ["reach", "low", "high"]
-    facing = docs.select(F.col("doc_id").alias("id"), "text") \
-        .join(members, F.col("id") == F.col("_id")) \
-        .select("id", "text", "copies", "reach", "block", other.alias("_other")) \
-        .select("id", "text", "copies", "block", "reach", F.least("block", "_other").alias("low"),
-                F.greatest("block", "_other").alias("high"))
+    facing = in_block_pairs(docs.select(F.col("doc_id").alias("id"), "text")
+                            .join(members, F.col("id") == F.col("_id")).drop("_id"), "blocks")
     result = T.StructType().add("id", "long").add("root", "long").add("links", "long")
 
     def compare_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

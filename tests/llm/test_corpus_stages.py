@@ -8,6 +8,7 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,9 +31,11 @@ def expected_links(texts):
             if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
 
 
-@pytest.mark.parametrize("block", [256, 7])
-def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
+@pytest.mark.parametrize(("block", "size", "signatures"), [(256, 1 << 23, 2048), (7, 1 << 23, 3), (256, 3000, 5)])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, block, size, signatures):
     monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", size)
+    monkeypatch.setattr(near_duplicates, "SIGNATURES", signatures)
     draw, texts = random.Random(5), {}
     for group in range(6):
         words = prose(group, 150).split()
@@ -75,6 +78,24 @@ def test_prefix_is_as_long_as_the_recall_allows():
         near_duplicates.prefix_length(0.1, 2, 8, 0.999)
 
 
+def test_texts_that_only_share_a_passage_stay_apart_in_a_node():
+    passage, rest = prose(0, 120), [prose(i, 60) for i in range(1, 9)]
+    texts = [f"{passage} {r}" for r in rest] + [f"{passage} {rest[2]} more", f"{passage} {rest[5]} again"]
+    signed = near_duplicates.signatures(pd.Series(texts), 20, 5, 5, 1)
+    rows = pd.DataFrame({"id": range(10), "node": 1, "signature": signed["signature"]})
+    rows = pd.concat([rows, rows.assign(node=2, id=rows["id"] + 20)], ignore_index=True)
+    pairs = near_duplicates.alike_in_nodes(rows, ["node"], near_duplicates.least_agreement(0.8, 100))
+    assert sorted(zip(pairs["a"], pairs["b"], strict=True)) == [(2, 8), (5, 9), (22, 28), (25, 29)]
+    cut = list(near_duplicates.whole_groups(iter([rows.iloc[:4], rows.iloc[4:4], rows.iloc[4:15], rows.iloc[15:]]), ["node"]))
+    assert [len(part) for part in cut] == [10, 10]
+
+
+def test_like_pairs_rarely_agree_in_fewer_places():
+    least = near_duplicates.least_agreement(0.8, 100)
+    agreeing = np.random.default_rng(3).binomial(100, 0.8, 200_000)
+    assert (agreeing < least).mean() < 2e-4 and (agreeing < least + 2).mean() > 1e-4
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i + 1, i) for i in range(40)] + [(50, 60), (60, 50), (7, 7)], "a long, b long")
     assert {r["id"]: r["root"] for r in components(edges).collect()} == {i: 0 for i in range(1, 41)} | {60: 50}
