@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablefit.llm.licence_texts import HOLDER, MENTIONS, NAMES, NO_ENDORSEMENT, NOTICES
+from tablefit.llm.licence_texts import (HOLDER, LINES, MENTIONS, NAMES, NO_ENDORSEMENT, NOTICES, REMARKS,
+                                         SENTENCES)
 from tablefit.llm.text import read_table
 
 #: A stretch between sentence ends and line ends.
 STRETCH = re.compile(r"[^\n.;:!?]+(?:[.;:!?](?!\s|$)[^\n.;:!?]*)*")
+#: The same, cut also where a remark may start: at commas, brackets and dashes.
+PIECE = re.compile(r"(?:[^\n.;:!?,(\s]|[.;:!?](?!\s|$)|[^\S\n](?![-\u2013\u2014]+\s))+")
 #: Addresses, and whatever isn't part of a word or a version number.
 NOT_WORD = re.compile(r"https?://\S+|[^a-z0-9.+-]+|[.+-]+(?![a-z0-9])|(?<![a-z0-9])[.+-]+")
 #: Where a sentence ends in the tree of their words; no word is empty.
@@ -40,46 +43,83 @@ def words_in(sentence: str) -> list[str]:
     return NOT_WORD.sub(" ", sentence.lower().replace("licence", "license")).split()
 
 
+def put(tree: dict, words: list[str]) -> dict:
+    """The node of ``words`` below ``tree``, made if it's new."""
+    for word in words:
+        tree = tree.setdefault(word, {})
+        if word == ANY:  # a name has any number of words
+            tree[ANY] = tree
+    return tree
+
+
 @lru_cache(maxsize=1)
-def known() -> tuple[dict, dict[tuple[int, ...], str]]:
-    """The known sentences as a tree of words with their numbers, and licences by sequence."""
-    numbers: dict[tuple[str, ...], int] = {}
+def known() -> tuple[dict, dict[tuple[int, ...], str], set[int]]:
+    """The known sentences as a tree of words with their numbers, licences by sequence, and numbers of mentions."""
     rules: dict[tuple[int, ...], str] = {}
+    tree, names = {}, {}
+    for number, (licence, called) in enumerate(NAMES.items()):
+        rules[number,] = licence
+        for name in called:
+            put(names, words_in(name))[END] = number
+    # all mentions lead to the same tree of names
+    for node in [put(tree, words_in(mention.format(name=""))) for mention in MENTIONS]:
+        node.update(names)
+    mentions = set(range(len(NAMES)))
+    last = len(NAMES)
 
     def number(sentence: str) -> int:
+        nonlocal last
         before, *after = map(words_in, sentence.split(HOLDER))
-        return numbers.setdefault((*before, *(w for words in after for w in (ANY, *words))), len(numbers))
+        node = put(tree, [*before, *(w for words in after for w in (ANY, *words))])
+        if END not in node:
+            node[END], last = last, last + 1
+        return node[END]
 
-    for licence, names in NAMES.items():
-        for name in names:
-            for mention in MENTIONS:
-                rules[(number(mention.format(name=name)),)] = licence
     for licence, notice in NOTICES.items():
         sentences = STRETCH.findall(" ".join(notice.split()))
         rules[tuple(number(s) for s in sentences)] = licence
+    for licence, sentence in SENTENCES.items():
+        rules[number(sentence),] = licence
     bsd = next(r for r, licence in rules.items() if licence == "BSD-2-Clause" and len(r) > 1)
     for sentence in NO_ENDORSEMENT:
         rules[(*bsd, number(sentence))] = "BSD-3-Clause"
-    tree: dict = {}
-    for words, n in numbers.items():
-        node = tree
-        for word in words:
-            node = node.setdefault(word, {})
-            if word == ANY:  # a name has any number of words
-                node[ANY] = node
-        node[END] = n
-    return tree, rules
-
-
-def longest_from(pieces: list[tuple[list[str], int, int, bool]], at: int, first: int) -> tuple[int, int] | None:
+    return tree, rules, mentions
+
+
+@lru_cache(maxsize=1)
+def lines() -> dict[tuple[str, ...], str]:
+    """Licences by the words of lines that hold nothing else."""
+    found = {tuple(words_in(line.format(name=name))): licence for licence, called in NAMES.items()
+             for name in (*called, licence) for line in LINES}
+    # a word alone says too little
+    return {words: licence for words, licence in found.items() if len(words) > 1}
+
+
+#: A line with a word that a licence's name or its heading has.
+LINE = re.compile(r"^[^\n]*?(?i:licen[cs]e|apache|creative|\bCC|GPL|GNU|MPL)[^\n]*$", re.MULTILINE)
+
+
+def lines_in(text: str) -> list[tuple[str, int, int]]:
+    """``(licence, start, end)`` of the lines that only name a licence, such as titles and package settings."""
+    return [(licence, *m.span()) for m in LINE.finditer(text)
+            if (licence := lines().get(tuple(words_in(m[0].replace(":", " ")))))]
+
+
+def longest_from(pieces: list[tuple[list[str], int, int, bool]], at: int, first: int,
+                 steps: tuple[str, ...] = (ANY,)) -> tuple[int, int] | None:
     """The longest known sentence from word ``first`` of piece ``at`` to the end of a piece.
 
-    Returns its number and the piece after it.  A holder's name ends with its paragraph at the latest.
+    Returns its number and the piece after it.  A holder's name ends with its paragraph at the latest;
+    without ``steps`` none is looked for.
     """
-    nodes, best = [known()[0]], None
+    tree, _, mentions = known()
+    nodes, best = [tree], None
     while at < len(pieces):
         for word in pieces[at][0][first:]:
-            nodes = [node[w] for node in nodes for w in (word, ANY) if w in node]
+            if word in REMARKS:
+                named = next((node[END] for node in nodes if node.get(END) in mentions), None)
+                best = best if named is None else (named, at + 1)
+            nodes = [node[w] for node in nodes for w in (word, *steps) if w in node]
             if not nodes:
                 return best
         at, first = at + 1, 0
@@ -100,19 +140,22 @@ def sentences_in(text: str) -> list[tuple[int, int, int]]:
 
     A sentence may run over line ends and start after other words of its line.
     """
-    tree, _ = known()
-    matches = list(STRETCH.finditer(text))
+    tree = known()[0]
+    matches = list(PIECE.finditer(text))
     # a blank line ends a paragraph
     ends = [text.count("\n", a.end(), b.start()) > 1 for a, b in zip(matches, matches[1:], strict=False)]
-    pieces = [(words, m.start(), m.end(), last or not words)
+    blank = lambda m: text[m.start() - 1:m.start()] in ("", "\n") and text[m.end():m.end() + 1] in ("", "\n")
+    pieces = [(words, m.start(), m.end(), last or not words and blank(m))
               for m, last in zip(matches, [*ends, True], strict=False) for words in [words_in(m.group())]]
+    # every sentence with a holder's name forbids to endorse
+    steps = (ANY,) if "endorse" in text.lower() else ()
     found, at = [], 0
     while at < len(pieces):
         words, start, _, _ = pieces[at]
         best = None
-        for first in range(max(1, len(words))):
-            if not words or words[first] in tree:
-                best = longest_from(pieces, at, first)
+        for first in range(len(words)):
+            if words[first] in tree:
+                best = longest_from(pieces, at, first, steps)
                 if best:
                     break
         if best:
@@ -146,7 +189,7 @@ def licences_in(text: str | None) -> list[tuple[str, int, int]]:
     """``(licence, start, end)`` of the notices in ``text``, in order and apart; None has none."""
     if not text:
         return []
-    _, rules = known()
+    rules = known()[1]
     out, at = marked_in(text), 0
     # marks are no part of sentences; line ends in their place keep all offsets
     found = sentences_in(MARK.sub(lambda mark: "\n" * len(mark[0]), text) if out else text)
@@ -160,6 +203,8 @@ def licences_in(text: str | None) -> list[tuple[str, int, int]]:
                 break
         else:
             at += 1
+    spans = [(start, end) for _, start, end in out]
+    out += [line for line in lines_in(text) if not any(a < line[2] and line[1] < b for a, b in spans)]
     return sorted(out, key=lambda licence: licence[1])
 
 

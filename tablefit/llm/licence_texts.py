@@ -5,33 +5,51 @@ Identifiers are those of the SPDX list.
 
 #: Names under which a licence is mentioned.
 NAMES = {
-    "MIT": ("MIT License", "MIT licence"),
-    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"),
-    "GPL-2.0": ("GNU General Public License, version 2", "GNU General Public License v2.0", "GNU GPL v2", "GPLv2"),
-    "GPL-3.0": ("GNU General Public License, version 3", "GNU General Public License v3.0", "GNU GPL v3", "GPLv3"),
-    "LGPL-2.1": ("GNU Lesser General Public License, version 2.1", "LGPLv2.1"),
-    "LGPL-3.0": ("GNU Lesser General Public License, version 3", "LGPLv3"),
-    "AGPL-3.0": ("GNU Affero General Public License, version 3", "AGPLv3"),
-    "MPL-2.0": ("Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL 2.0"),
-    "BSD-2-Clause": ("BSD 2-Clause License", "Simplified BSD License"),
-    "BSD-3-Clause": ("BSD 3-Clause License", "New BSD License", "Modified BSD License"),
-    "ISC": ("ISC License",),
+    "MIT": ("MIT License", "MIT", "Expat License"),
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache 2.0"),
+    "MPL-2.0": ("Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "Mozilla Public License v2.0",
+                "MPL 2.0"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "Simplified BSD License", "2-clause BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "New BSD License", "Modified BSD License", "3-clause BSD License"),
+    "ISC": ("ISC License", "ISC"),
+    "Zlib": ("zlib License",),
     "Unlicense": ("Unlicense",),
-    "CC0-1.0": ("CC0 1.0", "Creative Commons Zero v1.0"),
-    "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0 International License"),
-    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
-    "CC-BY-ND-4.0": ("CC BY-ND 4.0",),
-    "CC-BY-NC-SA-4.0": ("CC BY-NC-SA 4.0",),
-    "CC-BY-NC-ND-4.0": ("CC BY-NC-ND 4.0",),
+    "BSL-1.0": ("Boost Software License, Version 1.0", "Boost Software License 1.0", "Boost Software License"),
+    "EPL-1.0": ("Eclipse Public License, version 1.0", "Eclipse Public License v1.0", "Eclipse Public License 1.0"),
+    "EPL-2.0": ("Eclipse Public License, version 2.0", "Eclipse Public License v2.0", "Eclipse Public License 2.0"),
+    "CC0-1.0": ("CC0 1.0", "CC0", "Creative Commons Zero v1.0", "CC0 1.0 Universal"),
 }
 
-#: Sentences that mention a licence by name.
-MENTIONS = tuple(f"{what}{how} under {the}{{name}}"
-                 for what in ("", "This work is ", "This project is ", "This software is ", "This file is ",
-                              "This program is ", "This code is ", "It is ")
-                 for how in ("licensed", "released", "distributed", "made available")
-                 for the in ("", "the ", "a ", "the terms of the "))
+#: The GNU licences: short name, what stands before General Public License, and versions.
+GNU = (("GPL", "", ("2", "3")), ("LGPL", "Lesser ", ("2.1", "3")), ("AGPL", "Affero ", ("3",)))
+for short, kind, versions in GNU:
+    for version in versions:
+        NAMES[f"{short}-{version if '.' in version else version + '.0'}"] = tuple(
+            name for v in dict.fromkeys((version, version if "." in version else f"{version}.0"))
+            for name in (*(f"GNU {kind}General Public License{sign}{v}" for sign in (", version ", " v", " ")),
+                         f"GNU {short} v{v}", f"GNU {short} {v}", f"{short}v{v}", f"{short} v{v}", f"{short} {v}"))
+
+#: Parts of the Creative Commons licences, in the order in which they are named.
+CREATIVE_COMMONS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+for parts in (("BY",), ("BY", "SA"), ("BY", "NC"), ("BY", "ND"), ("BY", "NC", "SA"), ("BY", "NC", "ND")):
+    for version in ("2.0", "2.5", "3.0", "4.0"):
+        short, full = "-".join(parts), "-".join(CREATIVE_COMMONS[part] for part in parts)
+        NAMES[f"CC-{short}-{version}"] = (
+            f"CC {short} {version}", f"CC-{short} {version}",
+            *(f"Creative Commons {full} {version}{where}{end}"
+              for where in ("", " Generic", " Unported", " International") for end in ("", " License")))
+
+#: Ends of sentences that mention a licence by name; other words may stand before them.
+MENTIONS = tuple(f"{how} under {the}{{name}}"
+                 for how in ("licensed", "released", "distributed", "available", "published", "provided", "offered")
+                 for the in ("", "the ", "a ", "an ", "the terms of the ", "the terms of ",
+                             "the terms and conditions of the "))
+
+#: Words that start a remark after the licence's name.
+REMARKS = ("see", "which", "as", "found", "and", "or", "with", "for", "by", "in", "unless", "that", "license")
+
+#: Lines that hold nothing but a licence's name or identifier.
+LINES = ("{name}", "The {name}", "License {name}", "License type {name}", "License the {name}")
 
 #: Stands for the name of a holder in a notice.
 HOLDER = "{holder}"
@@ -69,15 +87,21 @@ NOTICES = {
         products derived from this software without specific prior written permission.""",
     "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
         except in compliance with the License. You may obtain a copy of the License at""",
-    "GPL-2.0-or-later": """This program is free software; you can redistribute it and/or modify it under the
-        terms of the GNU General Public License as published by the Free Software Foundation; either version 2
-        of the License, or (at your option) any later version.""",
-    "GPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify it under the
-        terms of the GNU General Public License as published by the Free Software Foundation, either version 3
-        of the License, or (at your option) any later version.""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy
         of the MPL was not distributed with this file, You can obtain one at""",
     "Unlicense": """This is free and unencumbered software released into the public domain. Anyone is free to
         copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or
         as a compiled binary, for any purpose, commercial or non-commercial, and by any means.""",
+    "Zlib": """Permission is granted to anyone to use this software for any purpose, including commercial
+        applications, and to alter it and redistribute it freely, subject to the following restrictions:""",
+}
+
+#: Notices that are one sentence, whatever stands between its parts.
+SENTENCES = {
+    f"{short}-{version if '.' in version else version + '.0'}-{extent}":
+        "free software; you can redistribute it and/or modify it under the terms of the GNU "
+        f"{kind}General Public License as published by the Free Software Foundation; {which.format(version)}"
+    for short, kind, versions in GNU for version in versions
+    for extent, which in (("only", "version {} of the License"),
+                          ("or-later", "either version {} of the License, or (at your option) any later version"))
 }

@@ -7,7 +7,7 @@ import re
 from collections import Counter
 
 from tablefit.llm import licence_scan, quality_rules, secret_scan
-from tablefit.llm.licence_texts import MENTIONS, NAMES, NOTICES
+from tablefit.llm.licence_texts import MENTIONS, NAMES, NOTICES, SENTENCES
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -141,10 +141,31 @@ def test_every_known_sentence_is_recognised_alone():
             for mention in MENTIONS:
                 sentence = mention.format(name=name)
                 assert [n for n, _, _ in licence_scan.licences_in(f"{sentence}.")] == [licence], sentence
-    for licence, notice in NOTICES.items():
+    for licence, notice in (NOTICES | SENTENCES).items():
         assert [n for n, _, _ in licence_scan.licences_in(notice)] == [licence]
 
 
+def test_licences_in_everyday_forms():
+    found = lambda text: [n for n, _, _ in licence_scan.licences_in(text)]
+    for text, licence in {
+        "# MIT License\n\nSome words": "MIT", "License: MIT": "MIT", '  "license": "Apache-2.0",': "Apache-2.0",
+        "Licensed under the MIT license (see LICENSE).": "MIT", "Available under the MIT license.": "MIT",
+        "This project is licensed under the MIT License - see the LICENSE.md file for details.": "MIT",
+        "It is licensed under the [MIT License](LICENSE).": "MIT",
+        "Distributed under the Boost Software License, Version 1.0.": "BSL-1.0",
+        "made available under the terms of the Eclipse Public License v1.0\nwhich accompanies this": "EPL-1.0",
+        "The text is available under CC BY 3.0, the code isn't.": "CC-BY-3.0",
+        "Licensed under the Creative Commons Attribution-ShareAlike 3.0 Unported License.": "CC-BY-SA-3.0",
+        " * This library is free software; you can redistribute it and/or\n * modify it under the terms of the GNU "
+        "Lesser General Public\n * License as published by the Free Software Foundation, either\n * version 2.1 of the "
+        "License, or (at your option) any later version.": "LGPL-2.1-or-later",
+    }.items():
+        assert found(text) == [licence], text
+    for text in ("She studied at MIT, then left.", "They spoke about the MIT License at length.", "MIT", "a license. MIT, a school",
+                 "Your driving license: valid", "available under the table"):
+        assert found(text) == [], text
+
+
 def test_three_clause_notice_may_name_its_holder():
     two = " ".join(NOTICES["BSD-2-Clause"].split())
     found = lambda last: [n for n, _, _ in licence_scan.licences_in(f"{two}\n  3. {last}")]
@@ -175,3 +196,8 @@ def test_limits_are_gone():
         "contributors may be used to endorse or promote products derived from this software without specific " \
         "prior written permission."
     assert {name for name, _, _ in licence_scan.licences_in(notice)} == {"BSD-3-Clause"}
+
+
+def test_licence_scan_takes_time_with_the_length():
+    for piece in ("mit license, ", "the name of ", "free software; ", ", ( - ", "licensed under the ", "  \n *\n"):
+        licence_scan.licences_in(piece * 20_000)
