@@ -24,6 +24,26 @@ def test_large_nodes_split_alike(spark, monkeypatch, rows_at_once):
     assert _nodes(fit_weighted_trees(df, ["g"], "y", features)) == whole
 
 
+def test_nodes_of_a_level_split_together(monkeypatch):
+    """A level takes one search, however many nodes it has, and finds each node's own best split."""
+    draws = np.random.default_rng(4)
+    x, y = draws.integers(0, 50, (3000, 4)), draws.integers(0, 3, 3000)
+    rule = growing.GrowthRule(3, "gini", 2, 1, least_gain=None)
+    searches = []
+    search = growing.best_splits
+    monkeypatch.setattr(growing, "best_splits", lambda *args: searches.append(1) or search(*args))
+    grow = lambda: growing.grow_piece(x, y, np.ones(3000, dtype=int), np.ones(3), 0.0, 0, rule, draws)
+    tree = grow()
+    assert len(searches) < 60 < len(tree["feature"]) / 10
+    monkeypatch.setattr(growing, "VALUES_AT_ONCE", 1)
+    assert all((a == b)[~np.isnan(a)].all() for a, b in zip(tree.values(), grow().values(), strict=True))
+    inner = np.flatnonzero(tree["feature"] >= 0)
+    children = tree["counts"][tree["left"][inner]] + tree["counts"][tree["right"][inner]]
+    assert (children == tree["counts"][inner]).all() and (tree["counts"][tree["left"][inner]].sum(axis=1) > 0).all()
+    goes_right = x[:, tree["feature"][0]] > tree["threshold"][0]
+    assert tree["counts"][tree["right"][0]].tolist() == np.bincount(y[goes_right], minlength=3).tolist()
+
+
 def test_draws_fall_evenly_and_add_up():
     n = 2 * BLOCK_ROWS + 100
     blocks = [draws_in_block(3, 40, block, n, 5000) for block in range(3)]
