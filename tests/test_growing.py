@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tablefit.functions.resampling import BLOCK_ROWS, draws_in_block
 from tablefit.operators import forest, growing
@@ -78,3 +81,26 @@ def test_votes_of_trees_in_pieces(spark, monkeypatch):
         assert seen[r["y"] - 1] == len(r["in_trees"])
     shares = forest.impurity_importance(trees, ["a", "b", "c"]).collect()
     assert sum(r["importance"] for r in shares) == pytest.approx(1)
+
+
+def test_trees_of_one_table_grow_together(spark, monkeypatch, scratch):
+    """Trees that share a task equal those that get rows of their own; stored files stay small."""
+    draws = np.random.default_rng(5)
+    x = np.column_stack([draws.integers(0, 40, (500, 2)), draws.random((500, 3)) < [0.1, 0.5, 0.9]])
+    rows = [(i, int(1 + (a + 9 * c > 20) + (b > 30)), [int(v) for v in (a, b, c, d, e)])
+            for i, (a, b, c, d, e) in enumerate(x.tolist())]
+    drawn = forest.draw_rows(spark.createDataFrame(rows, "id long, y int, x array<int>"), "id", 7, seed=3).checkpoint()
+    trees = lambda: sorted(forest.fit_forest(drawn, "y", "x", 3, seed=3, features_per_node=2).collect())
+    together = trees()
+    assert [t["tree_id"] for t in together] == list(range(7))
+    each = drawn.select((F.col("y") - 1).alias("_y"), F.col("x").alias("_x"), F.explode(F.arrays_zip("in_trees", "times"))
+                        .alias("d")).select("_y", "_x", F.col("d.in_trees").alias("tree_id"), F.col("d.times").alias("_n"),
+                                            F.expr("array(1d, 1d, 1d)").alias("_w"), F.lit(0.0).alias("_price"))
+    rule = growing.GrowthRule(3, "gini", 2, 1, None, 2, None, 3)
+    alone = {r["tree_id"]: r for r in growing.grow(each, ["tree_id"], rule).collect()}
+    for tree in together:
+        for name in ("feature", "threshold", "left", "right", "gain"):
+            assert tree[name] == alone[tree["tree_id"]][name]
+    monkeypatch.setattr(forest, "NODES_PER_FILE", 1)
+    forest.write_trees(spark.createDataFrame(together, forest.FOREST_SCHEMA).coalesce(1), f"{scratch}/trees")
+    assert len(list(Path(scratch, "trees").glob("part-*.parquet"))) == 7
