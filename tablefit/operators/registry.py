@@ -222,23 +222,30 @@ def stored_prediction(numeric: Sequence[str], factors: Sequence[str]) -> Column:
     total = F.aggregate("coefficients", F.lit(0.0),
                         lambda acc, t: acc + F.coalesce(t["estimate"], F.lit(0.0)) * value(t))
     fitted = F.when(F.get("coefficients", F.lit(0))["estimate"].isNotNull(), total)
-    x = encoded(F.col("numeric"), F.col("factor_levels"), numbers, texts)
+    # a value that functions over arrays use is worked out anew for each element, unless it is bound
+    bound = lambda value, use: F.get(F.transform(F.array(value), use), F.lit(0))
+    predictors = encoded(F.col("numeric"), F.col("factor_levels"), numbers, texts)
 
-    def leaf_class(tree: Column) -> Column:
+    def leaf_class(x: Column, tree: Column) -> Column:
         def step(node: Column, _: Column) -> Column:
             feature = F.get(tree["feature"], node)
             right = F.get(x, feature) > F.get(tree["threshold"], node)
             return F.when(feature < 0, node).when(right, F.get(tree["right"], node)).otherwise(F.get(tree["left"], node))
         return F.get(tree["leaf_class"], F.aggregate(F.sequence(F.lit(1), "depth"), F.lit(0), step))
 
-    here = lambda tree: F.forall(tree["path"], lambda s: (F.get(x, s["feature"]) > s["threshold"]) == s["right"])
-    votes = F.transform(F.filter("trees", here), leaf_class)
-    kinds = F.transform(F.sequence(F.lit(0), F.array_max(votes)), lambda k: F.size(F.filter(votes, lambda v: v == k)))
+    def votes(x: Column) -> Column:
+        here = lambda tree: F.forall(tree["path"], lambda s: (F.get(x, s["feature"]) > s["threshold"]) == s["right"])
+        return F.transform(F.filter("trees", here), lambda tree: leaf_class(x, tree))
+
+    counts = lambda votes: F.transform(F.sequence(F.lit(0), F.array_max(votes)),
+                                       lambda k: F.size(F.filter(votes, lambda v: v == k)))
+    majority = bound(bound(bound(predictors, votes), counts), lambda n: winner(n, 0))
+    node = bound(predictors, lambda x: walk_tree(x, F.col("nodes"), F.col("depth")))
     kind = F.col("kind")
     return F.when(known, F.when(kind.isin("linear", "ridge"), fitted)
                   .when(kind == "logistic", 1 / (1 + F.exp(-fitted)))
-                  .when(kind == "tree", walk_tree(x, F.col("nodes"), F.col("depth"))["pred"].cast("double"))
-                  .when(kind == "forest", winner(kinds, 0).cast("double")))
+                  .when(kind == "tree", node["pred"].cast("double"))
+                  .when(kind == "forest", majority.cast("double")))
 
 
 def score_with_models(rows: DataFrame, models: DataFrame, numeric: Sequence[str],

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 
 from tablefit.functions.draws import uniform_draw_py
+from tablefit.operators.registry import stored_prediction
 from tablefit.plans import patient as jobs
 from tests.helpers import assert_same_rows, duck
 
@@ -240,3 +241,8 @@ def test_writers_at_the_same_time_get_different_ids(spark, sf001, scratch):
     with ThreadPoolExecutor(4) as pool:
         ids = list(pool.map(lambda _: append_model(spark, registry, row), range(8)))
     assert sorted(ids) == list(range(1, 9)) and load_registry(spark, registry).count() == 8
+
+
+def test_predictors_are_encoded_once_per_model(spark):
+    """Not anew for every step in every tree: once for a tree, once for a whole forest."""
+    assert str(stored_prediction(["age"], ["gender"])).count("flatten(") == 2
