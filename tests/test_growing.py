@@ -47,6 +47,22 @@ def test_nodes_of_a_level_split_together(monkeypatch):
     assert tree["counts"][tree["right"][0]].tolist() == np.bincount(y[goes_right], minlength=3).tolist()
 
 
+def test_rows_of_leaves_are_left_behind():
+    """Packed class counts stay exact, and rarer values are looked for only in rows that can still split."""
+    draws = np.random.default_rng(6)
+    x = np.column_stack([draws.integers(0, 900, 4000), draws.random((4000, 3)) < 0.3]).astype(int)
+    y = np.where(x[:, 0] < 800, 0, draws.integers(0, 7, 4000))
+    held = growing.PieceRows(x, y, 7)
+    times = draws.integers(0, 4, 4000)
+    growing.grow_from(held, times, np.ones(7), 0.0, 0, growing.GrowthRule(7, "gini", 2, 1), draws)
+    assert len(held.near_row) < len(held.rare_row) / 4
+    held.draw(times)
+    counts = draws.integers(0, times.sum() // 50, (50, 7))
+    running = [packed.cumsum() for packed in held.pack(counts)]
+    assert (held.unpack([total[40:] - total[:10] for total in running])
+            == counts.cumsum(axis=0)[40:] - counts.cumsum(axis=0)[:10]).all()
+
+
 def test_draws_fall_evenly_and_add_up():
     n = 2 * BLOCK_ROWS + 100
     blocks = [draws_in_block(3, 40, block, n, 5000) for block in range(3)]
