@@ -5,8 +5,11 @@ from __future__ import annotations
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablefit.functions.resampling import BLOCK_ROWS, draws_in_block
 from tablefit.operators import forest, growing
@@ -63,6 +66,23 @@ def test_rows_of_leaves_are_left_behind():
             == counts.cumsum(axis=0)[40:] - counts.cumsum(axis=0)[:10]).all()
 
 
+def test_each_pair_of_blocks_has_its_own_task(spark, monkeypatch):
+    """No task gets two pairs of blocks while another has none."""
+    monkeypatch.setattr(forest, "ROWS_AT_ONCE", 100)
+    monkeypatch.setattr(forest, "NODES_AT_ONCE", 10)
+    rows = spark.range(500)
+    leaf = {"path": [], "feature": [-1], "threshold": [None], "left": [-1], "right": [-1], "leaf_class": [1], "gain": [0.0]}
+    trees = spark.createDataFrame([{"tree_id": i, "n_nodes": 1, **leaf} for i in range(60)], forest.FOREST_SCHEMA)
+
+    def judge(held, pieces):
+        return pa.table({"n_rows": [held.num_rows], "n_trees": [len(pieces)], "task": [TaskContext.get().partitionId()]})
+
+    schema = T.StructType([T.StructField(name, T.LongType()) for name in ("n_rows", "n_trees", "task")])
+    met = forest.meet(rows, trees, judge, schema).collect()
+    assert sum(r["n_rows"] * r["n_trees"] for r in met) == 500 * 60
+    assert len({r["task"] for r in met}) == len(met) == 30
+
+
 def test_draws_fall_evenly_and_add_up():
     n = 2 * BLOCK_ROWS + 100
     blocks = [draws_in_block(3, 40, block, n, 5000) for block in range(3)]
