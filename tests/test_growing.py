@@ -83,6 +83,25 @@ def test_each_pair_of_blocks_has_its_own_task(spark, monkeypatch):
     assert len({r["task"] for r in met}) == len(met) == 30
 
 
+def test_shuffled_values_turn_votes_alike():
+    """Following only the rows that a shuffled value turns aside gives the votes of all rows walked anew."""
+    draws = np.random.default_rng(8)
+    x, y = draws.integers(0, 30, (800, 4)), draws.integers(0, 3, 800)
+    tree = growing.grow_piece(x, y, np.ones(800, dtype=int), np.ones(3), 0.0, 0, growing.GrowthRule(3, "gini", 2, 1), draws)
+    piece = {"path": [], **tree, "leaf_class": tree["counts"].argmax(axis=1)}
+    z, rows = draws.permuted(x, axis=0), np.arange(0, 800, 2)
+    row, shuffled, classes = forest._votes_gone_astray(piece, x, z, rows)
+    before = forest._piece_votes(piece, x)[1]
+    for j in range(4):
+        changed = x.copy()
+        changed[:, j] = z[:, j]
+        found = before.copy()
+        found[row[shuffled == j]] = classes[shuffled == j]
+        assert (found[rows] == forest._piece_votes(piece, changed)[1][rows]).all()
+    assert len(row) < 4 * len(rows)
+    assert all(len(part) == 0 for part in forest._votes_gone_astray(piece, x, z, rows[:0]))
+
+
 def test_draws_fall_evenly_and_add_up():
     n = 2 * BLOCK_ROWS + 100
     blocks = [draws_in_block(3, 40, block, n, 5000) for block in range(3)]
