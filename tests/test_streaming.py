@@ -9,6 +9,7 @@ import pandas as pd
 
 from tablefit.plans import auction, badbuy_stream, badbuy_tree
 from tablefit.sources.auction import CLEAN_COLUMNS
+from tablefit.streaming.purchases import purchase_stream, run_rates, wait
 from tests.helpers import duck
 
 
@@ -86,3 +87,13 @@ def test_feed_may_be_a_folder_or_empty(spark, sf001, scratch):
         from_file, from_folder = (sorted(map(str, job(spark, d).collect())) for d in (sf001, feed))
         assert from_file == from_folder
         assert job(spark, empty).count() == 0
+
+
+def test_state_of_rates_is_kept_by_many_tasks(spark, sf001, scratch):
+    query = run_rates(purchase_stream(spark, sf001), os.path.join(scratch, "rates"), os.path.join(scratch, "progress"))
+    wait(query)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds}
+    tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+    # copies are found in one stage and purchases counted in another, each with a task per part of its state
+    assert tasks.count(int(spark.conf.get("spark.sql.shuffle.partitions"))) >= 2
