@@ -88,3 +88,23 @@ def test_jdbc_reads_in_ranges(spark):
     query = read_in_ranges(spark, url, 'SELECT "k", "v" FROM NUMBERS WHERE "v" > 150', '"k"', 3,
                            props, bounds=(76, 100))
     assert sorted(r.k for r in query.collect()) == list(range(76, 101))
+
+
+def test_copies_are_dropped_where_rows_are_placed(spark):
+    from tablefit.sources.storage import salted_placement
+
+    rows = [(i % 900, "a" if i % 900 < 800 else None) for i in range(1000)]
+    placed = salted_placement(spark.createDataFrame(rows, "id int, k string"), "k", 200, F.col("id"), drop_copies=True)
+    # one shuffle counts the rows of each key, the other moves the rows
+    assert placed._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert sorted(map(tuple, placed.collect())) == sorted(set(rows))
+
+
+def test_clean_load_stages_no_purchases(spark, sf001, scratch, monkeypatch):
+    from tablefit.plans.auction import auction_clean_load
+
+    def no_staging(*args, **kwargs):
+        raise AssertionError("whole purchases were written besides the tables")
+
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", no_staging)
+    assert auction_clean_load(spark, sf001, store=scratch).count() > 0
