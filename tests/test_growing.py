@@ -159,3 +159,20 @@ def test_trees_of_one_table_grow_together(spark, monkeypatch, scratch):
     monkeypatch.setattr(forest, "NODES_PER_FILE", 1)
     forest.write_trees(spark.createDataFrame(together, forest.FOREST_SCHEMA).coalesce(1), f"{scratch}/trees")
     assert len(list(Path(scratch, "trees").glob("part-*.parquet"))) == 7
+
+
+def test_many_tasks_search_a_large_group(spark, monkeypatch):
+    monkeypatch.setattr(growing, "ROWS_AT_ONCE", 400)
+    search, most = growing._search, []
+
+    def watched(work, *rest):
+        most.append(max(r["count"] for r in work.groupBy(F.spark_partition_id()).count().collect()))
+        return search(work, *rest)
+
+    monkeypatch.setattr(growing, "_search", watched)
+    rows = spark.range(2000).select(
+        F.lit("all").alias("g"), F.array(F.col("id").cast("double")).alias("_x"),
+        (F.col("id") % 1000 < 500).cast("int").alias("_y"),
+        F.lit(1).cast("long").alias("_n"), F.array(F.lit(1.0), F.lit(1.0)).alias("_w"), F.lit(0.0).alias("_price"))
+    pieces = growing.grow(rows.repartition(4, "g"), ["g"], growing.GrowthRule()).collect()
+    assert len(pieces) > 1 and most and max(most) < 1000
